@@ -44,20 +44,13 @@ def replace_columns(df: DataFrame, new_values: dict[str, Column]) -> DataFrame:
     """Replace (or append) columns in one projection, keeping column order.
 
     All expressions are evaluated against the input, not in sequence. Existing
-    columns are matched case-insensitively and keep their spelling; names not
-    present are appended at the end.
+    columns are matched case-insensitively and keep their spelling and
+    position; names not present are appended at the end.
     """
     resolved = {}
     for name, expr in new_values.items():
-        key = resolve(df, name) if has_column(df, name) else name
-        resolved[key.lower()] = (key, expr)
-    projection = []
-    for existing in df.columns:
-        hit = resolved.pop(existing.lower(), None)
-        projection.append(hit[1].alias(existing) if hit else quoted(existing))
-    for key, expr in resolved.values():
-        projection.append(expr.alias(key))
-    return df.select(*projection)
+        resolved[resolve(df, name) if has_column(df, name) else name] = expr
+    return df.withColumns(resolved)
 
 
 def helper_name(df: DataFrame, stem: str) -> str:

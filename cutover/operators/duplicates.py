@@ -59,14 +59,12 @@ def flag_repeated(df: DataFrame, keys: Mapping[str, Column], min_rows: int = 2)
         .select(hk, hv)
     )
     out = df
-    base_cols = df.columns
     for i, n in enumerate(names):
         hj = helper_name(out, f"rep{i}")
         rep = repeated.where(F.col(hk) == i).select(F.col(hv).alias(hj), F.lit(True).alias(n))
         joined = out.join(rep, keys[n].cast("string") == F.col(hj), "left")
-        kept = [c for c in out.columns]
-        out = joined.select(*[quoted(c) for c in kept], F.coalesce(F.col(n), F.lit(False)).alias(n))
-    return out.select(*[quoted(c) for c in base_cols], *names)
+        out = joined.withColumn(n, F.coalesce(F.col(n), F.lit(False))).drop(hj)
+    return out
 
 
 def id_key(name: Column, value: Column, separator: str | None = None) -> Column:
@@ -108,6 +106,4 @@ def duplicate_flag(df: DataFrame, key: Column, flag: str, yes: str = "YES", no:
     """Append ``flag`` = ``yes`` when the non-NULL ``key`` is repeated, else ``no``."""
     h = helper_name(df, "dup")
     flagged = flag_repeated(df, {h: key})
-    return flagged.select(
-        *[quoted(c) for c in df.columns], F.when(F.col(h), F.lit(yes)).otherwise(F.lit(no)).alias(flag)
-    )
+    return flagged.withColumn(flag, F.when(F.col(h), F.lit(yes)).otherwise(F.lit(no))).drop(h)

@@ -6,16 +6,17 @@ Three kinds of table drive the rules, each with its own semantics:
   equal to a source code takes its target, even a NULL target; other values
   and NULLs stay; ``a->b, b->c`` sends ``a`` to ``b``. Identical repeated rows
   count once. A source code with two different non-NULL targets is a conflict
-  and fails the job before any data is written.
+  that fails the job (see ``CodeMaps``).
 * **attribute lookups** (class map, class master, ledger lines): a left join
   that *replaces* the looked-up columns; a miss gives NULL.
 * **crosswalks** (old key -> new key): a left join where a miss or a NULL
   target keeps the old key, and every matching crosswalk row yields a row.
 
-Code maps and attribute tables are small and fixed; they are broadcast only
-after a bounded row count proves them small, and joined by shuffle otherwise.
-Crosswalks and entity tables grow with the data and are never forced to
-broadcast.
+Lookups carry no broadcast hints. Spark broadcasts a side only when its
+measured size (file statistics at planning, shuffle statistics under AQE) is
+below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise, so the
+small fixed tables are broadcast while crosswalks and entity tables, which
+grow with the data, are shuffled. Building a plan runs no Spark job.
 """
 
 from __future__ import annotations
@@ -27,34 +28,27 @@ from pyspark.sql import functions as F
 
 from cutover.functions.columns import as_list, helper_name, quoted, replace_columns, resolve
 
-# Largest lookup table, in rows, that is broadcast to every task.
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 class CodeMapConflict(ValueError):
     """A source code maps to two different targets within one domain."""
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large; a large table is left to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+CONFLICT_MESSAGE = "code map sends one source code to different targets"
 
 
 class CodeMaps:
-    """Validated one-hop code maps, one per domain, from a ``code_map`` table.
-
-    Construction runs a single small aggregation over the code map: it counts
-    the codes of each requested domain and finds conflicting source codes, and
-    raises ``CodeMapConflict`` if there are any. A NULL target next to a
-    non-NULL one for the same source is not a conflict: the NULL row carries
-    no code and the non-NULL target applies. With ``null_is_code=True`` a NULL
-    target counts as a code of its own and such a pair is a conflict too.
+    """One-hop code maps, one per domain, from a ``code_map`` table.
+
+    Per domain and non-NULL source code the target is the one non-NULL
+    ``dst_code``; a NULL target next to a non-NULL one carries no code. A
+    source code with two different non-NULL targets is a conflict. With
+    ``null_is_code=True`` a NULL target counts as a code of its own, so such
+    a pair is a conflict too.
+
+    The maps are lazy: a conflicting code turns into an error raised while the
+    map is read, which fails any job that uses it. ``validate`` checks every
+    requested domain eagerly with one small aggregation, for jobs that must
+    fail before they write anything.
     """
 
     def __init__(
@@ -64,42 +58,42 @@ class CodeMaps:
         domain_col: str = "domain",
         src_col: str = "src_code",
         dst_col: str = "dst_code",
-        max_broadcast_rows: int = MAX_BROADCAST_ROWS,
         null_is_code: bool = False,
     ):
         d, s, t = quoted(domain_col), quoted(src_col), quoted(dst_col)
         pairs = code_map.where(s.isNotNull())
-        wanted = None if domains is None else list(domains)
-        if wanted is not None:
-            pairs = pairs.where(d.isin(*wanted))
+        self.domains = None if domains is None else list(domains)
+        if self.domains is not None:
+            pairs = pairs.where(d.isin(*self.domains))
         targets = F.countDistinct(t)
         if null_is_code:
             targets = targets + F.max(t.isNull().cast("int"))
         self._codes = pairs.groupBy(d.alias("domain"), s.alias("src")).agg(
             F.max(t).alias("dst"), targets.alias("targets")
         )
-        stats = (
-            self._codes.groupBy("domain")
-            .agg(
-                F.count(F.lit(1)).alias("codes"),
-                F.sum((F.col("targets") > 1).cast("int")).alias("conflicts"),
-                F.min(F.when(F.col("targets") > 1, F.col("src"))).alias("example"),
-            )
+
+    def validate(self) -> "CodeMaps":
+        """Raise ``CodeMapConflict`` now if any requested domain has a conflicting code."""
+        bad = (
+            self._codes.where(F.col("targets") > 1)
+            .groupBy("domain")
+            .agg(F.count(F.lit(1)).alias("codes"), F.min("src").alias("example"))
             .collect()
         )
-        self.sizes = {r["domain"]: r["codes"] for r in stats}
-        bad = [r for r in stats if r["conflicts"]]
         if bad:
-            detail = ", ".join(f"{r['domain']} ({r['conflicts']} codes, e.g. {r['example']!r})" for r in bad)
-            raise CodeMapConflict(f"code map sends one source code to different targets: {detail}")
-        self.max_broadcast_rows = max_broadcast_rows
+            detail = ", ".join(f"{r['domain']} ({r['codes']} codes, e.g. {r['example']!r})" for r in bad)
+            raise CodeMapConflict(f"{CONFLICT_MESSAGE}: {detail}")
+        return self
 
     def mapping(self, domain: str) -> DataFrame:
-        """The ``(src, dst)`` pairs of one domain, unique by ``src``."""
-        pairs = self._codes.where(F.col("domain") == domain).select("src", "dst")
-        if self.sizes.get(domain, 0) <= self.max_broadcast_rows:
-            return F.broadcast(pairs)
-        return pairs
+        """The ``(src, dst)`` pairs of one domain, unique by ``src``.
+
+        Reading a conflicting code raises an error that fails the job.
+        """
+        message = F.concat(F.lit(f"{CONFLICT_MESSAGE}: {domain} "), F.col("src"))
+        return self._codes.where(F.col("domain") == domain).select(
+            "src", F.when(F.col("targets") > 1, F.raise_error(message)).otherwise(F.col("dst")).alias("dst")
+        )
 
 
 def remap(df: DataFrame, columns: str | Iterable[str], mapping: DataFrame) -> DataFrame:
@@ -113,14 +107,8 @@ def remap(df: DataFrame, columns: str | Iterable[str], mapping: DataFrame) -> Da
         c = resolve(out, name)
         hs, hd, hh = helper_name(out, "src"), helper_name(out, "dst"), helper_name(out, "hit")
         m = mapping.select(F.col("src").alias(hs), F.col("dst").alias(hd), F.lit(True).alias(hh))
-        joined = out.join(m, quoted(c) == F.col(hs), "left")
-        cols = out.columns
-        out = joined.select(
-            *[
-                (F.when(F.col(hh), F.col(hd)).otherwise(quoted(x)).alias(x) if x == c else quoted(x))
-                for x in cols
-            ]
-        )
+        joined = out.join(m, F.col(c) == F.col(hs), "left")
+        out = joined.withColumn(c, F.when(F.col(hh), F.col(hd)).otherwise(F.col(c))).drop(hs, hd, hh)
     return out
 
 
@@ -155,7 +143,7 @@ def attach(
         *[quoted(resolve(other, src)).alias(new) for new, src in columns.items()],
     )
     joined = df.join(right, quoted(resolve(df, left_key)) == F.col(hk), "left")
-    return joined.select(*[quoted(c) for c in df.columns], *[F.col(n) for n in columns])
+    return joined.drop(hk)
 
 
 def lookup_replace(
@@ -163,7 +151,6 @@ def lookup_replace(
     table: DataFrame,
     on: Mapping[str, str],
     take: Mapping[str, str],
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Replace columns of ``df`` with those of the ``table`` row matching on ``on``.
 
@@ -181,15 +168,13 @@ def lookup_replace(
         *[quoted(resolve(table, b)).alias(helpers[a]) for a, b in keys.items()],
         *[quoted(resolve(table, take_src[a])).alias(h) for a, h in vals.items()],
     ).distinct()
-    right = broadcast_if_small(right, max_broadcast_rows)
     cond = None
     for a, h in helpers.items():
         c = quoted(a) == F.col(h)
         cond = c if cond is None else cond & c
     joined = df.join(right, cond, "left")
-    return joined.select(
-        *[(F.col(vals[c]).alias(c) if c in vals else quoted(c)) for c in df.columns]
-    )
+    replaced = joined.withColumns({c: F.col(h) for c, h in vals.items()})
+    return replaced.drop(*helpers.values(), *vals.values())
 
 
 def rekey(
@@ -209,6 +194,4 @@ def rekey(
     hs, hd = helper_name(df, "xsrc"), helper_name(df, "xdst")
     xw = crosswalk.select(quoted(resolve(crosswalk, source)).alias(hs), quoted(resolve(crosswalk, dest)).alias(hd))
     joined = df.join(xw, quoted(k) == F.col(hs), "left")
-    return joined.select(
-        *[(F.coalesce(F.col(hd), quoted(c)).alias(c) if c == k else quoted(c)) for c in df.columns]
-    )
+    return joined.withColumn(k, F.coalesce(F.col(hd), quoted(k))).drop(hs, hd)

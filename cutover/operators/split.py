@@ -34,9 +34,7 @@ def mark_membership(df: DataFrame, key: str, keys: DataFrame, flag: str, key_col
         keys.where(quoted(kc).isNotNull()).select(quoted(kc).alias(h)).distinct().withColumn(flag, F.lit(True))
     )
     joined = df.join(distinct_keys, quoted(k) == F.col(h), "left")
-    return joined.select(
-        *[quoted(c) for c in df.columns], F.coalesce(F.col(flag), F.lit(False)).alias(flag)
-    )
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop(h)
 
 
 def tag_origin(
@@ -55,10 +53,7 @@ def tag_origin(
     """
     h = helper_name(df, "listed")
     marked = mark_membership(df, key, keys, h, key_column)
-    return marked.select(
-        *[quoted(c) for c in df.columns],
-        F.when(F.col(h), F.lit(listed)).otherwise(F.lit(unlisted)).alias(origin),
-    )
+    return marked.withColumn(origin, F.when(F.col(h), F.lit(listed)).otherwise(F.lit(unlisted))).drop(h)
 
 
 def split_by_baseline(df: DataFrame, key: str, baseline: DataFrame, key_column: str | None = None) -> DataFrame:

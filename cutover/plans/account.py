@@ -18,7 +18,7 @@ Steps, in order:
 The owner lookup (step 2) and the re-key (step 9) join on the owner's number;
 one owner may hold a large share of all accounts, so these are shuffle joins
 that AQE splits when a partition is skewed. The class, type and ledger lookups
-are small fixed tables, broadcast after a bounded size check.
+are small fixed tables, which Spark broadcasts by their measured size.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame
 from cutover.functions import fills, text
 from cutover.operators import scope
 from cutover.operators.lookup import CodeMaps, attach, lookup_replace, rekey, remap
-from cutover.plans.customer import COUNTRY_OVERRIDES
 from cutover.operators.lookup import remap_values
+from cutover.plans.customer import COUNTRY_OVERRIDES
 
 KEY = "cust_ac_no"
 OWNER = "cust_no"

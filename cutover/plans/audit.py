@@ -87,9 +87,13 @@ class AuditRun:
 
 
 def run_customer_audit(tables: TableSet, root: str, database: str | None = None) -> AuditRun:
-    """Split, transform and reconcile customers, writing every stage under ``root``."""
+    """Split, transform and reconcile customers, writing every stage under ``root``.
+
+    A conflicting code map fails the job before anything is written.
+    """
     run = AuditRun(root.rstrip("/"))
     spark = tables.spark
+    customer_code_maps(tables).validate()
     extract.run_customer_extract(tables, run.split)
     write_dataset(expected_customers(tables), run.expected)
     rec = customer_reconciliation(
@@ -100,9 +104,13 @@ def run_customer_audit(tables: TableSet, root: str, database: str | None = None)
 
 
 def run_account_audit(tables: TableSet, root: str, database: str | None = None) -> AuditRun:
-    """Split, narrow, transform and reconcile accounts, writing every stage under ``root``."""
+    """Split, narrow, transform and reconcile accounts, writing every stage under ``root``.
+
+    A conflicting code map fails the job before anything is written.
+    """
     run = AuditRun(root.rstrip("/"))
     spark = tables.spark
+    account_code_maps(tables).validate()
     extract.run_account_extract(tables, run.split, run.actual)
     write_dataset(expected_accounts(tables), run.expected)
     rec = account_reconciliation(tables, spark.read.parquet(run.expected), spark.read.parquet(run.actual))

@@ -95,8 +95,13 @@ def test_remap_is_one_hop_and_keeps_misses(spark):
 
 
 def test_remap_fails_on_conflicting_targets(spark):
+    maps = CodeMaps(code_map(spark, [("D", "a", "b"), ("D", "a", "c"), ("E", "x", "y")]), ["D", "E"])
     with pytest.raises(CodeMapConflict):
-        CodeMaps(code_map(spark, [("D", "a", "b"), ("D", "a", "c")]), ["D"])
+        maps.validate()
+    df = spark.createDataFrame([("z",)], "v string")
+    with pytest.raises(Exception, match="different targets"):
+        remap(df, "v", maps.mapping("D")).collect()
+    assert remap(df, "v", maps.mapping("E")).collect()[0].v == "z"
 
 
 def test_remap_prefers_a_code_over_a_null_target(spark):
@@ -104,7 +109,7 @@ def test_remap_prefers_a_code_over_a_null_target(spark):
     df = spark.createDataFrame([("a",)], "v string")
     assert remap(df, "v", maps.mapping("D")).first().v == "b"
     with pytest.raises(CodeMapConflict):
-        CodeMaps(code_map(spark, [("D", "a", "b"), ("D", "a", None)]), ["D"], null_is_code=True)
+        CodeMaps(code_map(spark, [("D", "a", "b"), ("D", "a", None)]), ["D"], null_is_code=True).validate()
 
 
 def test_remap_exact_text(spark):
