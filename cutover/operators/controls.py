@@ -7,7 +7,7 @@ null-safe join, and each side is read once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutover.functions.columns import quoted
@@ -42,9 +42,12 @@ def control_totals(expected: DataFrame, actual: DataFrame, by: str, amount: str)
 
 
 def exception_share(
-    exceptions: DataFrame, expected: DataFrame, actual: DataFrame, key: str, group: str
+    exceptions: DataFrame, expected: DataFrame, actual: DataFrame, key: str, group: str, unit: str = "accounts"
 ) -> DataFrame:
-    """Per ``group`` of the actual rows and compared column: accounts with exceptions and their share.
+    """Per ``group`` of the actual rows and compared column: keys with exceptions and their share.
+
+    ``unit`` names the counted keys in the output (``accounts`` and
+    ``migrated_accounts`` by default).
 
     Migrated accounts are the distinct non-NULL keys present on both sides. A
     key's group is taken from its actual rows; a key in several groups counts
@@ -53,18 +56,42 @@ def exception_share(
     key_groups = actual.where(quoted(key).isNotNull()).select(quoted(key).alias("__k"), quoted(group).alias(group)).distinct()
     expected_keys = expected.where(quoted(key).isNotNull()).select(quoted(key).alias("__k")).distinct()
     migrated = key_groups.join(expected_keys, "__k", "left_semi")
-    per_group = migrated.groupBy(group).agg(F.count(F.lit(1)).alias("migrated_accounts"))
+    per_group = migrated.groupBy(group).agg(F.count(F.lit(1)).alias(f"migrated_{unit}"))
     flagged = exceptions.select(quoted(key).alias("__k"), "column_name").distinct()
     hits = (
         flagged.join(key_groups, "__k")
         .groupBy(group, "column_name")
-        .agg(F.count(F.lit(1)).alias("accounts"))
+        .agg(F.count(F.lit(1)).alias(unit))
     )
     joined = hits.join(per_group, hits[group].eqNullSafe(per_group[group]))
     return joined.select(
         hits[group].alias(group),
         "column_name",
+        unit,
+        f"migrated_{unit}",
+        (F.col(unit) / F.col(f"migrated_{unit}")).cast("double").alias("share"),
+    )
+
+
+def top_owners(tables: dict[str, DataFrame], owner: str, k: int) -> DataFrame:
+    """The ``k`` owners with most rows in each table, with their share of the table's rows.
+
+    Rows are counted per owner with a partial aggregation (NULL is an owner
+    value); the ranking keeps only the top rows of each table in every task
+    before the shuffle. Ties are broken by owner, ascending.
+    """
+    per_owner = None
+    for name, df in tables.items():
+        part = df.groupBy(quoted(owner).alias("owner")).agg(F.count(F.lit(1)).alias("accounts"))
+        part = part.select(F.lit(name).alias("table_name"), "owner", "accounts")
+        per_owner = part if per_owner is None else per_owner.unionByName(part)
+    order = Window.partitionBy("table_name").orderBy(F.col("accounts").desc(), F.col("owner").asc_nulls_first())
+    ranked = per_owner.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    totals = per_owner.groupBy("table_name").agg(F.sum("accounts").alias("__total"))
+    return ranked.join(totals, "table_name").select(
+        "table_name",
+        F.col("owner").alias(owner),
         "accounts",
-        "migrated_accounts",
-        (F.col("accounts") / F.col("migrated_accounts")).cast("double").alias("share"),
+        (F.col("accounts") / F.col("__total")).cast("double").alias("share"),
+        F.col("rank").cast("int").alias("rank"),
     )

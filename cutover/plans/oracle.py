@@ -559,6 +559,28 @@ UPLOADED_ACCOUNTS_STREAM_SQL = """
 SELECT * FROM core_account WHERE cust_ac_no IN (SELECT key_value FROM upload_key WHERE entity = 'ACCOUNT')
 """
 
+CUSTOMER_EXCEPTION_SHARE_BY_BRANCH_SQL = f"""{_CUS_EX},
+key_branch AS (SELECT DISTINCT customer_no, local_branch FROM actual_customers WHERE customer_no IS NOT NULL),
+migrated AS (SELECT * FROM key_branch WHERE customer_no IN (SELECT customer_no FROM expected_customers)),
+per_branch AS (SELECT local_branch, count(*) AS migrated_customers FROM migrated GROUP BY local_branch),
+hits AS (SELECT b.local_branch, x.column_name, count(DISTINCT x.customer_no) AS customers
+         FROM (SELECT DISTINCT customer_no, column_name FROM exceptions) x JOIN key_branch b USING (customer_no)
+         GROUP BY b.local_branch, x.column_name)
+SELECT h.local_branch, h.column_name, h.customers, p.migrated_customers,
+       CAST(h.customers AS DOUBLE) / p.migrated_customers AS share
+FROM hits h JOIN per_branch p ON h.local_branch IS NOT DISTINCT FROM p.local_branch
+"""
+
+OWNER_CONCENTRATION_SQL = """
+WITH per_owner AS (
+  SELECT 'legacy_account' AS table_name, cust_no, count(*) AS accounts FROM legacy_account GROUP BY cust_no
+  UNION ALL SELECT 'core_account', cust_no, count(*) FROM core_account GROUP BY cust_no),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY accounts DESC, cust_no ASC NULLS FIRST) AS rank,
+                  sum(accounts) OVER (PARTITION BY table_name) AS total FROM per_owner)
+SELECT table_name, cust_no, accounts, CAST(accounts AS DOUBLE) / total AS share, CAST(rank AS INTEGER) AS rank
+FROM ranked WHERE rank <= 10
+"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "extract_account_split": ACCOUNT_SPLIT_SQL,
@@ -635,4 +657,6 @@ ORACLE_SQL = {
     "report_catalog_publish": REPORT_CATALOG_PUBLISH_SQL,
     "account_defaults": ACCOUNT_DEFAULTS_SQL,
     "account_constant_fill": ACCOUNT_CONSTANT_FILL_SQL,
+    "customer_exception_share_by_branch": CUSTOMER_EXCEPTION_SHARE_BY_BRANCH_SQL,
+    "owner_concentration": OWNER_CONCENTRATION_SQL,
 }

@@ -544,3 +544,30 @@ def uploaded_accounts_stream(spark: SparkSession, folder: str) -> DataFrame:
     query = upload_streams.run_uploaded_accounts(stream, t.core_account, f"{run}/accounts", f"{run}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{run}/accounts")
+
+
+# ---- added reports ----------------------------------------------------------------
+
+
+def customer_exception_share_by_branch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per target branch and compared column: migrated customers with an exception, and their share."""
+    rec = _customer_rec(spark, folder)
+    return controls.exception_share(
+        rec.exceptions(), rec.expected, rec.actual, customer.KEY, "local_branch", unit="customers"
+    )
+
+
+# Number of owners listed per table in the concentration report.
+TOP_OWNERS = 10
+
+
+def owner_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """The owners holding the most accounts in the legacy and target account tables.
+
+    A migration team checks these before running owner joins: a single owner
+    holding a large share of accounts is the hot key that skews them.
+    """
+    t = _tables(spark, folder)
+    return controls.top_owners(
+        {"legacy_account": t.legacy_account, "core_account": t.core_account}, "cust_no", TOP_OWNERS
+    )
