@@ -8,7 +8,8 @@ Three kinds of table drive the rules, each with its own semantics:
   count once. A source code with two different non-NULL targets is a conflict
   that fails the job (see ``CodeMaps``).
 * **attribute lookups** (class map, class master, ledger lines): a left join
-  that *replaces* the looked-up columns; a miss gives NULL.
+  that *replaces* the looked-up columns; a miss gives NULL, and rows of one
+  key that disagree fail the job.
 * **crosswalks** (old key -> new key): a left join where a miss or a NULL
   target keeps the old key, and every matching crosswalk row yields a row.
 
@@ -61,21 +62,25 @@ class CodeMaps:
         null_is_code: bool = False,
     ):
         d, s, t = quoted(domain_col), quoted(src_col), quoted(dst_col)
-        pairs = code_map.where(s.isNotNull())
-        self.domains = None if domains is None else list(domains)
-        if self.domains is not None:
-            pairs = pairs.where(d.isin(*self.domains))
-        targets = F.countDistinct(t)
-        if null_is_code:
-            targets = targets + F.max(t.isNull().cast("int"))
-        self._codes = pairs.groupBy(d.alias("domain"), s.alias("src")).agg(
-            F.max(t).alias("dst"), targets.alias("targets")
+        self._pairs = code_map.where(s.isNotNull()).select(
+            d.alias("domain"), s.alias("src"), t.alias("dst")
         )
+        self.domains = None if domains is None else list(domains)
+        self.null_is_code = null_is_code
+
+    def _targets(self):
+        targets = F.countDistinct("dst")
+        if self.null_is_code:
+            targets = targets + F.max(F.col("dst").isNull().cast("int"))
+        return targets.alias("targets")
 
     def validate(self) -> "CodeMaps":
         """Raise ``CodeMapConflict`` now if any requested domain has a conflicting code."""
+        pairs = self._pairs if self.domains is None else self._pairs.where(F.col("domain").isin(*self.domains))
         bad = (
-            self._codes.where(F.col("targets") > 1)
+            pairs.groupBy("domain", "src")
+            .agg(self._targets())
+            .where(F.col("targets") > 1)
             .groupBy("domain")
             .agg(F.count(F.lit(1)).alias("codes"), F.min("src").alias("example"))
             .collect()
@@ -88,10 +93,17 @@ class CodeMaps:
     def mapping(self, domain: str) -> DataFrame:
         """The ``(src, dst)`` pairs of one domain, unique by ``src``.
 
-        Reading a conflicting code raises an error that fails the job.
+        Grouping by the source code alone tells Spark the map is unique on its
+        join key, so a remap whose result is never used is dropped from the
+        plan. Reading a conflicting code raises an error that fails the job.
         """
         message = F.concat(F.lit(f"{CONFLICT_MESSAGE}: {domain} "), F.col("src"))
-        return self._codes.where(F.col("domain") == domain).select(
+        codes = (
+            self._pairs.where(F.col("domain") == domain)
+            .groupBy("src")
+            .agg(F.max("dst").alias("dst"), self._targets())
+        )
+        return codes.select(
             "src", F.when(F.col("targets") > 1, F.raise_error(message)).otherwise(F.col("dst")).alias("dst")
         )
 
@@ -155,19 +167,30 @@ def lookup_replace(
     """Replace columns of ``df`` with those of the ``table`` row matching on ``on``.
 
     ``on`` maps columns of ``df`` to key columns of ``table``; ``take`` maps
-    columns of ``df`` to the ``table`` columns that replace them. Identical
-    repeated rows of ``table`` count once. A miss, or a NULL in any key, gives
-    NULL in every taken column; the row count is unchanged when ``table`` is
-    unique on its key.
+    columns of ``df`` to the ``table`` columns that replace them. A miss, or a
+    NULL in any key, gives NULL in every taken column. Identical repeated rows
+    of ``table`` count once; rows of one key that disagree raise an error when
+    read, so the row count never changes. Grouping ``table`` by its key also
+    lets Spark drop the join when none of the taken columns is used.
     """
     keys = {resolve(df, a): b for a, b in on.items()}
     helpers = {a: helper_name(df, f"k{i}") for i, a in enumerate(keys)}
     vals = {resolve(df, a): helper_name(df, f"v{i}") for i, a in enumerate(take)}
     take_src = dict(zip(vals, take.values()))
-    right = table.select(
-        *[quoted(resolve(table, b)).alias(helpers[a]) for a, b in keys.items()],
-        *[quoted(resolve(table, take_src[a])).alias(h) for a, h in vals.items()],
-    ).distinct()
+    message = F.lit(f"lookup table has different rows for one key of {list(on.values())}")
+    right = (
+        table.select(
+            *[quoted(resolve(table, b)).alias(helpers[a]) for a, b in keys.items()],
+            *[quoted(resolve(table, take_src[a])).alias(h) for a, h in vals.items()],
+        )
+        .groupBy(*helpers.values())
+        .agg(
+            *[
+                F.when(F.countDistinct(h) > 1, F.raise_error(message)).otherwise(F.max(h)).alias(h)
+                for h in vals.values()
+            ]
+        )
+    )
     cond = None
     for a, h in helpers.items():
         c = quoted(a) == F.col(h)

@@ -140,6 +140,10 @@ def test_lookup_replace_miss_gives_null_and_repeats_count_once(spark):
     out = lookup_replace(df, cmap, {"account_class": "src_class", "customer_type": "customer_type"}, {"account_class": "dst_class"})
     assert out.count() == 4
     assert sorted(str(r.account_class) for r in out.collect()) == ["CUR", "None", "None", "SAV"]
+    clash = cmap.unionByName(spark.createDataFrame([("1", "I", "CUR")], cmap.schema))
+    out = lookup_replace(df, clash, {"account_class": "src_class", "customer_type": "customer_type"}, {"account_class": "dst_class"})
+    with pytest.raises(Exception, match="different rows"):
+        out.collect()
 
 
 def test_attach_multiplies_and_misses_give_null(spark):
