@@ -15,9 +15,10 @@ Column exceptions
     row of that key. All columns are handled at once in a long layout
     ``(key, column index, value)``: one aggregation on that triple decides
     which expected values no actual row carries, and one join on
-    ``(key, column)`` pairs them with the actual rows. The number of shuffles
-    does not grow with the number of columns, no per-key list is ever built,
-    and repeated rows are collapsed map-side before any shuffle.
+    ``(key, column)`` pairs them with the actual rows of the keys concerned.
+    The number of shuffles does not grow with the number of columns, no
+    per-key list is ever built, and repeated rows are collapsed map-side
+    before any shuffle.
 
 Values are compared natively (a type-aware text rendering that is one-to-one
 for a column of one type) and reported as text: NULL stays NULL, decimals are
@@ -177,7 +178,13 @@ class Reconciliation:
         unmatched = grouped.where((F.col("in_e") == 1) & (F.col("in_a") == 0)).select(
             "k", "i", F.col("v").alias("expected_value")
         )
-        actual_values = a_long.select("k", "i", F.col("v").alias("actual_value"))
+        # Only actual rows of keys with an exception are paired. The key set is
+        # usually small, so AQE broadcasts it and the filter runs before the
+        # actual rows are shuffled.
+        touched = unmatched.select("k").distinct()
+        actual_values = a_long.join(touched, "k", "left_semi").select(
+            "k", "i", F.col("v").alias("actual_value")
+        )
         names = F.array(*[F.lit(c) for c in self._columns])
         return unmatched.join(actual_values, ["k", "i"]).select(
             F.col("k").alias(self.key),
@@ -202,9 +209,20 @@ class Reconciliation:
         return sample_per_column(ex, self.key, size)
 
     def exception_summary(self, report: DataFrame | None = None) -> DataFrame:
-        """Report rows per column; a clean run gives ``('NO EXCEPTIONS', 1)``."""
-        rep = report if report is not None else self.exception_report()
-        return rep.groupBy("column_name").agg(F.count(F.lit(1)).alias("count"))
+        """Report rows per column; a clean run gives ``('NO EXCEPTIONS', 1)``.
+
+        Without a written ``report`` the exceptions are counted per column
+        first, and the marker row is added to that small result.
+        """
+        if report is not None:
+            return report.groupBy("column_name").agg(F.count(F.lit(1)).alias("count"))
+        per_column = self.exceptions().groupBy("column_name").agg(F.count(F.lit(1)).alias("count"))
+        marker = (
+            per_column.agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") == 0)
+            .select(F.lit(NO_EXCEPTIONS).alias("column_name"), F.lit(1).cast("bigint").alias("count"))
+        )
+        return per_column.unionByName(marker)
 
 
 def with_marker(exceptions: DataFrame, key: str) -> DataFrame:
