@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.columns import as_list, helper_name, quoted, replace_columns, resolve
+from cutover.operators.skew import salted_left_join
 
 
 class CodeMapConflict(ValueError):
@@ -143,18 +144,25 @@ def attach(
     left_key: str,
     right_key: str,
     columns: Mapping[str, str],
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Left join ``other`` on differently named keys and append its columns.
 
     ``columns`` maps new column names to columns of ``other``. Every matching
-    row of ``other`` yields a row; a miss (or NULL key) gives NULLs.
+    row of ``other`` yields a row; a miss (or NULL key) gives NULLs. With
+    ``hot`` (a list of hot key values, see ``cutover.operators.skew``) the
+    rows of those keys are spread over several tasks.
     """
     hk = helper_name(df, "rkey")
     right = other.select(
         quoted(resolve(other, right_key)).alias(hk),
         *[quoted(resolve(other, src)).alias(new) for new, src in columns.items()],
     )
-    joined = df.join(right, quoted(resolve(df, left_key)) == F.col(hk), "left")
+    lk = resolve(df, left_key)
+    if hot is not None:
+        joined = salted_left_join(df, right, lk, hk, hot)
+    else:
+        joined = df.join(right, quoted(lk) == F.col(hk), "left")
     return joined.drop(hk)
 
 
@@ -206,15 +214,20 @@ def rekey(
     crosswalk: DataFrame,
     source: str = "source_customer",
     dest: str = "dest_customer",
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Re-key through a crosswalk: ``key`` becomes the non-NULL ``dest`` of each matching row.
 
     A row with no crosswalk match (or a NULL key) is kept unchanged; a NULL
     ``dest`` keeps the old key. Repeated or conflicting crosswalk rows
-    multiply rows, and chains are not followed (one hop).
+    multiply rows, and chains are not followed (one hop). With ``hot`` the
+    rows of hot keys are spread over several tasks.
     """
     k = resolve(df, key)
     hs, hd = helper_name(df, "xsrc"), helper_name(df, "xdst")
     xw = crosswalk.select(quoted(resolve(crosswalk, source)).alias(hs), quoted(resolve(crosswalk, dest)).alias(hd))
-    joined = df.join(xw, quoted(k) == F.col(hs), "left")
+    if hot is not None:
+        joined = salted_left_join(df, xw, k, hs, hot)
+    else:
+        joined = df.join(xw, quoted(k) == F.col(hs), "left")
     return joined.withColumn(k, F.coalesce(F.col(hd), quoted(k))).drop(hs, hd)

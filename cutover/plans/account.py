@@ -15,18 +15,22 @@ Steps, in order:
 11. characters the target rejects are stripped from the address lines;
 12. a missing clearing account number takes the account number.
 
-The owner lookup (step 2) and the re-key (step 9) join on the owner's number;
-one owner may hold a large share of all accounts, so these are shuffle joins
-that AQE splits when a partition is skewed. The class, type and ledger lookups
-are small fixed tables, which Spark broadcasts by their measured size.
+The owner lookup (step 2) and the re-key (step 9) join on the owner's number,
+and one owner may hold a large share of all accounts. The owners holding at
+least a set share of the in-scope accounts are found once, and both joins
+spread those owners' rows over many tasks by salting (``cutover.operators.skew``).
+The class, type and ledger lookups are small fixed tables, which Spark
+broadcasts by their measured size.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cutover.functions import fills, text
 from cutover.operators import scope
+from cutover.operators.skew import HOT_SHARE, MIN_HOT_ROWS, hot_values
 from cutover.operators.lookup import CodeMaps, attach, lookup_replace, rekey, remap
 from cutover.operators.lookup import remap_values
 from cutover.plans.customer import COUNTRY_OVERRIDES
@@ -51,9 +55,9 @@ ACCOUNT_DEFAULTS = {
 CONSTANT_ZERO_FIELDS = ["atm", "atm_facility"]
 
 
-def with_customer_type(accounts: DataFrame, legacy_customer: DataFrame) -> DataFrame:
+def with_customer_type(accounts: DataFrame, legacy_customer: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Step 2: append the owner's customer type; repeated customer rows multiply accounts."""
-    return attach(accounts, legacy_customer, OWNER, "customer_no", {"customer_type": "customer_type"})
+    return attach(accounts, legacy_customer, OWNER, "customer_no", {"customer_type": "customer_type"}, hot=hot)
 
 
 def remap_class(enriched: DataFrame, class_map: DataFrame) -> DataFrame:
@@ -96,11 +100,20 @@ def expected_accounts(
     class_map: DataFrame,
     account_class: DataFrame,
     status_gl: DataFrame,
+    hot_share: float = HOT_SHARE,
+    min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
-    """All twelve account rules in order; returns the legacy account columns."""
+    """All twelve account rules in order; returns the legacy account columns.
+
+    ``hot_share`` and ``min_hot_rows`` decide which owners are salted in the
+    two owner joins (see ``cutover.operators.skew``).
+    """
     columns = legacy_account.columns
     df = scope.accounts_in_scope(legacy_account)
-    df = with_customer_type(df, legacy_customer)
+    # The hot-owner set is tiny by construction (at most 1 / hot_share rows) and is
+    # read four times by the two salted joins, so it is cached on first use.
+    hot = hot_values(df, F.col(OWNER), hot_share, min_hot_rows).cache()
+    df = with_customer_type(df, legacy_customer, hot)
     df = remap_class(df, class_map)
     df = type_from_class(df, account_class)
     df = remap(df, "branch_code", maps.mapping("BRANCH"))
@@ -108,7 +121,7 @@ def expected_accounts(
     df = remap(df, ["ccy", "limit_ccy"], maps.mapping("CCY"))
     df = remap(df, "acc_status", maps.mapping("STATUS"))
     df = refresh_ledger_lines(df, status_gl)
-    df = rekey(df, OWNER, crosswalk)
+    df = rekey(df, OWNER, crosswalk, hot=hot)
     df = fills.blank(df, ATM_COLUMNS)
     df = text.strip_chars(df, ADDRESS_COLUMNS)
     df = fills.backfill(df, "clearing_ac_no", KEY)

@@ -165,3 +165,24 @@ def test_code_map_csv_keeps_zeros_and_reads_empty_as_null(spark, scratch):
     df = read_code_map_csv(spark, path)
     got = sorted(tuple(r) for r in df.collect())
     assert got == [("BRANCH", "001", None), ("CCY", "566", "NGN")]
+
+
+def test_salted_joins_equal_plain_joins(spark):
+    from pyspark.sql import functions as F
+
+    from cutover.operators.skew import hot_values
+
+    # Made-up accounts: owner c1 holds most of them, c3 has no customer row.
+    owners = ["c1"] * 40 + ["c2"] * 3 + ["c3"] * 2 + [None]
+    acc = spark.createDataFrame([(f"A{i}", o) for i, o in enumerate(owners)], "cust_ac_no string, cust_no string")
+    cust = spark.createDataFrame([("c1", "I"), ("c1", "I"), ("c2", "C")], "customer_no string, customer_type string")
+    xw = spark.createDataFrame([("c1", "N1"), ("c2", None), ("c2", "N2")], "source_customer string, dest_customer string")
+    hot = hot_values(acc, F.col("cust_no"), share=0.5, min_rows=10)
+    assert [r.value for r in hot.collect()] == ["c1"]
+    plain = attach(acc, cust, "cust_no", "customer_no", {"customer_type": "customer_type"})
+    salted = attach(acc, cust, "cust_no", "customer_no", {"customer_type": "customer_type"}, hot=hot)
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    assert salted.count() == 40 * 2 + 3 + 2 + 1
+    plain_k = rekey(acc, "cust_no", xw)
+    salted_k = rekey(acc, "cust_no", xw, hot=hot)
+    assert sorted(map(tuple, salted_k.collect()), key=repr) == sorted(map(tuple, plain_k.collect()), key=repr)
