@@ -9,6 +9,7 @@ a DataFrame over what they wrote.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -530,9 +531,14 @@ def upload_batch_landing(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     run = new_run_folder(spark, "batch-landing")
     stream = upload_streams.read_uploads(spark, t.folder, file_glob="upload_key.parquet")
-    landed = upload_streams.target_keys(t.core_customer, t.core_account)
-    query = upload_streams.run_batch_landing(stream, landed, f"{run}/latest", f"{run}/checkpoint")
-    query.awaitTermination()
+    # The static key set is joined in every micro-batch; keep it rather than
+    # rescanning both target tables per trigger.
+    landed = upload_streams.target_keys(t.core_customer, t.core_account).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        query = upload_streams.run_batch_landing(stream, landed, f"{run}/latest", f"{run}/checkpoint")
+        query.awaitTermination()
+    finally:
+        landed.unpersist()
     return spark.read.parquet(f"{run}/latest")
 
 

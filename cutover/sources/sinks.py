@@ -11,18 +11,27 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cutover.operators.reconcile import Reconciliation, with_marker, without_marker, sample_per_column
+from cutover.operators.reconcile import Reconciliation, sample_per_column, with_marker, without_marker
 
 
-def write_dataset(df: DataFrame, path: str, files: int | None = None) -> str:
-    """Overwrite a Parquet dataset at ``path``.
+def write_dataset(
+    df: DataFrame, path: str, files: int | None = None, balance: bool = False, mode: str = "overwrite"
+) -> str:
+    """Write a Parquet dataset at ``path``, overwriting by default (``mode="append"`` adds files).
 
-    ``files`` fixes the number of output files with a repartition; by default a
-    rebalance hint lets AQE size the output files from the data.
+    By default each task of the final stage writes its own file, with no extra
+    shuffle. ``files`` fixes the number of output files with a repartition;
+    ``balance`` asks AQE to even out file sizes with a rebalance. Both cost a
+    full shuffle of the data, so they are opt-in.
     """
-    out = df.repartition(files) if files else df.hint("rebalance")
-    out.write.mode("overwrite").parquet(path)
+    out = df
+    if files:
+        out = df.repartition(files)
+    elif balance:
+        out = df.hint("rebalance")
+    out.write.mode(mode).parquet(path)
     return path
 
 
@@ -38,8 +47,6 @@ def write_split(split: DataFrame, path: str, origin: str = "origin") -> str:
 
 def read_split_part(spark: SparkSession, path: str, value: str, origin: str = "origin") -> DataFrame:
     """The rows of one origin of a written split (the partition folder is pruned)."""
-    from pyspark.sql import functions as F
-
     return spark.read.parquet(path).where(F.col(origin) == value).drop(origin)
 
 
@@ -49,10 +56,10 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
-def publish(df: DataFrame, database: str, table: str) -> str:
-    """Overwrite a catalog table ``database.table`` (names are lower case in the catalog)."""
+def publish(df: DataFrame, database: str, table: str, mode: str = "overwrite") -> str:
+    """Write a catalog table ``database.table``, overwriting by default (names are lower case in the catalog)."""
     name = f"`{database}`.`{table.lower()}`"
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    df.write.mode(mode).format("parquet").saveAsTable(name)
     return f"{database}.{table.lower()}"
 
 

@@ -1,6 +1,7 @@
 """Upload streams survive restarts; writers overwrite and publish."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -87,3 +88,16 @@ def test_reconciliation_writer_and_catalog(spark, scratch):
     sinks.write_reconciliation(Reconciliation(e, e, "k", table_name="T"), f"{scratch}/reports", "audit_test")
     assert [tuple(r) for r in spark.table("audit_test.t_grouped").collect()] == [("NO EXCEPTIONS", 1)]
     assert spark.table("audit_test.t_sample").count() == 0
+
+
+def test_append_modes_add_rows(spark, scratch):
+    df = spark.createDataFrame([("1",)], "k string")
+    sinks.write_dataset(df, f"{scratch}/p")
+    sinks.write_dataset(df, f"{scratch}/p", mode="append")
+    assert spark.read.parquet(f"{scratch}/p").count() == 2
+    sinks.ensure_database(spark, "append_test", f"{scratch}/db")
+    sinks.publish(df, "append_test", "T")
+    sinks.publish(df, "append_test", "T", mode="append")
+    assert spark.table("append_test.t").count() == 2
+    sinks.write_dataset(df.union(df).union(df), f"{scratch}/fixed", files=2)
+    assert len([f for f in os.listdir(f"{scratch}/fixed") if f.endswith(".parquet")]) == 2
