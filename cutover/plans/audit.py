@@ -124,3 +124,15 @@ def exception_counts(spark: SparkSession, run: AuditRun) -> DataFrame:
     return summary.where(F.col("column_name") != NO_EXCEPTIONS).select(
         "column_name", F.col("count").cast("bigint").alias("exceptions")
     )
+
+
+def run_customer_transform(tables: TableSet, out: str, files: int | None = None) -> str:
+    """Write the expected customers to ``out`` (the transform stage), overwriting."""
+    customer_code_maps(tables).validate()
+    return write_dataset(expected_customers(tables), out, files=files)
+
+
+def run_account_transform(tables: TableSet, out: str, files: int | None = None) -> str:
+    """Write the expected accounts to ``out`` (the transform stage), overwriting."""
+    account_code_maps(tables).validate()
+    return write_dataset(expected_accounts(tables), out, files=files)
