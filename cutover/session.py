@@ -14,25 +14,29 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder jobs may use for intermediate tables and stream state.
 
-    The folder is read from ``spark.checkpoint.dir``. When it is unset and Spark
-    runs in local mode, a fresh folder is created and registered, because the
-    local machine is then the only one that needs to see it. On a cluster an
-    unset setting is an error: a machine-local folder would not be shared.
+    The folder is read from ``spark.checkpoint.dir`` (a launch setting) or from
+    the checkpoint folder registered with the SparkContext. When neither is set
+    and Spark runs in local mode, a fresh folder is created and registered,
+    because the local machine is then the only one that needs to see it. On a
+    cluster an unset setting is an error: a machine-local folder would not be
+    shared.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    registered = spark.sparkContext.getCheckpointDir()
     if root:
+        if not registered:
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
+    if registered:
+        return registered.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
         )
     root = tempfile.mkdtemp(prefix="cutover-work-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
