@@ -53,17 +53,21 @@ def salted_left_join(
     right_key: str,
     hot: DataFrame,
     salts: int = SALTS,
+    spread_by: list[str] | None = None,
 ) -> DataFrame:
     """``left`` left-joined to ``right`` on ``left_key == right_key``, hot keys spread over ``salts`` tasks.
 
     ``hot`` is a one-column list of hot key values (see ``hot_values``); it is
-    broadcast, which its construction bounds in size. Returns all columns of
-    both sides, as the plain join would.
+    broadcast, which its construction bounds in size. The salt of a left row
+    is a hash of ``spread_by`` (all left columns by default); naming a column
+    that varies within a key, such as the row's own id, keeps the other
+    columns free for Spark to prune. Returns all columns of both sides, as the
+    plain join would.
     """
     hv = helper_name(left, "hot")
     ls, rs = helper_name(left, "salt"), helper_name(right, "rsalt")
     hot_list = F.broadcast(hot.select(F.col(hot.columns[0]).alias(hv)).distinct())
-    row_hash = F.xxhash64(*[quoted(c) for c in left.columns])
+    row_hash = F.xxhash64(*[quoted(c) for c in (spread_by or left.columns)])
     salted_left = (
         left.join(hot_list, quoted(left_key) == F.col(hv), "left")
         .withColumn(ls, F.when(F.col(hv).isNotNull(), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))

@@ -57,7 +57,9 @@ CONSTANT_ZERO_FIELDS = ["atm", "atm_facility"]
 
 def with_customer_type(accounts: DataFrame, legacy_customer: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Step 2: append the owner's customer type; repeated customer rows multiply accounts."""
-    return attach(accounts, legacy_customer, OWNER, "customer_no", {"customer_type": "customer_type"}, hot=hot)
+    return attach(
+        accounts, legacy_customer, OWNER, "customer_no", {"customer_type": "customer_type"}, hot=hot, spread_by=[KEY]
+    )
 
 
 def remap_class(enriched: DataFrame, class_map: DataFrame) -> DataFrame:
@@ -121,7 +123,7 @@ def expected_accounts(
     df = remap(df, ["ccy", "limit_ccy"], maps.mapping("CCY"))
     df = remap(df, "acc_status", maps.mapping("STATUS"))
     df = refresh_ledger_lines(df, status_gl)
-    df = rekey(df, OWNER, crosswalk, hot=hot)
+    df = rekey(df, OWNER, crosswalk, hot=hot, spread_by=[KEY])
     df = fills.blank(df, ATM_COLUMNS)
     df = text.strip_chars(df, ADDRESS_COLUMNS)
     df = fills.backfill(df, "clearing_ac_no", KEY)

@@ -103,6 +103,9 @@ def write_reconciliation(
 ) -> ReportPaths:
     """Write every report of a reconciliation under ``folder`` and optionally publish them.
 
+    With ``database`` the counts, key lists, sample and summary are also
+    published as catalog tables (the database is created if missing).
+
     The per-key presence counts feed three reports, so they are kept (memory
     and disk) while those are written; lost blocks are recomputed from lineage.
     The exception report is written once and the sample and summary are read
@@ -123,6 +126,7 @@ def write_reconciliation(
     write_dataset(sample_per_column(without_marker(report, rec.key), rec.key), paths.sample)
     write_dataset(rec.exception_summary(report), paths.summary)
     if database:
+        ensure_database(spark, database)
         table = rec.table_name.lower()
         publish(spark.read.parquet(paths.counts), database, f"{table}_completeness_counts")
         publish(spark.read.parquet(paths.missing), database, f"{table}_in_scope_not_migrated")
