@@ -112,9 +112,8 @@ def expected_accounts(
     """
     columns = legacy_account.columns
     df = scope.accounts_in_scope(legacy_account)
-    # The hot-owner set is tiny by construction (at most 1 / hot_share rows) and is
-    # read four times by the two salted joins, so it is cached on first use.
-    hot = hot_values(df, F.col(OWNER), hot_share, min_hot_rows).cache()
+    # The hot-owner set is tiny by construction (at most 1 / hot_share rows).
+    hot = hot_values(df, F.col(OWNER), hot_share, min_hot_rows)
     df = with_customer_type(df, legacy_customer, hot)
     df = remap_class(df, class_map)
     df = type_from_class(df, account_class)
