@@ -146,6 +146,7 @@ def attach(
     columns: Mapping[str, str],
     hot: DataFrame | None = None,
     spread_by: list[str] | None = None,
+    salt_column: str | None = None,
 ) -> DataFrame:
     """Left join ``other`` on differently named keys and append its columns.
 
@@ -153,7 +154,8 @@ def attach(
     row of ``other`` yields a row; a miss (or NULL key) gives NULLs. With
     ``hot`` (a list of hot key values, see ``cutover.operators.skew``) the
     rows of those keys are spread over several tasks by a hash of
-    ``spread_by``.
+    ``spread_by``; ``salt_column`` keeps (or reuses) the salt, see
+    ``salted_left_join``.
     """
     hk = helper_name(df, "rkey")
     right = other.select(
@@ -162,7 +164,7 @@ def attach(
     )
     lk = resolve(df, left_key)
     if hot is not None:
-        joined = salted_left_join(df, right, lk, hk, hot, spread_by=spread_by)
+        joined = salted_left_join(df, right, lk, hk, hot, spread_by=spread_by, salt_column=salt_column)
     else:
         joined = df.join(right, quoted(lk) == F.col(hk), "left")
     return joined.drop(hk)
@@ -218,6 +220,7 @@ def rekey(
     dest: str = "dest_customer",
     hot: DataFrame | None = None,
     spread_by: list[str] | None = None,
+    salt_column: str | None = None,
 ) -> DataFrame:
     """Re-key through a crosswalk: ``key`` becomes the non-NULL ``dest`` of each matching row.
 
@@ -230,7 +233,7 @@ def rekey(
     hs, hd = helper_name(df, "xsrc"), helper_name(df, "xdst")
     xw = crosswalk.select(quoted(resolve(crosswalk, source)).alias(hs), quoted(resolve(crosswalk, dest)).alias(hd))
     if hot is not None:
-        joined = salted_left_join(df, xw, k, hs, hot, spread_by=spread_by)
+        joined = salted_left_join(df, xw, k, hs, hot, spread_by=spread_by, salt_column=salt_column)
     else:
         joined = df.join(xw, quoted(k) == F.col(hs), "left")
     return joined.withColumn(k, F.coalesce(F.col(hd), quoted(k))).drop(hs, hd)

@@ -54,6 +54,7 @@ def salted_left_join(
     hot: DataFrame,
     salts: int = SALTS,
     spread_by: list[str] | None = None,
+    salt_column: str | None = None,
 ) -> DataFrame:
     """``left`` left-joined to ``right`` on ``left_key == right_key``, hot keys spread over ``salts`` tasks.
 
@@ -63,23 +64,33 @@ def salted_left_join(
     that varies within a key, such as the row's own id, keeps the other
     columns free for Spark to prune. Returns all columns of both sides, as the
     plain join would.
+
+    With ``salt_column`` the salt is kept in the output under that name, and a
+    left side that already carries it (from an earlier salted join on the same
+    key, hot set and salt count) is joined on it as it is: its rows are then
+    already partitioned for this join, and only ``right`` is shuffled.
     """
     hv = helper_name(left, "hot")
-    ls, rs = helper_name(left, "salt"), helper_name(right, "rsalt")
+    ls = salt_column or helper_name(left, "salt")
+    rs = helper_name(right, "rsalt")
     hot_list = F.broadcast(hot.select(F.col(hot.columns[0]).alias(hv)).distinct())
-    row_hash = F.xxhash64(*[quoted(c) for c in (spread_by or left.columns)])
-    salted_left = (
-        left.join(hot_list, quoted(left_key) == F.col(hv), "left")
-        .withColumn(ls, F.when(F.col(hv).isNotNull(), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
-        .drop(hv)
-    )
-    replicas = F.when(F.col(hv).isNotNull(), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).otherwise(
-        F.array(F.lit(0).cast("long"))
-    )
+    if salt_column and salt_column in left.columns:
+        salted_left = left
+    else:
+        row_hash = F.xxhash64(*[quoted(c) for c in (spread_by or left.columns)])
+        salted_left = (
+            left.join(hot_list, quoted(left_key) == F.col(hv), "left")
+            .withColumn(ls, F.when(F.col(hv).isNotNull(), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
+            .drop(hv)
+        )
+    replicas = F.when(
+        F.col(hv).isNotNull(), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
+    ).otherwise(F.array(F.lit(0).cast("long")))
     salted_right = (
         right.join(hot_list, quoted(right_key) == F.col(hv), "left")
         .withColumn(rs, F.explode(replicas))
         .drop(hv)
     )
     cond = (quoted(left_key) == quoted(right_key)) & (F.col(ls) == F.col(rs))
-    return salted_left.join(salted_right, cond, "left").drop(ls, rs)
+    joined = salted_left.join(salted_right, cond, "left").drop(rs)
+    return joined if salt_column else joined.drop(ls)

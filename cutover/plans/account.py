@@ -37,6 +37,7 @@ from cutover.plans.customer import COUNTRY_OVERRIDES
 
 KEY = "cust_ac_no"
 OWNER = "cust_no"
+OWNER_SALT = "__owner_salt"
 
 ADDRESS_COLUMNS = ["address1", "address2", "address3", "address4"]
 ATM_COLUMNS = ["atm", "atm_facility"]
@@ -55,10 +56,19 @@ ACCOUNT_DEFAULTS = {
 CONSTANT_ZERO_FIELDS = ["atm", "atm_facility"]
 
 
-def with_customer_type(accounts: DataFrame, legacy_customer: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def with_customer_type(
+    accounts: DataFrame, legacy_customer: DataFrame, hot: DataFrame | None = None, salt_column: str | None = None
+) -> DataFrame:
     """Step 2: append the owner's customer type; repeated customer rows multiply accounts."""
     return attach(
-        accounts, legacy_customer, OWNER, "customer_no", {"customer_type": "customer_type"}, hot=hot, spread_by=[KEY]
+        accounts,
+        legacy_customer,
+        OWNER,
+        "customer_no",
+        {"customer_type": "customer_type"},
+        hot=hot,
+        spread_by=[KEY],
+        salt_column=salt_column,
     )
 
 
@@ -114,7 +124,9 @@ def expected_accounts(
     df = scope.accounts_in_scope(legacy_account)
     # The hot-owner set is tiny by construction (at most 1 / hot_share rows).
     hot = hot_values(df, F.col(OWNER), hot_share, min_hot_rows)
-    df = with_customer_type(df, legacy_customer, hot)
+    # Both owner joins run on (owner, salt); the second reuses the first's salt,
+    # so the accounts are shuffled by owner once for both.
+    df = with_customer_type(df, legacy_customer, hot, OWNER_SALT)
     df = remap_class(df, class_map)
     df = type_from_class(df, account_class)
     df = remap(df, "branch_code", maps.mapping("BRANCH"))
@@ -122,7 +134,7 @@ def expected_accounts(
     df = remap(df, ["ccy", "limit_ccy"], maps.mapping("CCY"))
     df = remap(df, "acc_status", maps.mapping("STATUS"))
     df = refresh_ledger_lines(df, status_gl)
-    df = rekey(df, OWNER, crosswalk, hot=hot, spread_by=[KEY])
+    df = rekey(df, OWNER, crosswalk, hot=hot, spread_by=[KEY], salt_column=OWNER_SALT)
     df = fills.blank(df, ATM_COLUMNS)
     df = text.strip_chars(df, ADDRESS_COLUMNS)
     df = fills.backfill(df, "clearing_ac_no", KEY)

@@ -186,3 +186,23 @@ def test_salted_joins_equal_plain_joins(spark):
     plain_k = rekey(acc, "cust_no", xw)
     salted_k = rekey(acc, "cust_no", xw, hot=hot)
     assert sorted(map(tuple, salted_k.collect()), key=repr) == sorted(map(tuple, plain_k.collect()), key=repr)
+
+
+def test_chained_salted_joins_reuse_the_salt(spark):
+    from pyspark.sql import functions as F
+
+    from cutover.operators.skew import hot_values
+
+    # Made-up accounts: owner c1 holds most of them.
+    owners = ["c1"] * 30 + ["c2"] * 4 + [None]
+    acc = spark.createDataFrame([(f"A{i}", o) for i, o in enumerate(owners)], "cust_ac_no string, cust_no string")
+    cust = spark.createDataFrame([("c1", "I"), ("c2", "C"), ("c2", "C")], "customer_no string, customer_type string")
+    xw = spark.createDataFrame([("c1", "N1"), ("c1", "N9"), ("c2", None)], "source_customer string, dest_customer string")
+    hot = hot_values(acc, F.col("cust_no"), share=0.5, min_rows=10)
+    first = attach(acc, cust, "cust_no", "customer_no", {"customer_type": "customer_type"},
+                   hot=hot, spread_by=["cust_ac_no"], salt_column="__s")
+    assert "__s" in first.columns
+    chained = rekey(first, "cust_no", xw, hot=hot, spread_by=["cust_ac_no"], salt_column="__s").drop("__s")
+    plain = rekey(attach(acc, cust, "cust_no", "customer_no", {"customer_type": "customer_type"}), "cust_no", xw)
+    assert sorted(map(tuple, chained.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    assert chained.count() == 30 * 2 + 4 * 2 + 1
