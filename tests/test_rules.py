@@ -206,3 +206,10 @@ def test_chained_salted_joins_reuse_the_salt(spark):
     plain = rekey(attach(acc, cust, "cust_no", "customer_no", {"customer_type": "customer_type"}), "cust_no", xw)
     assert sorted(map(tuple, chained.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
     assert chained.count() == 30 * 2 + 4 * 2 + 1
+
+
+def test_drop_empty_rows_and_fill_nulls(spark):
+    df = spark.createDataFrame([(None, None), ("a", None), (None, "b")], "x string, y string")
+    assert scope.drop_empty_rows(df).count() == 2
+    out = fills.fill_nulls(df, ["x", "y"], "-")
+    assert sorted(tuple(r) for r in out.collect()) == [("-", "-"), ("-", "b"), ("a", "-")]
