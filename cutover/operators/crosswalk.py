@@ -3,10 +3,13 @@
 A crosswalk maps a legacy customer number to a target number. Written by hand,
 it can map one source to several targets, and a target can itself be a mapped
 source, forming chains and cycles. ``resolve_chains`` walks every source to a
-fixed point on Spark: each round advances all open walks by one link with a
+fixed point on Spark. Each round advances all open walks by one link with a
 join, and a long-format visited set ``(start, node)`` detects cycles without
-building per-walk lists. Both the walks and the visited set are checkpointed
-every round, so lineage stays short and a lost executor costs one round.
+building per-walk lists. Real crosswalks have short chains, so this finishes in
+a few rounds. Walks still open after ``direct_rounds`` rounds are finished by
+pointer doubling over the link graph, which needs about ``2 log2(nodes)``
+rounds whatever the chain length. Every round's state is checkpointed, so
+lineage stays short and a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -28,14 +31,20 @@ def crosswalk_conflicts(crosswalk: DataFrame, source: str = "source_customer", d
     return conflicting_targets(crosswalk, [source], dest)
 
 
-def resolve_chains(crosswalk: DataFrame, source: str = "source_customer", dest: str = "dest_customer") -> DataFrame:
+def resolve_chains(
+    crosswalk: DataFrame,
+    source: str = "source_customer",
+    dest: str = "dest_customer",
+    direct_rounds: int = 16,
+) -> DataFrame:
     """Follow links from every distinct non-NULL source to its final number.
 
     Links are the distinct ``(source, dest)`` pairs with both parts set. From
     the current number: no link gives ``RESOLVED`` with that number; two or more
     give ``CONFLICT``; a single link to a number already visited on this walk
     (start included) gives ``CYCLE``; otherwise the walk follows it. ``hops``
-    counts links followed. Runs one small job per round until no walk is open.
+    counts links followed. Runs one small job per round until no walk is open,
+    switching to pointer doubling after ``direct_rounds`` rounds.
     """
     spark = crosswalk.sparkSession
     work_root(spark)
@@ -53,7 +62,23 @@ def resolve_chains(crosswalk: DataFrame, source: str = "source_customer", dest:
         F.lit(None).cast("string").alias("final"),
     ).checkpoint()
     visited = starts.select("start", F.col("start").alias("node")).checkpoint()
+    rounds = 0
     while not state.where(F.col("status").isNull()).isEmpty():
+        if rounds >= direct_rounds:
+            walked = _walk_by_doubling(links, nodes)
+            open_starts = state.where(F.col("status").isNull()).select("start")
+            finished = state.where(F.col("status").isNotNull())
+            known = F.col("node").isNotNull()
+            rest = open_starts.join(walked, F.col("start") == F.col("node"), "left").select(
+                "start",
+                F.lit(None).cast("string").alias("cur"),
+                F.when(known, F.col("hops")).otherwise(F.lit(0)).alias("hops"),
+                F.when(known, F.col("status")).otherwise(F.lit(RESOLVED)).alias("status"),
+                F.when(known, F.col("final")).otherwise(F.col("start")).alias("final"),
+            )
+            state = finished.unionByName(rest)
+            break
+        rounds += 1
         open_walks = state.where(F.col("status").isNull())
         step = open_walks.join(nodes, F.col("cur") == F.col("node"), "left")
         resolved = step.where(F.col("deg").isNull()).select(
@@ -86,3 +111,118 @@ def resolve_chains(crosswalk: DataFrame, source: str = "source_customer", dest:
         F.col("hops").cast("int").alias("hops"),
         "status",
     )
+
+
+def _walk_by_doubling(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The walk result of every node with exactly one link, by pointer doubling.
+
+    Phase one jumps 2^k links at a time until every walk that ends at a node
+    with no link or with several links has found it, keeping the smallest
+    node number seen in each window. Walks that never end lie in a cycle:
+    after enough rounds they stand on the cycle, whose smallest node names it
+    and whose size is its length. Phase two measures each such walk's
+    distance to its cycle. A walk entering a cycle stops when its next link
+    would revisit a node, so its hops are that distance plus the cycle length
+    minus one. Nodes with no link or several links stop at once. Output:
+    ``node, hops, status, final``; a number with no link at all is absent.
+    """
+    all_nodes = links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
+    info = all_nodes.join(nodes, "node", "left").select(
+        "node", F.coalesce(F.col("deg"), F.lit(0)).alias("deg"), "nxt"
+    ).checkpoint()
+    total = info.count()
+    rounds = max(1, (total + 1).bit_length())
+    single = info.where(F.col("deg") == 1)
+    stops = info.where(F.col("deg") != 1).select("node", "deg")
+
+    # Phase one: (to, d, done, mn) = position after 2^k links or at a stop.
+    stop_of = stops.select(F.col("node").alias("s_node"), F.lit(True).alias("s_stop"))
+    state = (
+        single.join(stop_of, F.col("nxt") == F.col("s_node"), "left")
+        .select(
+            "node",
+            F.col("nxt").alias("to"),
+            F.lit(1).cast("long").alias("d"),
+            F.coalesce(F.col("s_stop"), F.lit(False)).alias("done"),
+            F.col("node").alias("mn"),
+        )
+        .checkpoint()
+    )
+    for _ in range(rounds):
+        step = state.select(
+            F.col("node").alias("j_node"), F.col("to").alias("j_to"), F.col("d").alias("j_d"),
+            F.col("done").alias("j_done"), F.col("mn").alias("j_mn"),
+        )
+        joined = state.join(step, (~F.col("done")) & (F.col("to") == F.col("j_node")), "left")
+        moved = F.col("j_node").isNotNull()
+        state = joined.select(
+            "node",
+            F.when(moved, F.col("j_to")).otherwise(F.col("to")).alias("to"),
+            (F.col("d") + F.when(moved, F.col("j_d")).otherwise(F.lit(0))).alias("d"),
+            F.when(moved, F.col("j_done")).otherwise(F.col("done")).alias("done"),
+            F.when(moved, F.least(F.col("mn"), F.col("j_mn"))).otherwise(F.col("mn")).alias("mn"),
+        ).checkpoint()
+
+    ended = state.where(F.col("done")).join(
+        stops.select(F.col("node").alias("t_node"), F.col("deg").alias("t_deg")), F.col("to") == F.col("t_node")
+    ).select(
+        "node",
+        F.col("d").cast("int").alias("hops"),
+        F.when(F.col("t_deg") == 0, F.lit(RESOLVED)).otherwise(F.lit(CONFLICT)).alias("status"),
+        F.when(F.col("t_deg") == 0, F.col("to")).alias("final"),
+    )
+
+    # Cycle nodes: where the open walks stand after enough doubling rounds.
+    looping = state.where(~F.col("done"))
+    on_cycle = looping.select(F.col("to").alias("c_node")).distinct()
+    cycle_of = (
+        on_cycle.join(state.select(F.col("node").alias("c_node"), F.col("mn").alias("cid")), "c_node")
+        .checkpoint()
+    )
+    lengths = cycle_of.groupBy("cid").agg(F.count(F.lit(1)).alias("length"))
+
+    # Phase two: distance from each looping node to the first cycle node.
+    at_cycle = cycle_of.select(F.col("c_node").alias("a_node"), F.lit(True).alias("a_on"))
+    reach = (
+        looping.select("node").join(single.select("node", "nxt"), "node")
+        .join(at_cycle.withColumnRenamed("a_on", "self_on"), F.col("node") == F.col("a_node"), "left")
+        .drop("a_node")
+        .join(at_cycle, F.col("nxt") == F.col("a_node"), "left")
+        .select(
+            "node",
+            F.when(F.col("self_on"), F.col("node")).otherwise(F.col("nxt")).alias("to"),
+            F.when(F.col("self_on"), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("d"),
+            (F.coalesce(F.col("self_on"), F.lit(False)) | F.coalesce(F.col("a_on"), F.lit(False))).alias("done"),
+        )
+        .checkpoint()
+    )
+    for _ in range(rounds):
+        step = reach.select(
+            F.col("node").alias("j_node"), F.col("to").alias("j_to"), F.col("d").alias("j_d"),
+            F.col("done").alias("j_done"),
+        )
+        joined = reach.join(step, (~F.col("done")) & (F.col("to") == F.col("j_node")), "left")
+        moved = F.col("j_node").isNotNull()
+        reach = joined.select(
+            "node",
+            F.when(moved, F.col("j_to")).otherwise(F.col("to")).alias("to"),
+            (F.col("d") + F.when(moved, F.col("j_d")).otherwise(F.lit(0))).alias("d"),
+            F.when(moved, F.col("j_done")).otherwise(F.col("done")).alias("done"),
+        ).checkpoint()
+    cycled = (
+        reach.join(cycle_of, F.col("to") == F.col("c_node"))
+        .join(lengths, "cid")
+        .select(
+            "node",
+            (F.col("d") + F.col("length") - 1).cast("int").alias("hops"),
+            F.lit(CYCLE).alias("status"),
+            F.lit(None).cast("string").alias("final"),
+        )
+    )
+    stopped = stops.select(
+        "node",
+        F.lit(0).alias("hops"),
+        F.when(F.col("deg") == 0, F.lit(RESOLVED)).otherwise(F.lit(CONFLICT)).alias("status"),
+        F.when(F.col("deg") == 0, F.col("node")).alias("final"),
+    )
+    return ended.unionByName(cycled).unionByName(stopped)

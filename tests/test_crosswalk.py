@@ -33,8 +33,8 @@ def brute_force(pairs):
     return out
 
 
-def resolved(spark, pairs):
-    df = resolve_chains(spark.createDataFrame(pairs, SCHEMA))
+def resolved(spark, pairs, direct_rounds=16):
+    df = resolve_chains(spark.createDataFrame(pairs, SCHEMA), direct_rounds=direct_rounds)
     return {r.source_customer: (r.final_customer, r.hops, r.status) for r in df.collect()}
 
 
@@ -50,6 +50,7 @@ def test_chain_cycle_conflict_and_null_targets(spark):
     ]
     got = resolved(spark, pairs)
     assert got == brute_force(pairs)
+    assert resolved(spark, pairs, direct_rounds=0) == got
     assert got["a"] == ("c", 2, "RESOLVED")
     assert got["x"] == (None, 1, "CYCLE")
     assert got["p"] == (None, 2, "CYCLE")
@@ -63,6 +64,25 @@ def test_matches_brute_force(spark, pairs):
     assert resolved(spark, pairs) == brute_force(pairs)
 
 
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from("abcdefgh"), st.sampled_from(list("abcdefgh") + [None])), max_size=12),
+    st.sampled_from([0, 1, 2]),
+)
+def test_pointer_doubling_matches_brute_force(spark, pairs, direct_rounds):
+    assert resolved(spark, pairs, direct_rounds) == brute_force(pairs)
+
+
+def test_long_chain_and_long_cycle_by_doubling(spark):
+    chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(40)]
+    ring = [(f"r{i:02d}", f"r{(i + 1) % 9:02d}") for i in range(9)] + [("t0", "t1"), ("t1", "r04")]
+    pairs = chain + ring
+    got = resolved(spark, pairs, direct_rounds=2)
+    assert got == brute_force(pairs)
+    assert got["n000"] == ("n040", 40, "RESOLVED")
+    assert got["t0"] == (None, 2 + 9 - 1, "CYCLE")
+
+
 def test_conflicts_count_null_as_a_target(spark):
     df = spark.createDataFrame([("a", "1"), ("a", None), ("b", "2"), ("b", "2"), ("c", "3"), ("c", "4")], SCHEMA)
     got = {r.source_customer: (r.targets, r.rows) for r in crosswalk_conflicts(df).collect()}
