@@ -69,3 +69,24 @@ def test_building_plans_runs_no_job(spark, data_dir):
     audit.customer_reconciliation(tables).completeness_counts()
     assert len(tracker.getJobIdsForGroup(None)) == before
     assert customers.where(F.col("customer_no").isNull()).count() == 0
+
+
+def test_conflicting_code_map_fails_before_anything_is_written(spark, data_dir, scratch):
+    import pytest
+
+    from cutover.operators.lookup import CodeMapConflict
+
+    source = os.path.join(data_dir, "sf0.001")
+    folder = f"{scratch}/tables"
+    for name in ("legacy_customer", "legacy_account", "core_customer", "core_account", "customer_xwalk",
+                 "baseline_key", "upload_key", "class_map", "account_class", "status_gl"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    # A made-up second target for an existing currency code.
+    conflict = spark.createDataFrame([("CCY", "566", "XXX")], "domain string, src_code string, dst_code string")
+    spark.read.parquet(f"{source}/code_map.parquet").unionByName(conflict).write.parquet(f"{folder}/code_map.parquet")
+    tables = TableSet(spark, folder)
+    with pytest.raises(CodeMapConflict, match="CCY"):
+        audit.run_account_audit(tables, f"{scratch}/run")
+    assert not os.path.exists(f"{scratch}/run")
+    with pytest.raises(Exception, match="different targets"):
+        queries.transform_customer(spark, folder).collect()
