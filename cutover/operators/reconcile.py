@@ -15,7 +15,7 @@ Column exceptions
     row of that key. All columns are handled at once in a long layout
     ``(key, column index, value)``: one aggregation on that triple decides
     which expected values no actual row carries, and one join on
-    ``(key, column)`` pairs them with the actual rows of the keys concerned.
+    ``(key, column)`` pairs them with the actual values of those pairs.
     The number of shuffles does not grow with the number of columns, no
     per-key list is ever built, and repeated rows are collapsed map-side
     before any shuffle.
@@ -73,7 +73,7 @@ class Reconciliation:
     """Lazy reconciliation reports for one expected/actual pair.
 
     Every method returns a DataFrame; nothing runs until it is written or
-    collected. ``write`` in ``cutover.sources.sinks`` persists all reports.
+    collected. ``cutover.sources.sinks.write_reconciliation`` writes all reports.
     """
 
     expected: DataFrame
@@ -178,11 +178,12 @@ class Reconciliation:
         unmatched = grouped.where((F.col("in_e") == 1) & (F.col("in_a") == 0)).select(
             "k", "i", F.col("v").alias("expected_value")
         )
-        # Only actual rows of keys with an exception are paired. The key set is
-        # usually small, so AQE broadcasts it and the filter runs before the
-        # actual rows are shuffled.
-        touched = unmatched.select("k").distinct()
-        actual_values = a_long.join(touched, "k", "left_semi").select(
+        # Only actual values of (key, column) pairs with an exception are paired.
+        # That set is usually small, so AQE broadcasts it and the filter runs
+        # before the actual values are shuffled; when it is large, the filtered
+        # values come out partitioned on (key, column), ready for the join.
+        touched = unmatched.select("k", "i").distinct()
+        actual_values = a_long.join(touched, ["k", "i"], "left_semi").select(
             "k", "i", F.col("v").alias("actual_value")
         )
         names = F.array(*[F.lit(c) for c in self._columns])
