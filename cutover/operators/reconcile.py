@@ -15,7 +15,7 @@ Column exceptions
     row of that key. All columns are handled at once in a long layout
     ``(key, column index, value)``: one aggregation on that triple decides
     which expected values no actual row carries, and one join on
-    ``(key, column)`` pairs them with the actual values of those pairs.
+    ``(key, column)`` pairs them with the actual rows.
     The number of shuffles does not grow with the number of columns, no
     per-key list is ever built, and repeated rows are collapsed map-side
     before any shuffle.
@@ -178,14 +178,7 @@ class Reconciliation:
         unmatched = grouped.where((F.col("in_e") == 1) & (F.col("in_a") == 0)).select(
             "k", "i", F.col("v").alias("expected_value")
         )
-        # Only actual values of (key, column) pairs with an exception are paired.
-        # That set is usually small, so AQE broadcasts it and the filter runs
-        # before the actual values are shuffled; when it is large, the filtered
-        # values come out partitioned on (key, column), ready for the join.
-        touched = unmatched.select("k", "i").distinct()
-        actual_values = a_long.join(touched, ["k", "i"], "left_semi").select(
-            "k", "i", F.col("v").alias("actual_value")
-        )
+        actual_values = a_long.select("k", "i", F.col("v").alias("actual_value"))
         names = F.array(*[F.lit(c) for c in self._columns])
         return unmatched.join(actual_values, ["k", "i"]).select(
             F.col("k").alias(self.key),
@@ -218,8 +211,10 @@ class Reconciliation:
         if report is not None:
             return report.groupBy("column_name").agg(F.count(F.lit(1)).alias("count"))
         per_column = self.exceptions().groupBy("column_name").agg(F.count(F.lit(1)).alias("count"))
+        # The emptiness test reads the same columns as the rows themselves, so
+        # both branches share one plan and Spark computes it once.
         marker = (
-            per_column.agg(F.count(F.lit(1)).alias("n"))
+            per_column.agg(F.count(F.struct("column_name", "count")).alias("n"))
             .where(F.col("n") == 0)
             .select(F.lit(NO_EXCEPTIONS).alias("column_name"), F.lit(1).cast("bigint").alias("count"))
         )
@@ -230,14 +225,16 @@ def with_marker(exceptions: DataFrame, key: str) -> DataFrame:
     """Append one all-``NO EXCEPTIONS`` row when ``exceptions`` is empty.
 
     The marker comes from a global count filtered to zero, so the plan stays
-    lazy and needs no join.
+    lazy and needs no join. The count reads every column the rows carry, so
+    both branches share one plan and Spark computes the exceptions once.
     """
+    columns = [key, "column_name", "expected_value", "actual_value"]
     marker = (
-        exceptions.agg(F.count(F.lit(1)).alias("n"))
+        exceptions.agg(F.count(F.struct(*[quoted(c) for c in columns])).alias("n"))
         .where(F.col("n") == 0)
-        .select(*[F.lit(NO_EXCEPTIONS).cast("string").alias(c) for c in [key, "column_name", "expected_value", "actual_value"]])
+        .select(*[F.lit(NO_EXCEPTIONS).cast("string").alias(c) for c in columns])
     )
-    return exceptions.select(quoted(key), "column_name", "expected_value", "actual_value").unionByName(marker)
+    return exceptions.select(*[quoted(c) for c in columns]).unionByName(marker)
 
 
 def without_marker(report: DataFrame, key: str) -> DataFrame:

@@ -108,8 +108,9 @@ def write_reconciliation(
 
     The per-key presence counts feed three reports, so they are kept (memory
     and disk) while those are written; lost blocks are recomputed from lineage.
-    The exception report is written once and the sample and summary are read
-    back from it, which cuts their lineage at the written table.
+    The exceptions are computed once, into the report folder; a clean run's
+    marker row is appended after checking the written report. The sample and
+    summary are read back from the report, which cuts their lineage there.
     """
     spark = rec.expected.sparkSession
     paths = ReportPaths(folder.rstrip("/"))
@@ -121,7 +122,11 @@ def write_reconciliation(
     finally:
         presence.unpersist()
     write_dataset(rec.migrated_rows(), paths.migrated)
-    write_dataset(with_marker(rec.exceptions(), rec.key), paths.report)
+    # The exceptions are computed once; the marker row of a clean run is added
+    # afterwards, from a look at the written report.
+    write_dataset(rec.exceptions(), paths.report)
+    if spark.read.parquet(paths.report).isEmpty():
+        write_dataset(with_marker(spark.read.parquet(paths.report), rec.key), paths.report, mode="append")
     report = spark.read.parquet(paths.report)
     write_dataset(sample_per_column(without_marker(report, rec.key), rec.key), paths.sample)
     write_dataset(rec.exception_summary(report), paths.summary)
