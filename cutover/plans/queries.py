@@ -20,7 +20,7 @@ from cutover.operators.lookup import CodeMaps, rekey, remap
 from cutover.operators.reconcile import common_columns as shared_columns
 from cutover.plans import account, audit, customer, extract
 from cutover.session import new_run_folder
-from cutover.sources.sinks import ensure_database, publish
+from cutover.sources.sinks import ensure_database, write_reconciliation
 from cutover.sources.tables import ACCOUNT, CUSTOMER, TableSet
 from cutover.streaming import uploads as upload_streams
 
@@ -370,21 +370,19 @@ def account_control_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_catalog_publish(spark: SparkSession, folder: str, database: str = "migration_audit") -> DataFrame:
-    """Publish the account reconciliation reports as catalog tables; rows per table."""
+    """Publish the account reconciliation reports as catalog tables; rows per table.
+
+    The reports are written once under a fresh run folder (the exceptions are
+    computed a single time) and published from there.
+    """
     rec = _account_rec(spark, folder)
     ensure_database(spark, database, new_run_folder(spark, f"catalog-{database}"))
-    presence = rec.key_presence()
-    outputs = {
-        "core_account_in_scope_not_migrated": rec.missing_keys(presence),
-        "core_account_migrated_not_in_scope": rec.unexpected_keys(presence),
-        "core_account_completeness_counts": rec.completeness_counts(presence),
-        "core_account_sample": rec.exception_sample(),
-        "core_account_grouped": rec.exception_summary(),
-    }
+    write_reconciliation(rec, new_run_folder(spark, "account-reports"), database, migrated=False)
     counted = None
-    for name, df in outputs.items():
-        full = publish(df, database, name)
-        part = spark.table(full).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+    for suffix in ("in_scope_not_migrated", "migrated_not_in_scope", "completeness_counts", "sample", "grouped"):
+        name = f"core_account_{suffix}"
+        part = spark.table(f"`{database}`.`{name}`").agg(F.count(F.lit(1)).alias("rows"))
+        part = part.select(F.lit(name).alias("table_name"), "rows")
         counted = part if counted is None else counted.unionByName(part)
     return counted
 

@@ -100,11 +100,13 @@ def write_reconciliation(
     rec: Reconciliation,
     folder: str,
     database: str | None = None,
+    migrated: bool = True,
 ) -> ReportPaths:
     """Write every report of a reconciliation under ``folder`` and optionally publish them.
 
     With ``database`` the counts, key lists, sample and summary are also
     published as catalog tables (the database is created if missing).
+    ``migrated=False`` skips the report of whole migrated expected rows.
 
     The per-key presence counts feed three reports, so they are kept (memory
     and disk) while those are written; lost blocks are recomputed from lineage.
@@ -121,7 +123,8 @@ def write_reconciliation(
         write_dataset(rec.completeness_counts(presence).coalesce(1), paths.counts)
     finally:
         presence.unpersist()
-    write_dataset(rec.migrated_rows(), paths.migrated)
+    if migrated:
+        write_dataset(rec.migrated_rows(), paths.migrated)
     # The exceptions are computed once; the marker row of a clean run is added
     # afterwards, from a look at the written report.
     write_dataset(rec.exceptions(), paths.report)
