@@ -20,7 +20,7 @@ from cutover.operators.lookup import CodeMaps, rekey, remap
 from cutover.operators.reconcile import common_columns as shared_columns
 from cutover.plans import account, audit, customer, extract
 from cutover.session import new_run_folder
-from cutover.sources.sinks import ensure_database, write_reconciliation
+from cutover.sources.sinks import ensure_database
 from cutover.sources.tables import ACCOUNT, CUSTOMER, TableSet
 from cutover.streaming import uploads as upload_streams
 
@@ -372,12 +372,12 @@ def account_control_totals(spark: SparkSession, folder: str) -> DataFrame:
 def report_catalog_publish(spark: SparkSession, folder: str, database: str = "migration_audit") -> DataFrame:
     """Publish the account reconciliation reports as catalog tables; rows per table.
 
-    The reports are written once under a fresh run folder (the exceptions are
-    computed a single time) and published from there.
+    Runs the account audit under a fresh run folder (extract, transform and
+    reports are written once and read back from storage) and publishes its
+    reports into ``database``.
     """
-    rec = _account_rec(spark, folder)
     ensure_database(spark, database, new_run_folder(spark, f"catalog-{database}"))
-    write_reconciliation(rec, new_run_folder(spark, "account-reports"), database, migrated=False)
+    audit.run_account_audit(_tables(spark, folder), new_run_folder(spark, "account-audit"), database)
     counted = None
     for suffix in ("in_scope_not_migrated", "migrated_not_in_scope", "completeness_counts", "sample", "grouped"):
         name = f"core_account_{suffix}"
