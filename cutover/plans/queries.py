@@ -532,6 +532,9 @@ def upload_batch_landing(spark: SparkSession, folder: str) -> DataFrame:
     # The static key set is joined in every micro-batch; keep it rather than
     # rescanning both target tables per trigger.
     landed = upload_streams.target_keys(t.core_customer, t.core_account).persist(StorageLevel.MEMORY_AND_DISK)
+    # An empty result first, so a log with no rows still yields a (empty) table.
+    empty = upload_streams.batch_landing(spark.createDataFrame([], upload_streams.UPLOAD_SCHEMA), landed)
+    empty.write.mode("overwrite").parquet(f"{run}/latest")
     try:
         query = upload_streams.run_batch_landing(stream, landed, f"{run}/latest", f"{run}/checkpoint")
         query.awaitTermination()
@@ -545,6 +548,9 @@ def uploaded_accounts_stream(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     run = new_run_folder(spark, "uploaded-accounts")
     stream = upload_streams.read_uploads(spark, t.folder, file_glob="upload_key.parquet")
+    # An empty result first, so a log with no account rows still yields a table;
+    # once the sink commits a batch, its log decides which files are read.
+    t.core_account.limit(0).write.parquet(f"{run}/accounts")
     query = upload_streams.run_uploaded_accounts(stream, t.core_account, f"{run}/accounts", f"{run}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{run}/accounts")

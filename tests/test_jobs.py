@@ -90,3 +90,18 @@ def test_conflicting_code_map_fails_before_anything_is_written(spark, data_dir,
     assert not os.path.exists(f"{scratch}/run")
     with pytest.raises(Exception, match="different targets"):
         queries.transform_customer(spark, folder).collect()
+
+
+def test_streams_over_a_log_without_account_rows(spark, data_dir, scratch):
+    source = os.path.join(data_dir, "sf0.001")
+    folder = f"{scratch}/tables"
+    for name in ("core_customer", "core_account"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    log = spark.read.parquet(f"{source}/upload_key.parquet")
+    log.where(F.col("entity") == "CUSTOMER").coalesce(1).write.parquet(f"{scratch}/only_customers")
+    only = [f for f in os.listdir(f"{scratch}/only_customers") if f.endswith(".parquet")][0]
+    os.rename(f"{scratch}/only_customers/{only}", f"{folder}/upload_key.parquet")
+    assert queries.uploaded_accounts_stream(spark, folder).count() == 0
+    landing = queries.upload_batch_landing(spark, folder)
+    assert {r.entity for r in landing.collect()} == {"CUSTOMER"}
+    assert landing.columns == ["batch_id", "entity", "uploaded_keys", "landed_keys", "first_upload_at", "last_upload_at"]
