@@ -4,7 +4,9 @@ Duplicates are found by counting non-NULL key values and joining the repeated
 ones back, not by a window: a window would send every row of a hot value (or
 all NULL keys) to one task and buffer it there. The count is a partial
 (map-side) aggregation, and the join back streams the rows, which AQE can split
-when one value is hot. Several keys share one counting pass.
+when one value is hot. The input is read once for the rows and once per key
+for the counts; jobs that write their output can stage the input first (see
+``cutover.plans.customer``) so those reads are cheap scans.
 
 No row is ever removed, and every member of a duplicate group is changed,
 the first included.
@@ -37,7 +39,8 @@ def flag_repeated(df: DataFrame, keys: Mapping[str, Column], min_rows: int = 2)
 
     ``keys`` maps a flag name to a key expression over ``df``. The flag is True
     when the row's key is not NULL and occurs in at least ``min_rows`` rows
-    (repeated rows count). All keys are counted in a single aggregation pass.
+    (repeated rows count). Each key is counted with its own partial
+    aggregation and joined back.
     """
     names = list(keys)
     hk, hv = helper_name(df, "kind"), helper_name(df, "value")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cutover.operators.lookup import CodeMaps
 from cutover.operators.reconcile import NO_EXCEPTIONS, Reconciliation
 from cutover.plans import account, customer, extract
-from cutover.sources.sinks import ReportPaths, read_split_part, write_dataset, write_reconciliation
+from cutover.sources.sinks import ReportPaths, read_split_part, staged, write_dataset, write_reconciliation
 from cutover.sources.tables import TableSet
 
 # Columns never compared: the key is compared by completeness, and the change
@@ -33,9 +33,16 @@ def account_code_maps(tables: TableSet) -> CodeMaps:
     return CodeMaps(tables.code_map, account.CODE_DOMAINS)
 
 
-def expected_customers(tables: TableSet) -> DataFrame:
-    """The customer rules applied to the legacy customer master."""
-    return customer.expected_customers(tables.legacy_customer, tables.customer_xwalk, customer_code_maps(tables))
+def expected_customers(tables: TableSet, stage_folder: str | None = None) -> DataFrame:
+    """The customer rules applied to the legacy customer master.
+
+    With ``stage_folder`` the re-keyed rows are written there once before the
+    duplicate counts read them (running a job while the plan is built).
+    """
+    stage = staged(stage_folder) if stage_folder else None
+    return customer.expected_customers(
+        tables.legacy_customer, tables.customer_xwalk, customer_code_maps(tables), stage
+    )
 
 
 def expected_accounts(tables: TableSet) -> DataFrame:
@@ -95,7 +102,7 @@ def run_customer_audit(tables: TableSet, root: str, database: str | None = None)
     spark = tables.spark
     customer_code_maps(tables).validate()
     extract.run_customer_extract(tables, run.split)
-    write_dataset(expected_customers(tables), run.expected)
+    write_dataset(expected_customers(tables, f"{run.root}/transform/rekeyed"), run.expected)
     rec = customer_reconciliation(
         tables, spark.read.parquet(run.expected), read_split_part(spark, run.split, "data2")
     )
@@ -127,9 +134,12 @@ def exception_counts(spark: SparkSession, run: AuditRun) -> DataFrame:
 
 
 def run_customer_transform(tables: TableSet, out: str, files: int | None = None) -> str:
-    """Write the expected customers to ``out`` (the transform stage), overwriting."""
+    """Write the expected customers to ``out`` (the transform stage), overwriting.
+
+    The re-keyed rows are staged beside it, in ``<out>_rekeyed``.
+    """
     customer_code_maps(tables).validate()
-    return write_dataset(expected_customers(tables), out, files=files)
+    return write_dataset(expected_customers(tables, f"{out.rstrip('/')}_rekeyed"), out, files=files)
 
 
 def run_account_transform(tables: TableSet, out: str, files: int | None = None) -> str:

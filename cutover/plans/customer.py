@@ -18,12 +18,16 @@ merged into line 2 before it is blanked):
 12. fields the target must not inherit are blanked;
 13. NULLs take the target's defaults.
 
-Duplicates for steps 6 and 8 are counted in one pass over the same rows:
-neither step changes the columns the other one counts.
+Duplicates for steps 6 and 8 are counted over the same rows, since neither
+step changes the columns the other one counts. Counting reads the rows once
+per key on top of the main path; a job that writes the result passes
+``stage`` to write the re-keyed rows once and count from that table instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,9 +80,11 @@ def remap_countries(df: DataFrame, maps: CodeMaps, columns=COUNTRY_COLUMNS) -> D
     return remap_values(remap(df, columns, maps.mapping("COUNTRY")), columns, COUNTRY_OVERRIDES)
 
 
-def disambiguate_and_blank_ids(df: DataFrame) -> DataFrame:
+def disambiguate_and_blank_ids(df: DataFrame, stage: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Steps 5, 6 and 8: fill and disambiguate short names, blank repeated identity documents."""
     filled = fills.backfill(df, "short_name", KEY)
+    if stage is not None:
+        filled = stage(filled)
     flagged = flag_repeated(
         filled,
         {
@@ -101,13 +107,22 @@ def disambiguate_and_blank_ids(df: DataFrame) -> DataFrame:
     return out.drop("__name_repeated", "__id_repeated")
 
 
-def expected_customers(legacy_customer: DataFrame, crosswalk: DataFrame, maps: CodeMaps) -> DataFrame:
-    """All thirteen customer rules in order; returns the legacy columns plus ``ext_ref_no``."""
+def expected_customers(
+    legacy_customer: DataFrame,
+    crosswalk: DataFrame,
+    maps: CodeMaps,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """All thirteen customer rules in order; returns the legacy columns plus ``ext_ref_no``.
+
+    ``stage``, when given, materialises the re-keyed rows before duplicates
+    are counted (for example ``cutover.sources.sinks.staged``).
+    """
     df = scope.customers_in_scope(legacy_customer)
     df = external_reference(df)
     df = rekey(df, KEY, crosswalk)
     df = remap_countries(df, maps)
-    df = disambiguate_and_blank_ids(df)
+    df = disambiguate_and_blank_ids(df, stage)
     df = remap(df, BRANCH_COLUMNS, maps.mapping("BRANCH"))
     df = remap(df, "customer_category", maps.mapping("CATEGORY"))
     df = remap(df, "limit_ccy", maps.mapping("CCY"))

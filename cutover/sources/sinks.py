@@ -35,6 +35,20 @@ def write_dataset(
     return path
 
 
+def staged(path: str):
+    """A stage function: write a DataFrame to ``path`` (overwriting) and read it back.
+
+    Cuts lineage at a written table in a shared folder, so later steps that
+    read the rows several times scan them instead of recomputing them.
+    """
+
+    def stage(df: DataFrame) -> DataFrame:
+        write_dataset(df, path)
+        return df.sparkSession.read.parquet(path)
+
+    return stage
+
+
 def write_split(split: DataFrame, path: str, origin: str = "origin") -> str:
     """Write a tagged split in one pass, one folder per origin (``origin=data1``, ``origin=data2``).
 
