@@ -95,3 +95,18 @@ def top_owners(tables: dict[str, DataFrame], owner: str, k: int) -> DataFrame:
         (F.col("accounts") / F.col("__total")).cast("double").alias("share"),
         F.col("rank").cast("int").alias("rank"),
     )
+
+
+def exception_patterns(exceptions: DataFrame, key: str) -> DataFrame:
+    """Per compared column and (expected, actual) text pair: keys carrying it and report rows.
+
+    A mapping error repeats the same pair on many keys, so large groups point
+    at rules rather than at single records. Keys are counted exactly with two
+    aggregations, each combining map-side; NULL values form their own pairs.
+    """
+    per_key = exceptions.groupBy("column_name", "expected_value", "actual_value", quoted(key).alias("__k")).agg(
+        F.count(F.lit(1)).alias("__n")
+    )
+    return per_key.groupBy("column_name", "expected_value", "actual_value").agg(
+        F.count(F.col("__k")).alias("keys"), F.sum("__n").cast("bigint").alias("rows")
+    )

@@ -581,6 +581,15 @@ SELECT table_name, cust_no, accounts, CAST(accounts AS DOUBLE) / total AS share,
 FROM ranked WHERE rank <= 10
 """
 
+ACCOUNT_EXCEPTION_PATTERNS_SQL = (
+    f"{_ACC_EX} SELECT column_name, expected_value, actual_value, count(DISTINCT cust_ac_no) AS keys, count(*) AS rows "
+    f"FROM exceptions GROUP BY column_name, expected_value, actual_value"
+)
+CUSTOMER_EXCEPTION_PATTERNS_SQL = (
+    f"{_CUS_EX} SELECT column_name, expected_value, actual_value, count(DISTINCT customer_no) AS keys, count(*) AS rows "
+    f"FROM exceptions GROUP BY column_name, expected_value, actual_value"
+)
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "extract_account_split": ACCOUNT_SPLIT_SQL,
@@ -659,4 +668,6 @@ ORACLE_SQL = {
     "account_constant_fill": ACCOUNT_CONSTANT_FILL_SQL,
     "customer_exception_share_by_branch": CUSTOMER_EXCEPTION_SHARE_BY_BRANCH_SQL,
     "owner_concentration": OWNER_CONCENTRATION_SQL,
+    "account_exception_patterns": ACCOUNT_EXCEPTION_PATTERNS_SQL,
+    "customer_exception_patterns": CUSTOMER_EXCEPTION_PATTERNS_SQL,
 }

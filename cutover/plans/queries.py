@@ -581,3 +581,13 @@ def owner_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return controls.top_owners(
         {"legacy_account": t.legacy_account, "core_account": t.core_account}, "cust_no", TOP_OWNERS
     )
+
+
+def account_exception_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per compared account column and (expected, actual) pair: accounts carrying it and report rows."""
+    return controls.exception_patterns(reconcile_account(spark, folder), account.KEY)
+
+
+def customer_exception_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per compared customer column and (expected, actual) pair: customers carrying it and report rows."""
+    return controls.exception_patterns(reconcile_customer(spark, folder), customer.KEY)
