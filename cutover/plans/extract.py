@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cutover.functions.columns import quoted
 from cutover.operators import scope, split
-from cutover.sources.sinks import write_dataset, write_split
+from cutover.sources.sinks import read_split_part, write_dataset, write_split
 from cutover.sources.tables import ACCOUNT, CUSTOMER, TableSet
 
 
@@ -66,8 +66,6 @@ def run_account_extract(tables: TableSet, out: str, scope_out: str | None = None
     """Write the account split and, when asked, the narrowed migrated side."""
     write_split(account_split(tables), out)
     if scope_out:
-        from cutover.sources.sinks import read_split_part
-
         migrated = read_split_part(tables.spark, out, split.MIGRATED)
         write_dataset(scope.exclude_product(migrated), scope_out)
     return out
