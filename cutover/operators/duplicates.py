@@ -3,8 +3,9 @@
 Duplicates are found by counting non-NULL key values and joining the repeated
 ones back, not by a window: a window would send every row of a hot value (or
 all NULL keys) to one task and buffer it there. The count is a partial
-(map-side) aggregation, and the join back streams the rows, which AQE can split
-when one value is hot. The input is read once for the rows and once per key
+(map-side) aggregation; hot values and NULL keys are settled without the join
+back (see ``flag_repeated``), so no partition of the join holds more than a
+bounded number of rows per key. The input is read once for the rows and once per key
 for the counts; jobs that write their output can stage the input first (see
 ``cutover.plans.customer``) so those reads are cheap scans.
 
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.columns import helper_name, quoted, replace_columns, resolve
+from cutover.operators.skew import HOT_SHARE, MIN_HOT_ROWS, hot_values
 
 
 def repeated_values(df: DataFrame, key: Column, alias: str, min_rows: int = 2, count_name: str = "rows") -> DataFrame:
@@ -34,39 +36,52 @@ def repeated_values(df: DataFrame, key: Column, alias: str, min_rows: int = 2, c
     )
 
 
-def flag_repeated(df: DataFrame, keys: Mapping[str, Column], min_rows: int = 2) -> DataFrame:
+def flag_repeated(
+    df: DataFrame,
+    keys: Mapping[str, Column],
+    min_rows: int = 2,
+    hot_share: float = HOT_SHARE,
+    min_hot_rows: int = MIN_HOT_ROWS,
+) -> DataFrame:
     """Append one boolean column per entry of ``keys``.
 
     ``keys`` maps a flag name to a key expression over ``df``. The flag is True
     when the row's key is not NULL and occurs in at least ``min_rows`` rows
     (repeated rows count). Each key is counted with its own partial
     aggregation and joined back.
+
+    The join back is kept free of skew. Values carried by at least
+    ``hot_share`` of the rows (and ``min_hot_rows`` rows) are repeated by
+    definition; there are at most ``1 / hot_share`` of them, so they are
+    broadcast and their rows are flagged without the join. Rows with such a
+    value or a NULL key take a join key that can match nothing, spread by a
+    hash of the row, instead of all landing in one partition.
     """
-    names = list(keys)
-    hk, hv = helper_name(df, "kind"), helper_name(df, "value")
-    tagged = df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias(hk), keys[n].cast("string").alias(hv))
-                    for i, n in enumerate(names)
-                ]
-            )
-        )
-    )
-    repeated = (
-        tagged.where(F.col(hv).isNotNull())
-        .groupBy(hk, hv)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= min_rows)
-        .select(hk, hv)
-    )
     out = df
-    for i, n in enumerate(names):
-        hj = helper_name(out, f"rep{i}")
-        rep = repeated.where(F.col(hk) == i).select(F.col(hv).alias(hj), F.lit(True).alias(n))
-        joined = out.join(rep, keys[n].cast("string") == F.col(hj), "left")
-        out = joined.withColumn(n, F.coalesce(F.col(n), F.lit(False))).drop(hj)
+    row_hash = F.xxhash64(*[quoted(c) for c in df.columns]).cast("string")
+    for i, name in enumerate(keys):
+        key = keys[name].cast("string")
+        hv, jt, jv = helper_name(out, f"hot{i}"), helper_name(out, f"jt{i}"), helper_name(out, f"jv{i}")
+        rt, rv = helper_name(out, f"rt{i}"), helper_name(out, f"rv{i}")
+        counts = df.select(key.alias("value")).where(F.col("value").isNotNull()).groupBy("value").agg(
+            F.count(F.lit(1)).alias("n")
+        )
+        hot = hot_values(df, key, hot_share, max(min_hot_rows, min_rows))
+        repeated = counts.where(F.col("n") >= min_rows).select(
+            F.lit(0).alias(rt), F.col("value").alias(rv), F.lit(True).alias(name)
+        )
+        marked = out.join(F.broadcast(hot.select(F.col("value").alias(hv))), key == F.col(hv), "left")
+        settled = key.isNull() | F.col(hv).isNotNull()
+        marked = marked.withColumns(
+            {
+                jt: F.when(settled, F.lit(1)).otherwise(F.lit(0)),
+                jv: F.when(settled, row_hash).otherwise(key),
+            }
+        )
+        joined = marked.join(repeated, (F.col(jt) == F.col(rt)) & (F.col(jv) == F.col(rv)), "left")
+        out = joined.withColumn(name, F.col(hv).isNotNull() | F.coalesce(F.col(name), F.lit(False))).drop(
+            hv, jt, jv, rt, rv
+        )
     return out
 
 

@@ -83,3 +83,16 @@ def test_split_partitions_its_input(spark, combined_keys, listed):
     listed_set = {k for k in listed if k is not None}
     for r in tagged:
         assert r.origin == ("data1" if r.k in listed_set else "data2")
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "a", "a", "b", "c", None]), st.sampled_from(["x", "y", None])), max_size=30))
+def test_flag_repeated_with_hot_values_matches_counting(spark, pairs):
+    df = spark.createDataFrame(pairs, "p string, q string")
+    out = flag_repeated(df, {"fp": F.col("p"), "fq": F.col("q")}, hot_share=0.2, min_hot_rows=3)
+    assert out.count() == len(pairs)
+    cp = Counter(p for p, _ in pairs)
+    cq = Counter(q for _, q in pairs)
+    for r in out.collect():
+        assert r.fp == (r.p is not None and cp[r.p] >= 2)
+        assert r.fq == (r.q is not None and cq[r.q] >= 2)
