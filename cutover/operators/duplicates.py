@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutover.functions.columns import helper_name, quoted, replace_columns, resolve
-from cutover.operators.skew import HOT_SHARE, MIN_HOT_ROWS, hot_values
+from cutover.operators.skew import HOT_SHARE, MIN_HOT_ROWS, hot_from_counts
 
 
 def repeated_values(df: DataFrame, key: Column, alias: str, min_rows: int = 2, count_name: str = "rows") -> DataFrame:
@@ -66,7 +66,7 @@ def flag_repeated(
         counts = df.select(key.alias("value")).where(F.col("value").isNotNull()).groupBy("value").agg(
             F.count(F.lit(1)).alias("n")
         )
-        hot = hot_values(df, key, hot_share, max(min_hot_rows, min_rows))
+        hot = hot_from_counts(counts, hot_share, max(min_hot_rows, min_rows))
         repeated = counts.where(F.col("n") >= min_rows).select(
             F.lit(0).alias(rt), F.col("value").alias(rv), F.lit(True).alias(name)
         )

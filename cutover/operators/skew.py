@@ -40,10 +40,15 @@ def hot_values(df: DataFrame, key: Column, share: float = HOT_SHARE, min_rows: i
     One column, ``value``; at most ``1 / share`` rows. The row total is a
     scalar subquery over the same per-value counts, so the plan stays lazy.
     """
-    counts = df.where(key.isNotNull()).groupBy(key.alias("value")).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.select(F.sum("__n")).scalar()
+    counts = df.where(key.isNotNull()).groupBy(key.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    return hot_from_counts(counts, share, min_rows)
+
+
+def hot_from_counts(counts: DataFrame, share: float = HOT_SHARE, min_rows: int = MIN_HOT_ROWS) -> DataFrame:
+    """Hot values from per-value row counts ``(value, n)`` of non-NULL values (see ``hot_values``)."""
+    total = counts.select(F.sum("n")).scalar()
     threshold = F.greatest(total * F.lit(share), F.lit(min_rows))
-    return counts.where(F.col("__n") >= threshold).select("value")
+    return counts.where(F.col("n") >= threshold).select("value")
 
 
 def salted_left_join(
