@@ -279,58 +279,72 @@ def reconcile_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct account numbers the rules expect but the migration did not create (NULL is one value)."""
     return _account_rec(spark, folder).missing_keys()
 
 
 def unexpected_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct account numbers the migration created that the rules do not expect (NULL is one value)."""
     return _account_rec(spark, folder).unexpected_keys()
 
 
 def migrated_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected account rows whose account number the migration created; repeats kept."""
     return _account_rec(spark, folder).migrated_rows()
 
 
 def account_completeness_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Migrated, missing, unexpected, actual and expected accounts in one five-row report."""
     return _account_rec(spark, folder).completeness_counts()
 
 
 def account_exception_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Account column exceptions, or one NO EXCEPTIONS row when every compared column matched."""
     return _account_rec(spark, folder).exception_report()
 
 
 def account_exception_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """At most 100 account exceptions per column, first by account number, expected and actual text."""
     return _account_rec(spark, folder).exception_sample()
 
 
 def account_exception_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Account exception report rows per column; a clean run gives ('NO EXCEPTIONS', 1)."""
     return _account_rec(spark, folder).exception_summary()
 
 
 def missing_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customer numbers the rules expect but the migration did not create (NULL is one value)."""
     return _customer_rec(spark, folder).missing_keys()
 
 
 def unexpected_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customer numbers the migration created that the rules do not expect (NULL is one value)."""
     return _customer_rec(spark, folder).unexpected_keys()
 
 
 def migrated_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected customer rows whose target number the migration created; repeats kept."""
     return _customer_rec(spark, folder).migrated_rows()
 
 
 def customer_completeness_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Migrated, missing, unexpected, actual and expected customers in one five-row report."""
     return _customer_rec(spark, folder).completeness_counts()
 
 
 def customer_exception_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer column exceptions, or one NO EXCEPTIONS row when every compared column matched."""
     return _customer_rec(spark, folder).exception_report()
 
 
 def customer_exception_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """At most 100 customer exceptions per column, first by customer number, expected and actual text."""
     return _customer_rec(spark, folder).exception_sample()
 
 
 def customer_exception_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer exception report rows per column; a clean run gives ('NO EXCEPTIONS', 1)."""
     return _customer_rec(spark, folder).exception_summary()
 
 
