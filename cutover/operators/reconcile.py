@@ -224,6 +224,9 @@ class Reconciliation:
 def with_marker(exceptions: DataFrame, key: str) -> DataFrame:
     """Append one all-``NO EXCEPTIONS`` row when ``exceptions`` is empty.
 
+    Every column of the report is text, the key included, so the marker fits
+    whatever the key's type.
+
     The marker comes from a global count filtered to zero, so the plan stays
     lazy and needs no join. The count reads every column the rows carry, so
     both branches share one plan and Spark computes the exceptions once.
@@ -234,7 +237,8 @@ def with_marker(exceptions: DataFrame, key: str) -> DataFrame:
         .where(F.col("n") == 0)
         .select(*[F.lit(NO_EXCEPTIONS).cast("string").alias(c) for c in columns])
     )
-    return exceptions.select(*[quoted(c) for c in columns]).unionByName(marker)
+    rows = exceptions.select(quoted(key).cast("string").alias(key), "column_name", "expected_value", "actual_value")
+    return rows.unionByName(marker)
 
 
 def without_marker(report: DataFrame, key: str) -> DataFrame:

@@ -141,7 +141,8 @@ def write_reconciliation(
         write_dataset(rec.migrated_rows(), paths.migrated)
     # The exceptions are computed once; the marker row of a clean run is added
     # afterwards, from a look at the written report.
-    write_dataset(rec.exceptions(), paths.report)
+    exceptions = rec.exceptions()
+    write_dataset(exceptions.withColumn(rec.key, F.col(rec.key).cast("string")), paths.report)
     if spark.read.parquet(paths.report).isEmpty():
         write_dataset(with_marker(spark.read.parquet(paths.report), rec.key), paths.report, mode="append")
     report = spark.read.parquet(paths.report)

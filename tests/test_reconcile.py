@@ -137,3 +137,17 @@ def test_building_reports_runs_no_job(spark):
     before = len(tracker.getJobIdsForGroup(None))
     r.exceptions(), r.exception_report(), r.exception_sample(), r.completeness_counts(), r.migrated_rows()
     assert len(tracker.getJobIdsForGroup(None)) == before
+
+
+def test_numeric_keys_get_a_text_report(spark, scratch):
+    from cutover.sources import sinks
+
+    e = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    clean = Reconciliation(e, e, "k")
+    assert [tuple(x) for x in clean.exception_report().collect()] == [(NO_EXCEPTIONS,) * 4]
+    paths = sinks.write_reconciliation(clean, f"{scratch}/clean")
+    assert [tuple(x) for x in spark.read.parquet(paths.report).collect()] == [(NO_EXCEPTIONS,) * 4]
+    a = spark.createDataFrame([(1, "x"), (2, "b")], "k bigint, v string")
+    report = Reconciliation(e, a, "k").exception_report()
+    assert report.schema["k"].dataType.simpleString() == "string"
+    assert [tuple(x) for x in report.collect()] == [("1", "v", "a", "x")]
