@@ -18,7 +18,11 @@ from pyspark.sql import SparkSession
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="cutover", description=__doc__.split("\n")[0])
-    parser.add_argument("stage", choices=["audit", "extract", "transform", "query"])
+    parser.add_argument(
+        "stage",
+        choices=["audit", "extract", "transform", "query"],
+        help="audit: all stages and reports; extract: the split; transform: the expected rows; query: one named job",
+    )
     parser.add_argument("--tables", required=True, help="folder holding <name>.parquet tables")
     parser.add_argument("--out", required=True, help="folder to write results under")
     parser.add_argument("--entity", choices=["customer", "account"], default="account")
