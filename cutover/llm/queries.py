@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutover.llm import bpe, quality, token_counts
+from cutover.llm import bpe, line_dedup, main_text, mixing, quality, shingle_links, token_counts, warc
+from cutover.session import new_run_folder
 
 #: A document with more tokens than this does not fit the context that it is prepared for.
 CONTEXT = 1024
@@ -62,3 +63,46 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out("doc_id").alias("held_out"), quality.scorer(spark, weights)("text").alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with what is left of its text once passages seen earlier are deleted."""
+    documents = _table(spark, folder, "documents")
+    left = line_dedup.without_repeats(documents, "doc_id", "text")
+    return left.select("doc_id", "deleted_lines", F.char_length("text").cast("long").alias("n_chars_left"), "text")
+
+
+#: Target weights of the mixture: by length of text, by language, and alike for all sources.
+MIXTURE = ({"long": 0.7, "short": 0.3}, {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}, {})
+
+
+def mixture(documents: DataFrame) -> DataFrame:
+    """Documents with the number of copies that the target mixture takes of each; a token is about four bytes."""
+    tokens = F.ceil(F.octet_length("text") / 4)
+    form = F.when(F.char_length("text") >= 2000, "long").otherwise("short")
+    return mixing.mix(documents, "doc_id", tokens, {"form": form, "lang": F.col("lang"), "source": F.col("source")}, MIXTURE)
+
+
+def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the target mixture takes each document."""
+    return mixture(_table(spark, folder, "documents")).select("doc_id", "lang", "source", "copies")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the pages to web archives in the shared work folder, and list the records read back from them."""
+    archives = new_run_folder(spark, "archives")
+    warc.write_archives(_table(spark, folder, "pages"), archives)
+    return warc.read_archives(spark, archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    texts = main_text.with_main_text(_table(spark, folder, "pages"), "url", "html", "text")
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-equal documents: those that links of at least 85% common four-word shingles connect."""
+    return shingle_links.linked_documents(_table(spark, folder, "documents"), "doc_id", "text", 4, 0.85)
