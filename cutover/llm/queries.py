@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutover.llm import bpe, line_dedup, main_text, mixing, quality, shingle_links, token_counts, warc
+from cutover.llm import bpe, line_dedup, main_text, mixing, neighbours, quality, shingle_links, token_counts, warc
 from cutover.session import new_run_folder
 
 #: A document with more tokens than this does not fit the context that it is prepared for.
@@ -106,3 +106,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_links(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-equal documents: those that links of at least 85% common four-word shingles connect."""
     return shingle_links.linked_documents(_table(spark, folder, "documents"), "doc_id", "text", 4, 0.85)
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, "vec_id", "embedding", F.col("vec_id") % 20 == 0, 20)

@@ -17,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cutover.session import work_root
+from cutover.session import new_run_folder, work_root
 
 #: Bytes of text that are hashed together; a longer text is hashed alone.
 STRETCH = 1_000_000
 #: Of the words of a sketch, this part more than needed is made, and the emptiest of them are left out.
 SPARE = 0.25
-#: Star rounds end when they link nothing new.
-ROUNDS = 6
+#: Star rounds go on, this many at most, until the pairs still to be compared are so many times the rows they come from.
+ROUNDS, FEW = 6, 2
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -38,7 +38,9 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[1], np.full(n, base, np.uint64)]).astype(np.uint64))
+    factors = np.full(n + 1, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
 
 
 def shingles(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +52,8 @@ def shingles(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b"\n" + b"\n".join(t.lower() for t in texts) + b"\n", np.uint8)
     space = _SPACE[data]
     starts, ends = np.flatnonzero(space[:-1] & ~space[1:]) + 1, np.flatnonzero(~space[:-1] & space[1:]) + 1
-    sums = np.concatenate([[0], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data) - 1))]).astype(np.uint64)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data) - 1), out=sums[1:])
     word = _mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts])
     bounds = np.cumsum([1, *(len(t) + 1 for t in texts)])
     text_of = np.searchsorted(bounds, starts, "right") - 1
@@ -137,16 +140,23 @@ def _signed(documents: DataFrame, key: str, text: str, width: int, least: float)
     return rows.mapInArrow(sign, f"key {kind}, n long, set long, keys array<long>")
 
 
+def _settled(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder and read again: loops then plan each turn afresh."""
+    path = new_run_folder(rows.sparkSession, "links")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _components(links: DataFrame) -> DataFrame:
     """The smallest node that each node (long) of the links (one, other) can reach, as (node, label)."""
-    edges = links.select("one", "other").union(links.select(F.col("other"), F.col("one"))).distinct().checkpoint()
-    labels = edges.groupBy(F.col("one").alias("node")).agg(F.least(F.min("other"), F.first("one")).alias("label")).checkpoint()
+    edges = _settled(links.select("one", "other").union(links.select(F.col("other"), F.col("one"))).distinct())
+    labels = _settled(edges.groupBy(F.col("one").alias("node")).agg(F.least(F.min("other"), F.first("one")).alias("label")))
     while True:
-        near = edges.join(labels, edges["other"] == labels["node"]).groupBy("one").agg(F.min("label").alias("near"))
-        lower = labels.join(near, labels["node"] == near["one"]).select("node", F.least("label", "near").alias("next"), "label")
+        near = edges.join(labels.withColumnRenamed("node", "other"), "other").groupBy(F.col("one").alias("node")).agg(F.min("label").alias("near"))
+        lower = labels.join(near, "node").select("node", "label", F.least("label", "near").alias("next"))
         # Then each takes over the label of its label, which halves the way along chains.
         jump = labels.select(F.col("node").alias("next"), F.col("label").alias("far"))
-        new = lower.join(jump, "next", "left").select("node", F.least("next", F.coalesce("far", "next")).alias("new"), "label").checkpoint()
+        new = _settled(lower.join(jump, "next").select("node", "label", F.least("next", "far").alias("new")))
         labels = new.select("node", F.col("new").alias("label"))
         if not new.where("new != label").limit(1).count():
             return labels
@@ -179,9 +189,10 @@ def linked_documents(documents: DataFrame, key: str, text: str, width: int, leas
         small, large = sets.select(F.col("set").alias("one"), F.col("n").alias("a"), F.col("first").alias("doc_a")), sets.select(
             F.col("set").alias("other"), F.col("n").alias("b"), F.col("first").alias("doc_b")
         )
-        sized = pairs.join(small, "one").join(large, "other").where(100 * F.least("a", "b") >= percent * F.greatest("a", "b")).checkpoint()
+        sized = pairs.join(small, "one").join(large, "other").where(100 * F.least("a", "b") >= percent * F.greatest("a", "b"))
+        sized = _settled(sized)
         needed = sized.select(F.explode(F.array("doc_a", "doc_b")).alias("first")).distinct()
-        held = texts.join(needed, "first", "left_semi").checkpoint()
+        held = _settled(texts.join(needed, "first", "left_semi"))
         both = sized.join(held.select(F.col("first").alias("doc_a"), F.col("text").alias("text_a")), "doc_a").join(
             held.select(F.col("first").alias("doc_b"), F.col("text").alias("text_b")), "doc_b"
         )
@@ -196,31 +207,35 @@ def linked_documents(documents: DataFrame, key: str, text: str, width: int, leas
         shared = both.select("one", "other", "a", "b", F.arrow_udf(common, "long")("text_a", "text_b").alias("both"))
         return shared.where(100 * F.col("both") >= percent * (F.col("a") + F.col("b") - F.col("both"))).select("one", "other")
 
-    links = verified(stars.select(F.col("centre").alias("one"), F.col("set").alias("other")).distinct()).checkpoint()
+    tried = _settled(stars.select(F.col("centre").alias("one"), F.col("set").alias("other")).distinct())
+    links = _settled(verified(tried))
     labels = _components(links)
-    tried = stars.select(F.col("centre").alias("one"), F.col("set").alias("other")).distinct()
     for turn in range(ROUNDS + 1):
-        # Sets that met and are still in different components: with another centre each time, then all that are left.
-        own = members.join(labels, members["set"] == labels["node"], "left").select("key", "set", F.coalesce("label", "set").alias("label"))
-        open_keys = own.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
-        rest = own.join(open_keys, "key", "left_semi").checkpoint()
-        centre = rest.groupBy("key").agg(F.min_by(F.struct("set", "label"), F.xxhash64("set", F.lit(turn))).alias("centre"))
-        if turn < ROUNDS:
-            met = rest.join(centre, "key").select(F.col("centre.set").alias("a"), F.col("set").alias("b"), F.col("centre.label").alias("la"), F.col("label").alias("lb"))
+        # Sets that met but are still in different components: each key compares all with one more of them, or all pairs if they are few.
+        own = members.join(labels.withColumnRenamed("node", "set"), "set", "left").select("key", "set", F.coalesce("label", "set").alias("label"))
+        sizes = own.groupBy("key", "label").count().groupBy("key").agg(F.sum("count").alias("n"), F.sum(F.col("count") ** 2).alias("within"))
+        open_keys = sizes.where("n * n > within").select("key", "n", ((F.col("n") ** 2 - F.col("within")) / 2).alias("pairs"))
+        rest = _settled(own.join(open_keys, "key"))
+        rows, pairs = rest.agg(F.count("*"), F.sum(F.col("pairs") / F.col("n"))).first()
+        if not rows:
+            break
+        last = turn == ROUNDS or pairs <= FEW * rows
+        if last:
+            one = rest.select("key", F.col("set").alias("a"), F.col("label").alias("la"))
+            met = one.join(rest.select("key", F.col("set").alias("b"), F.col("label").alias("lb")), "key").where("a < b")
         else:
-            other = rest.select("key", F.col("set").alias("b"), F.col("label").alias("lb"))
-            met = rest.select("key", F.col("set").alias("a"), F.col("label").alias("la")).join(other, "key").where("a < b").drop("key")
-        pairs = met.where("la != lb").select(F.least("a", "b").alias("one"), F.greatest("a", "b").alias("other")).distinct()
-        pairs = pairs.join(tried, ["one", "other"], "left_anti").checkpoint()
-        if not pairs.limit(1).count():
-            if turn == ROUNDS:
-                break
-            continue
-        new = verified(pairs).checkpoint()
-        tried = tried.union(pairs)
-        if new.limit(1).count():
-            links = links.union(new)
+            centre = rest.groupBy("key").agg(F.min_by(F.struct("set", "label"), F.xxhash64("set", F.lit(turn))).alias("centre"))
+            met = rest.join(centre, "key").select(
+                F.col("centre.set").alias("a"), F.col("centre.label").alias("la"), F.col("set").alias("b"), F.col("label").alias("lb")
+            )
+        new = met.where("la != lb").select(F.least("a", "b").alias("one"), F.greatest("a", "b").alias("other")).distinct()
+        new = _settled(new.join(tried, ["one", "other"], "left_anti"))
+        tried, found = tried.union(new), _settled(verified(new))
+        if found.limit(1).count():
+            links = links.union(found)
             labels = _components(links)
+        if last:
+            break
     classes = sets.join(labels, sets["set"] == labels["node"], "left").select("set", "first", F.coalesce("label", "set").alias("label"))
     lowest = classes.groupBy("label").agg(F.min("first").alias("component_id"))
     component = classes.join(lowest, "label").select("set", "component_id")
