@@ -95,8 +95,8 @@ def _longer(level: int) -> Column:
 def repeated_stretches(documents: DataFrame, key: str, text: str) -> DataFrame:
     """What to delete: stretches of lines per document, as ``_doc`` and an array ``_gone`` of (first, last) line numbers."""
     split = F.transform(
-        F.split(text, ENDS),
-        lambda x: F.struct(F.xxhash64(F.btrim(x, F.lit(" \n\r\t"))).alias("id"), F.char_length(x).cast("long").alias("size")),
+        F.transform(F.split(text, ENDS), lambda x: F.btrim(x, F.lit(" \n\r\t"))),
+        lambda x: F.struct(F.xxhash64(x).alias("id"), F.char_length(x).cast("long").alias("size")),
     )
     lines = (
         documents.where(F.col(text) != "")

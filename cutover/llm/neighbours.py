@@ -60,6 +60,8 @@ def _layer(vectors: np.ndarray, links: int) -> np.ndarray:
         out[low + row, place] = top[row, k]
         chosen_by.append((top[row, k], low + row))
     target, source = (np.concatenate(x) for x in zip(*chosen_by, strict=True))
+    new = (out[target] != source[:, None]).all(axis=1)
+    target, source = target[new], source[new]
     order = np.lexsort((-np.einsum("ij,ij->i", vectors[target], vectors[source]), target))
     target, source = target[order], source[order]
     place = (out >= 0).sum(axis=1)[target] + np.arange(len(target)) - np.searchsorted(target, target)
