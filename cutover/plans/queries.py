@@ -537,12 +537,15 @@ def uploaded_not_landed(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- streaming ----------------------------------------------------------------
 
+# A pattern, as a stream takes no path of a single file; it fits a folder of part files just as well.
+UPLOAD_LOG = "{upload_key.parquet}"
+
 
 def upload_batch_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the upload log to completion; per-batch uploaded and landed key counts."""
     t = _tables(spark, folder)
     run = new_run_folder(spark, "batch-landing")
-    stream = upload_streams.read_uploads(spark, t.folder, file_glob="upload_key.parquet")
+    stream = upload_streams.read_uploads(spark, f"{t.folder}/{UPLOAD_LOG}")
     # The static key set is joined in every micro-batch; keep it rather than
     # rescanning both target tables per trigger.
     landed = upload_streams.target_keys(t.core_customer, t.core_account).persist(StorageLevel.MEMORY_AND_DISK)
@@ -561,7 +564,7 @@ def uploaded_accounts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the upload log to completion; target accounts the migration added, once each."""
     t = _tables(spark, folder)
     run = new_run_folder(spark, "uploaded-accounts")
-    stream = upload_streams.read_uploads(spark, t.folder, file_glob="upload_key.parquet")
+    stream = upload_streams.read_uploads(spark, f"{t.folder}/{UPLOAD_LOG}")
     # An empty result first, so a log with no account rows still yields a table;
     # once the sink commits a batch, its log decides which files are read.
     t.core_account.limit(0).write.parquet(f"{run}/accounts")

@@ -38,16 +38,9 @@ def read_uploads(
     folder: str,
     schema: str = UPLOAD_SCHEMA,
     files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
-    """The upload log as a stream of the Parquet files in ``folder``.
-
-    ``file_glob`` keeps only matching file names, for a log stored as files
-    beside other tables in one folder.
-    """
+    """The upload log as a stream of the Parquet files in ``folder``, which may be a pattern of paths."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
@@ -91,7 +84,8 @@ def run_batch_landing(
     """Start the landing job; each trigger overwrites ``out_path`` with the latest per-batch counts."""
 
     def write_latest(batch: DataFrame, epoch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(out_path)
+        # One small file; coalesce(1) would pull the aggregation before it into one task too.
+        batch.repartition(1).write.mode("overwrite").parquet(out_path)
 
     writer = (
         batch_landing(uploads, landed)

@@ -105,3 +105,15 @@ def test_streams_over_a_log_without_account_rows(spark, data_dir, scratch):
     landing = queries.upload_batch_landing(spark, folder)
     assert {r.entity for r in landing.collect()} == {"CUSTOMER"}
     assert landing.columns == ["batch_id", "entity", "uploaded_keys", "landed_keys", "first_upload_at", "last_upload_at"]
+
+
+def test_streams_read_a_log_of_part_files_like_one_file(spark, data_dir, scratch):
+    source = os.path.join(data_dir, "sf0.001")
+    folder = f"{scratch}/tables"
+    for name in ("core_customer", "core_account"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    spark.read.parquet(f"{source}/upload_key.parquet").repartition(5).write.parquet(f"{folder}/upload_key.parquet")
+    for job in (queries.upload_batch_landing, queries.uploaded_accounts_stream):
+        parts, single = job(spark, folder), job(spark, source)
+        assert single.count() > 0
+        assert parts.exceptAll(single).count() == 0 and single.exceptAll(parts).count() == 0
