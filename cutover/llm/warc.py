@@ -70,16 +70,19 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         .select("page_id", "digest")
         .join(equal.where("n > 1"), "digest")
         .where("page_id > first")
-        .select("page_id", F.col("first").alias("refers_to"))
+        .select("page_id", "digest", F.col("first").alias("refers_to"))
         .distinct()
     )
     partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.join(later, "page_id", "left").repartitionByRange(partitions, "page_id").sortWithinPartitions("page_id", "url", "digest")
+    # What a page refers to is sorted in just before the page: joining it would shuffle all payloads once more.
+    both = rows.unionByName(later, allowMissingColumns=True)
+    ordered = both.repartitionByRange(partitions, "page_id").sortWithinPartitions("page_id", F.col("refers_to").desc_nulls_last(), "url", "digest")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _place(folder)
         part, roll, first, done = TaskContext.get().partitionId(), 0, 0, []
         stream, name, size, count = None, "", 0, 0
+        known: dict[tuple[int, str], int] = {}
 
         def close() -> None:
             stream.close()
@@ -89,10 +92,14 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
         for batch in batches:
             for row in batch.to_pylist():
+                page = row["page_id"], row["digest"]
+                if row["refers_to"] is not None:
+                    known = {k: v for k, v in known.items() if k[0] == page[0]} | {page: row["refers_to"]}
+                    continue
                 if stream is None:
                     name = posixpath.join(path, f".{uuid.uuid4().hex}.tmp")
                     stream, size, count = system.open_output_stream(name, compression=None), 0, 0
-                record = _record(row["page_id"], row["url"], row["html"].encode(), row["digest"], row["refers_to"])
+                record = _record(row["page_id"], row["url"], row["html"].encode(), row["digest"], known.get(page))
                 member = gzip.compress(record, 6, mtime=0)
                 stream.write(member)
                 size, count = size + len(member), count + 1
