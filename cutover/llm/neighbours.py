@@ -25,6 +25,8 @@ LINKS = 16
 THINNING = 16
 #: A node's neighbours are chosen among so many of its nearest.
 CHOICE = 64
+#: Nodes that a walk looks around at in one step.
+AHEAD = 4
 #: Candidates that a walk keeps in the lowest layer.
 WIDTH = 160
 
@@ -92,31 +94,38 @@ def build(ids: np.ndarray, vectors: np.ndarray) -> bytes:
     return buffer.getvalue()
 
 
+def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The inner products of each query with vectors of its own."""
+    return np.matmul(vectors, queries[:, :, None])[:, :, 0]
+
+
 def _walk(links: np.ndarray, vectors: np.ndarray, asked: np.ndarray, entries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``width`` best nodes (-1: none) and their scores that each query finds in a layer from its entries on.
 
     All queries walk together: each step looks at the neighbours of every query's
-    best node not looked at yet, until none of its ``width`` best is left.
+    AHEAD best nodes not looked at yet, until none of its ``width`` best is left.
     """
-    rows = np.arange(len(asked))
+    rows = np.arange(len(asked))[:, None]
     width = max(min(width, len(links)), entries.shape[1])
     seen = np.zeros((len(asked), len(links) + 1), bool)  # the last one stands for no node
-    seen[rows[:, None], entries] = True
+    seen[rows, entries] = True
     kept, score = np.full((len(asked), width), -1, np.int64), np.full((len(asked), width), -np.inf, np.float32)
     kept[:, : entries.shape[1]] = entries
-    score[:, : entries.shape[1]] = np.where(entries >= 0, np.einsum("ij,ikj->ik", asked, vectors[entries]), -np.inf)
+    score[:, : entries.shape[1]] = np.where(entries >= 0, _products(asked, vectors[entries]), -np.inf)
     done = score == -np.inf
     while True:
         waiting = np.where(done, -np.inf, score)
-        at = waiting.argmax(axis=1)
-        going = np.flatnonzero(waiting[rows, at] > -np.inf)
+        going = np.flatnonzero((waiting > -np.inf).any(axis=1))
         if not len(going):
             return kept, score
-        done[going, at[going]] = True
-        near = links[kept[going, at[going]]]
+        ahead = min(AHEAD, width)
+        at = np.argpartition(-waiting[going], ahead - 1, axis=1)[:, :ahead]
+        done[going[:, None], at] = True
+        near = np.sort(links[kept[going[:, None], at]].reshape(len(going), -1), axis=1)
+        near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
         fresh = (near >= 0) & ~seen[going[:, None], near]
         seen[going[:, None], near] = True
-        found = np.where(fresh, np.einsum("ij,ikj->ik", asked[going], vectors[near]), -np.inf)
+        found = np.where(fresh, _products(asked[going], vectors[near]), -np.inf)
         joined = np.concatenate([score[going], found], axis=1)
         top = np.argpartition(-joined, width - 1, axis=1)[:, :width]
         kept[going] = np.take_along_axis(np.concatenate([kept[going], near], axis=1), top, 1)
