@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cutover.session import work_root
+
 #: A document is taken at most so many times.
 EPOCHS = 3
 #: A leaf's order is cut into so many parts to find where its prefix ends.
@@ -105,5 +107,6 @@ def mix(
 
 def _small(leaves: DataFrame) -> DataFrame:
     """A table of leaves, written once, and sent to every executor if it has at most SMALL rows."""
+    work_root(leaves.sparkSession)
     leaves = leaves.checkpoint()
     return F.broadcast(leaves) if leaves.count() <= SMALL else leaves
