@@ -69,19 +69,19 @@ class CodeMaps:
         self.domains = None if domains is None else list(domains)
         self.null_is_code = null_is_code
 
-    def _targets(self):
-        targets = F.countDistinct("dst")
+    def _conflict(self) -> Column:
+        conflict = F.coalesce(F.min("dst") != F.max("dst"), F.lit(False))
         if self.null_is_code:
-            targets = targets + F.max(F.col("dst").isNull().cast("int"))
-        return targets.alias("targets")
+            conflict = conflict | (F.bool_or(F.col("dst").isNull()) & F.max("dst").isNotNull())
+        return conflict.alias("conflict")
 
     def validate(self) -> "CodeMaps":
         """Raise ``CodeMapConflict`` now if any requested domain has a conflicting code."""
         pairs = self._pairs if self.domains is None else self._pairs.where(F.col("domain").isin(*self.domains))
         bad = (
             pairs.groupBy("domain", "src")
-            .agg(self._targets())
-            .where(F.col("targets") > 1)
+            .agg(self._conflict())
+            .where("conflict")
             .groupBy("domain")
             .agg(F.count(F.lit(1)).alias("codes"), F.min("src").alias("example"))
             .collect()
@@ -102,10 +102,10 @@ class CodeMaps:
         codes = (
             self._pairs.where(F.col("domain") == domain)
             .groupBy("src")
-            .agg(F.max("dst").alias("dst"), self._targets())
+            .agg(F.max("dst").alias("dst"), self._conflict())
         )
         return codes.select(
-            "src", F.when(F.col("targets") > 1, F.raise_error(message)).otherwise(F.col("dst")).alias("dst")
+            "src", F.when(F.col("conflict"), F.raise_error(message)).otherwise(F.col("dst")).alias("dst")
         )
 
 
@@ -198,7 +198,7 @@ def lookup_replace(
         .groupBy(*helpers.values())
         .agg(
             *[
-                F.when(F.countDistinct(h) > 1, F.raise_error(message)).otherwise(F.max(h)).alias(h)
+                F.when(F.min(h) != F.max(h), F.raise_error(message)).otherwise(F.max(h)).alias(h)
                 for h in vals.values()
             ]
         )

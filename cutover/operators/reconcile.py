@@ -22,7 +22,9 @@ Column exceptions
 
 Values are compared natively (a type-aware text rendering that is one-to-one
 for a column of one type) and reported as text: NULL stays NULL, decimals are
-plain, dates are ``yyyy-MM-dd``.
+plain, dates are ``yyyy-MM-dd``. Where the two sides hold a column as different
+numbers, both are first cast to the type that holds either, so 10.50 equals
+10.5000; other differing types are compared as text.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cutover.functions.columns import quoted, resolve
 from cutover.functions.text import render_text
@@ -152,23 +155,30 @@ class Reconciliation:
 
     # ---- column exceptions ---------------------------------------------
 
-    def _long(self, df: DataFrame, side: str) -> DataFrame:
+    def _common_type(self, column: str) -> str:
+        sides = [df.select(quoted(column).alias("v")) for df in (self.expected, self.actual)]
+        if all(isinstance(side.schema["v"].dataType, NumericType) for side in sides):
+            return sides[0].union(sides[1]).schema["v"].dataType.simpleString()
+        return "string"
+
+    def _long(self, df: DataFrame) -> DataFrame:
         k = self.key
         items = []
         for i, c in enumerate(self._columns):
             e_type, a_type = _value_type(self.expected, self.actual, c)
-            data_type = e_type if side == "e" else a_type
+            value, data_type = quoted(c), e_type
             if e_type != a_type:
-                data_type = "string"
-            items.append(F.struct(F.lit(i).alias("i"), render_text(quoted(c), data_type).alias("v")))
+                data_type = self._common_type(c)
+                value = value if data_type == "string" else value.cast(data_type)
+            items.append(F.struct(F.lit(i).alias("i"), render_text(value, data_type).alias("v")))
         return df.where(quoted(k).isNotNull()).select(quoted(k).alias("k"), F.inline(F.array(*items)))
 
     def exceptions(self) -> DataFrame:
         """Long exception rows ``(key, column_name, expected_value, actual_value)``."""
         if not self._columns:
             return self._empty_exceptions()
-        e_long = self._long(self.expected, "e")
-        a_long = self._long(self.actual, "a")
+        e_long = self._long(self.expected)
+        a_long = self._long(self.actual)
         grouped = (
             e_long.select("k", "i", "v", F.lit(1).alias("in_e"), F.lit(0).alias("in_a"))
             .unionByName(a_long.select("k", "i", "v", F.lit(0).alias("in_e"), F.lit(1).alias("in_a")))

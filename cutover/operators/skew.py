@@ -8,11 +8,14 @@ do not guarantee. So the joins that meet hot keys salt them explicitly:
 1. ``hot_values`` finds the key values carried by at least ``share`` of the
    rows (and at least ``min_rows`` rows). There can be at most ``1 / share``
    such values, so the set is small by construction and safe to broadcast.
-2. ``salted_left_join`` gives each left row of a hot key a salt in
-   ``[0, salts)`` from a hash of the row (deterministic, so a retried task
-   rebuilds the same rows), and replicates only the right rows of hot keys
-   once per salt. Rows of other keys keep salt 0. The join then runs on
-   ``(key, salt)``, so a hot key is spread over ``salts`` tasks.
+   Each comes with the number of salts that its row count calls for, one for
+   every ``min_rows`` rows.
+2. ``salted_left_join`` gives each left row of a hot key one of its salts from
+   a hash of the row (deterministic, so a retried task rebuilds the same
+   rows), and replicates only the right rows of hot keys once per salt. Rows
+   of other keys keep salt 0. The join then runs on ``(key, salt)``, so a hot
+   key is spread over as many tasks as it has salts. Rows without a key match
+   nothing; their salt is the hash itself, which spreads them over all tasks.
 
 Results equal those of the plain left join, row for row.
 """
@@ -27,18 +30,15 @@ from cutover.functions.columns import helper_name, quoted
 # A key carrying at least this share of the rows is hot (so at most 10,000 keys are hot).
 HOT_SHARE = 1e-4
 
-# Keys with fewer rows than this are never salted, whatever their share.
+# Rows of one key that a task takes; keys with more are spread over several tasks.
 MIN_HOT_ROWS = 1_000_000
 
-# Number of tasks a hot key is spread over.
-SALTS = 64
-
 
 def hot_values(df: DataFrame, key: Column, share: float = HOT_SHARE, min_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Non-NULL values of ``key`` carried by at least ``share`` of the rows and ``min_rows`` rows.
 
-    One column, ``value``; at most ``1 / share`` rows. The row total is a
-    scalar subquery over the same per-value counts, so the plan stays lazy.
+    Columns ``value`` and ``salts``; at most ``1 / share`` rows. The row total is
+    a scalar subquery over the same per-value counts, so the plan stays lazy.
     """
     counts = df.where(key.isNotNull()).groupBy(key.alias("value")).agg(F.count(F.lit(1)).alias("n"))
     return hot_from_counts(counts, share, min_rows)
@@ -48,7 +48,7 @@ def hot_from_counts(counts: DataFrame, share: float = HOT_SHARE, min_rows: int =
     """Hot values from per-value row counts ``(value, n)`` of non-NULL values (see ``hot_values``)."""
     total = counts.select(F.sum("n")).scalar()
     threshold = F.greatest(total * F.lit(share), F.lit(min_rows))
-    return counts.where(F.col("n") >= threshold).select("value")
+    return counts.where(F.col("n") >= threshold).select("value", F.ceil(F.col("n") / min_rows).alias("salts"))
 
 
 def salted_left_join(
@@ -57,13 +57,12 @@ def salted_left_join(
     left_key: str,
     right_key: str,
     hot: DataFrame,
-    salts: int = SALTS,
     spread_by: list[str] | None = None,
     salt_column: str | None = None,
 ) -> DataFrame:
-    """``left`` left-joined to ``right`` on ``left_key == right_key``, hot keys spread over ``salts`` tasks.
+    """``left`` left-joined to ``right`` on ``left_key == right_key``, hot keys spread over several tasks.
 
-    ``hot`` is a one-column list of hot key values (see ``hot_values``); it is
+    ``hot`` lists the hot key values and their salts (see ``hot_values``); it is
     broadcast, which its construction bounds in size. The salt of a left row
     is a hash of ``spread_by`` (all left columns by default); naming a column
     that varies within a key, such as the row's own id, keeps the other
@@ -72,29 +71,34 @@ def salted_left_join(
 
     With ``salt_column`` the salt is kept in the output under that name, and a
     left side that already carries it (from an earlier salted join on the same
-    key, hot set and salt count) is joined on it as it is: its rows are then
+    key and hot set) is joined on it as it is: its rows are then
     already partitioned for this join, and only ``right`` is shuffled.
     """
-    hv = helper_name(left, "hot")
+    hv, hn = helper_name(left, "hot"), helper_name(left, "salts")
     ls = salt_column or helper_name(left, "salt")
     rs = helper_name(right, "rsalt")
-    hot_list = F.broadcast(hot.select(F.col(hot.columns[0]).alias(hv)).distinct())
+    hot_list = F.broadcast(hot.select(F.col("value").alias(hv), F.col("salts").alias(hn)))
     if salt_column and salt_column in left.columns:
         salted_left = left
     else:
         row_hash = F.xxhash64(*[quoted(c) for c in (spread_by or left.columns)])
         salted_left = (
             left.join(hot_list, quoted(left_key) == F.col(hv), "left")
-            .withColumn(ls, F.when(F.col(hv).isNotNull(), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
-            .drop(hv)
+            .withColumn(
+                ls,
+                F.when(quoted(left_key).isNull(), row_hash)
+                .when(F.col(hv).isNotNull(), F.pmod(row_hash, F.col(hn)))
+                .otherwise(F.lit(0)),
+            )
+            .drop(hv, hn)
         )
     replicas = F.when(
-        F.col(hv).isNotNull(), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
+        F.col(hv).isNotNull(), F.sequence(F.lit(0).cast("long"), F.col(hn) - 1)
     ).otherwise(F.array(F.lit(0).cast("long")))
     salted_right = (
         right.join(hot_list, quoted(right_key) == F.col(hv), "left")
         .withColumn(rs, F.explode(replicas))
-        .drop(hv)
+        .drop(hv, hn)
     )
     cond = (quoted(left_key) == quoted(right_key)) & (F.col(ls) == F.col(rs))
     joined = salted_left.join(salted_right, cond, "left").drop(rs)

@@ -10,6 +10,17 @@ from cutover.sources.sinks import read_split_part, write_dataset, write_split
 from cutover.sources.tables import ACCOUNT, CUSTOMER, TableSet
 
 
+# The order of the customer columns in the legacy master; the split's files follow it.
+CUSTOMER_LAYOUT = (
+    "customer_no customer_type record_stat auth_stat local_branch liab_br country nationality exposure_country "
+    "short_name full_name unique_id_name unique_id_value customer_category limit_ccy liability_no "
+    "fx_netting_customer elcm_customer_no introducer address_line1 address_line2 address_line3 auto_cust_ac_no "
+    "rm_id group_code charge_group tax_group frozen deceased whereabouts_unknown aml_required "
+    "individual_tax_cert_reqd consol_tax_cert_reqd rp_customer cls_participant unadvised auto_create_account "
+    "cls_ccy_allowed language cif_creation_date checker_dt_stamp"
+).split()
+
+
 def align_to(df: DataFrame, layout: list[str]) -> DataFrame:
     """Order columns as in ``layout`` where present, then the remaining ones in their order."""
     own = {c.lower(): c for c in df.columns}
@@ -21,7 +32,7 @@ def align_to(df: DataFrame, layout: list[str]) -> DataFrame:
 def customer_split(tables: TableSet) -> DataFrame:
     """Target customers tagged 'data1' (key in the pre-cutover list) or 'data2' (added)."""
     tagged = split.split_by_baseline(tables.core_customer, "customer_no", tables.baseline_keys(CUSTOMER))
-    return align_to(tagged, tables.legacy_customer.columns)
+    return align_to(tagged, CUSTOMER_LAYOUT)
 
 
 def account_split(tables: TableSet) -> DataFrame:
@@ -32,7 +43,7 @@ def account_split(tables: TableSet) -> DataFrame:
 def customer_split_by_upload(tables: TableSet) -> DataFrame:
     """Target customers tagged 'data2' when uploaded by the migration, else 'data1'."""
     tagged = split.split_by_upload(tables.core_customer, "customer_no", tables.upload_keys(CUSTOMER))
-    return align_to(tagged, tables.legacy_customer.columns)
+    return align_to(tagged, CUSTOMER_LAYOUT)
 
 
 def account_split_by_upload(tables: TableSet) -> DataFrame:
@@ -44,7 +55,7 @@ def customer_split_by_two_lists(tables: TableSet) -> DataFrame:
     """Target customers flagged by the pre-cutover list and by the crosswalk's targets."""
     xw = tables.customer_xwalk.select("dest_customer")
     flagged = split.split_by_two_lists(tables.core_customer, "customer_no", tables.baseline_keys(CUSTOMER), xw)
-    return align_to(flagged, tables.legacy_customer.columns)
+    return align_to(flagged, CUSTOMER_LAYOUT)
 
 
 def migrated_customers_actual(tables: TableSet) -> DataFrame:

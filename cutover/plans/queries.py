@@ -1,10 +1,12 @@
 """Every job of the library as a function of ``(spark, folder)``.
 
 ``folder`` holds the migration's tables as ``<name>.parquet``. Each function
-reads what it needs and returns a DataFrame; most are lazy. The end-to-end
-audits, the streaming jobs and the catalog publish also write their stages or
-outputs under the session's work folder (``spark.checkpoint.dir``) and return
-a DataFrame over what they wrote.
+reads what it needs and returns a DataFrame. Checks and single rules are lazy.
+The splits, transforms, reconciliation reports, audits and streaming jobs write
+their outputs to a fresh folder under the session's work folder
+(``spark.checkpoint.dir``) and return a DataFrame over what they wrote; reports
+for reviewers also become catalog tables. Jobs that use code maps first check
+them for conflicting codes.
 """
 
 from __future__ import annotations
@@ -18,9 +20,16 @@ from cutover.operators import controls, crosswalk, quality, scope
 from cutover.operators.duplicates import disambiguate, duplicate_flag, id_key, null_duplicates, repeated_values
 from cutover.operators.lookup import CodeMaps, rekey, remap
 from cutover.operators.reconcile import common_columns as shared_columns
+from cutover.operators.reconcile import without_marker
 from cutover.plans import account, audit, customer, extract
 from cutover.session import new_run_folder
-from cutover.sources.sinks import ensure_database
+from cutover.sources.sinks import (
+    ensure_database,
+    publish,
+    staged,
+    write_exceptions,
+    written_split,
+)
 from cutover.sources.tables import ACCOUNT, CUSTOMER, TableSet
 from cutover.streaming import uploads as upload_streams
 
@@ -29,32 +38,55 @@ def _tables(spark: SparkSession, folder: str) -> TableSet:
     return TableSet(spark, folder)
 
 
+# The catalog database that takes the reports.
+DATABASE = "migration_audit"
+
+
+def _written(df: DataFrame, label: str) -> DataFrame:
+    """The rows, written to a fresh run folder and read back."""
+    return staged(new_run_folder(df.sparkSession, label))(df)
+
+
+def _published(report: DataFrame, table: str) -> DataFrame:
+    """A small report, written to a fresh run folder and from there to the catalog table ``table``."""
+    written = _written(report, table)
+    _database(report.sparkSession)
+    publish(written, DATABASE, table)
+    return written
+
+
+def _database(spark: SparkSession, name: str = DATABASE) -> str:
+    if not spark.catalog.databaseExists(name):
+        ensure_database(spark, name, new_run_folder(spark, f"catalog-{name}"))
+    return name
+
+
 # ---- extract --------------------------------------------------------------
 
 
 def extract_account_split(spark: SparkSession, folder: str) -> DataFrame:
     """Target accounts tagged by origin using the pre-cutover key list."""
-    return extract.account_split(_tables(spark, folder))
+    return written_split(extract.account_split(_tables(spark, folder)), new_run_folder(spark, "account-split"))
 
 
 def extract_customer_split(spark: SparkSession, folder: str) -> DataFrame:
     """Target customers tagged by origin using the pre-cutover key list."""
-    return extract.customer_split(_tables(spark, folder))
+    return written_split(extract.customer_split(_tables(spark, folder)), new_run_folder(spark, "customer-split"))
 
 
 def extract_account_split_by_upload(spark: SparkSession, folder: str) -> DataFrame:
     """Target accounts tagged by origin using the migration's upload log."""
-    return extract.account_split_by_upload(_tables(spark, folder))
+    return written_split(extract.account_split_by_upload(_tables(spark, folder)), new_run_folder(spark, "account-split"))
 
 
 def extract_customer_split_by_upload(spark: SparkSession, folder: str) -> DataFrame:
     """Target customers tagged by origin using the migration's upload log."""
-    return extract.customer_split_by_upload(_tables(spark, folder))
+    return written_split(extract.customer_split_by_upload(_tables(spark, folder)), new_run_folder(spark, "customer-split"))
 
 
 def extract_account_scope(spark: SparkSession, folder: str) -> DataFrame:
     """Migrated target accounts narrowed to the product types the account rules cover."""
-    return extract.migrated_accounts_in_scope(_tables(spark, folder))
+    return _written(extract.migrated_accounts_in_scope(_tables(spark, folder)), "accounts-in-scope")
 
 
 def customer_split_by_two_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,12 +99,16 @@ def customer_split_by_two_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def transform_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Expected target customers: the customer rules applied in order."""
-    return audit.expected_customers(_tables(spark, folder))
+    return spark.read.parquet(
+        audit.run_customer_transform(_tables(spark, folder), f"{new_run_folder(spark, 'customer-transform')}/expected")
+    )
 
 
 def transform_account(spark: SparkSession, folder: str) -> DataFrame:
     """Expected target accounts: the account rules applied in order."""
-    return audit.expected_accounts(_tables(spark, folder))
+    return spark.read.parquet(
+        audit.run_account_transform(_tables(spark, folder), new_run_folder(spark, "account-transform"))
+    )
 
 
 # ---- transform: single rules ------------------------------------------------
@@ -109,7 +145,7 @@ def account_type_from_class(spark: SparkSession, folder: str) -> DataFrame:
 def account_gl_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Class-remapped accounts with mapped status and refreshed ledger lines."""
     t = _tables(spark, folder)
-    maps = CodeMaps(t.code_map, ["STATUS"])
+    maps = CodeMaps(t.code_map, ["STATUS"]).validate()
     df = remap(account_class_remap(spark, folder), "acc_status", maps.mapping("STATUS"))
     return account.refresh_ledger_lines(df, t.status_gl)
 
@@ -128,7 +164,7 @@ def account_owner_rekey(spark: SparkSession, folder: str) -> DataFrame:
 
 def _remapped(spark: SparkSession, folder: str, table: str, columns, domain: str) -> DataFrame:
     t = _tables(spark, folder)
-    maps = CodeMaps(t.code_map, [domain])
+    maps = CodeMaps(t.code_map, [domain]).validate()
     return remap(t.read(table), columns, maps.mapping(domain))
 
 
@@ -140,13 +176,13 @@ def customer_branch_remap(spark: SparkSession, folder: str) -> DataFrame:
 def customer_country_remap(spark: SparkSession, folder: str) -> DataFrame:
     """Legacy customers with country codes through the COUNTRY map and the fixed overrides."""
     t = _tables(spark, folder)
-    return customer.remap_countries(t.legacy_customer, CodeMaps(t.code_map, ["COUNTRY"]))
+    return customer.remap_countries(t.legacy_customer, CodeMaps(t.code_map, ["COUNTRY"]).validate())
 
 
 def account_location_remap(spark: SparkSession, folder: str) -> DataFrame:
     """Legacy accounts with location and country through the COUNTRY map and the fixed overrides."""
     t = _tables(spark, folder)
-    return account.remap_location(t.legacy_account, CodeMaps(t.code_map, ["COUNTRY"]))
+    return account.remap_location(t.legacy_account, CodeMaps(t.code_map, ["COUNTRY"]).validate())
 
 
 def customer_category_remap(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,7 +276,7 @@ def account_defaults(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_constant_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Expected accounts with the constant-zero fields set to '0' on every row."""
-    return fills.set_constant(transform_account(spark, folder), account.CONSTANT_ZERO_FIELDS, "0")
+    return fills.set_constant(_account_rec(spark, folder).expected, account.CONSTANT_ZERO_FIELDS, "0")
 
 
 def external_reference_tag(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,21 +297,27 @@ def common_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _account_rec(spark: SparkSession, folder: str):
-    return audit.account_reconciliation(_tables(spark, folder))
+    tables = _tables(spark, folder)
+    audit.account_code_maps(tables).validate()
+    return audit.account_reconciliation(tables)
 
 
 def _customer_rec(spark: SparkSession, folder: str):
-    return audit.customer_reconciliation(_tables(spark, folder))
+    tables = _tables(spark, folder)
+    audit.customer_code_maps(tables).validate()
+    return audit.customer_reconciliation(tables)
 
 
 def reconcile_account(spark: SparkSession, folder: str) -> DataFrame:
     """Account column exceptions: expected values no migrated row carries."""
-    return _account_rec(spark, folder).exceptions()
+    run = audit.run_account_audit(_tables(spark, folder), new_run_folder(spark, "account-audit"), _database(spark))
+    return without_marker(spark.read.parquet(run.reports.report), account.KEY)
 
 
 def reconcile_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Customer column exceptions: expected values no migrated row carries."""
-    return _customer_rec(spark, folder).exceptions()
+    run = audit.run_customer_audit(_tables(spark, folder), new_run_folder(spark, "customer-audit"), _database(spark))
+    return without_marker(spark.read.parquet(run.reports.report), customer.KEY)
 
 
 def missing_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,22 +337,22 @@ def migrated_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_completeness_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Migrated, missing, unexpected, actual and expected accounts in one five-row report."""
-    return _account_rec(spark, folder).completeness_counts()
+    return _published(_account_rec(spark, folder).completeness_counts(), "core_account_completeness_counts")
 
 
 def account_exception_report(spark: SparkSession, folder: str) -> DataFrame:
     """Account column exceptions, or one NO EXCEPTIONS row when every compared column matched."""
-    return _account_rec(spark, folder).exception_report()
+    return write_exceptions(_account_rec(spark, folder), new_run_folder(spark, "account-exceptions"))
 
 
 def account_exception_sample(spark: SparkSession, folder: str) -> DataFrame:
     """At most 100 account exceptions per column, first by account number, expected and actual text."""
-    return _account_rec(spark, folder).exception_sample()
+    return _published(_account_rec(spark, folder).exception_sample(), "core_account_sample")
 
 
 def account_exception_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Account exception report rows per column; a clean run gives ('NO EXCEPTIONS', 1)."""
-    return _account_rec(spark, folder).exception_summary()
+    return _published(_account_rec(spark, folder).exception_summary(), "core_account_grouped")
 
 
 def missing_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,27 +367,27 @@ def unexpected_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def migrated_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Expected customer rows whose target number the migration created; repeats kept."""
-    return _customer_rec(spark, folder).migrated_rows()
+    return _written(_customer_rec(spark, folder).migrated_rows(), "migrated-customers")
 
 
 def customer_completeness_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Migrated, missing, unexpected, actual and expected customers in one five-row report."""
-    return _customer_rec(spark, folder).completeness_counts()
+    return _published(_customer_rec(spark, folder).completeness_counts(), "core_customer_completeness_counts")
 
 
 def customer_exception_report(spark: SparkSession, folder: str) -> DataFrame:
     """Customer column exceptions, or one NO EXCEPTIONS row when every compared column matched."""
-    return _customer_rec(spark, folder).exception_report()
+    return write_exceptions(_customer_rec(spark, folder), new_run_folder(spark, "customer-exceptions"))
 
 
 def customer_exception_sample(spark: SparkSession, folder: str) -> DataFrame:
     """At most 100 customer exceptions per column, first by customer number, expected and actual text."""
-    return _customer_rec(spark, folder).exception_sample()
+    return _published(_customer_rec(spark, folder).exception_sample(), "core_customer_sample")
 
 
 def customer_exception_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Customer exception report rows per column; a clean run gives ('NO EXCEPTIONS', 1)."""
-    return _customer_rec(spark, folder).exception_summary()
+    return _published(_customer_rec(spark, folder).exception_summary(), "core_customer_grouped")
 
 
 def approx_completeness_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,19 +397,19 @@ def approx_completeness_counts(spark: SparkSession, folder: str) -> DataFrame:
     already the cheap path: a sketch cannot bound the error of a set
     difference that is small against the sets, so the counts are exact.
     """
-    counts = account_completeness_counts(spark, folder)
+    counts = _account_rec(spark, folder).completeness_counts()
     return counts.select("table_name", "area", F.col("count").cast("double").alias("count"))
 
 
 def migration_audit_customer(spark: SparkSession, folder: str) -> DataFrame:
     """End-to-end customer audit: writes every stage, returns exceptions per column."""
-    run = audit.run_customer_audit(_tables(spark, folder), new_run_folder(spark, "customer-audit"))
+    run = audit.run_customer_audit(_tables(spark, folder), new_run_folder(spark, "customer-audit"), _database(spark))
     return audit.exception_counts(spark, run)
 
 
 def migration_audit_account(spark: SparkSession, folder: str) -> DataFrame:
     """End-to-end account audit: writes every stage, returns exceptions per column."""
-    run = audit.run_account_audit(_tables(spark, folder), new_run_folder(spark, "account-audit"))
+    run = audit.run_account_audit(_tables(spark, folder), new_run_folder(spark, "account-audit"), _database(spark))
     return audit.exception_counts(spark, run)
 
 
@@ -383,15 +425,14 @@ def account_control_totals(spark: SparkSession, folder: str) -> DataFrame:
     return controls.control_totals(rec.expected, rec.actual, "ccy", "acy_curr_balance")
 
 
-def report_catalog_publish(spark: SparkSession, folder: str, database: str = "migration_audit") -> DataFrame:
+def report_catalog_publish(spark: SparkSession, folder: str, database: str = DATABASE) -> DataFrame:
     """Publish the account reconciliation reports as catalog tables; rows per table.
 
     Runs the account audit under a fresh run folder (extract, transform and
     reports are written once and read back from storage) and publishes its
     reports into ``database``.
     """
-    ensure_database(spark, database, new_run_folder(spark, f"catalog-{database}"))
-    audit.run_account_audit(_tables(spark, folder), new_run_folder(spark, "account-audit"), database)
+    audit.run_account_audit(_tables(spark, folder), new_run_folder(spark, "account-audit"), _database(spark, database))
     counted = None
     for suffix in ("in_scope_not_migrated", "migrated_not_in_scope", "completeness_counts", "sample", "grouped"):
         name = f"core_account_{suffix}"
@@ -471,7 +512,7 @@ def account_class_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def gl_mapping_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Expected accounts whose (class, status) has no ledger line entry."""
-    expected = transform_account(spark, folder)
+    expected = _account_rec(spark, folder).expected
     return (
         expected.where(F.col("dr_gl").isNull())
         .groupBy("account_class", "acc_status")
@@ -489,14 +530,14 @@ def orphan_accounts(spark: SparkSession, folder: str) -> DataFrame:
 def migrated_account_owner_check(spark: SparkSession, folder: str) -> DataFrame:
     """Expected accounts whose re-keyed owner is not a target customer."""
     t = _tables(spark, folder)
-    missing = quality.rows_not_in(transform_account(spark, folder), "cust_no", t.core_customer, "customer_no")
+    missing = quality.rows_not_in(_account_rec(spark, folder).expected, "cust_no", t.core_customer, "customer_no")
     return missing.select("cust_ac_no", "cust_no")
 
 
 def customer_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Expected customers whose target number existed before the cutover."""
     t = _tables(spark, folder)
-    hits = quality.rows_in(transform_customer(spark, folder), "customer_no", t.baseline_keys(CUSTOMER), "key_value")
+    hits = quality.rows_in(_customer_rec(spark, folder).expected, "customer_no", t.baseline_keys(CUSTOMER), "key_value")
     return hits.select("customer_no", "ext_ref_no")
 
 
@@ -602,9 +643,9 @@ def owner_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_exception_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Per compared account column and (expected, actual) pair: accounts carrying it and report rows."""
-    return controls.exception_patterns(reconcile_account(spark, folder), account.KEY)
+    return controls.exception_patterns(_account_rec(spark, folder).exceptions(), account.KEY)
 
 
 def customer_exception_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Per compared customer column and (expected, actual) pair: customers carrying it and report rows."""
-    return controls.exception_patterns(reconcile_customer(spark, folder), customer.KEY)
+    return controls.exception_patterns(_customer_rec(spark, folder).exceptions(), customer.KEY)

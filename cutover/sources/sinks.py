@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutover.functions.columns import quoted
 from cutover.operators.reconcile import Reconciliation, sample_per_column, with_marker, without_marker
 
 
@@ -64,6 +65,12 @@ def read_split_part(spark: SparkSession, path: str, value: str, origin: str = "o
     return spark.read.parquet(path).where(F.col(origin) == value).drop(origin)
 
 
+def written_split(split: DataFrame, path: str, origin: str = "origin") -> DataFrame:
+    """Write a tagged split (see ``write_split``) and return it as written, with its own column order."""
+    write_split(split, path, origin)
+    return split.sparkSession.read.schema(split.schema).parquet(path).select(*[quoted(c) for c in split.columns])
+
+
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the catalog database if needed, at ``location`` when given."""
     where = f" LOCATION '{location}'" if location else ""
@@ -77,6 +84,19 @@ def publish(df: DataFrame, database: str, table: str, mode: str = "overwrite") -
     return f"{database}.{table.lower()}"
 
 
+def write_exceptions(rec: Reconciliation, path: str) -> DataFrame:
+    """Write the exception report, overwriting, and return it as written.
+
+    The exceptions are computed once; the marker row of a clean run is added
+    afterwards, from a look at the written report.
+    """
+    read = rec.expected.sparkSession.read
+    write_dataset(rec.exceptions().withColumn(rec.key, quoted(rec.key).cast("string")), path)
+    if read.parquet(path).isEmpty():
+        write_dataset(with_marker(read.parquet(path), rec.key), path, mode="append")
+    return read.parquet(path)
+
+
 @dataclass
 class ReportPaths:
     root: str
@@ -139,13 +159,7 @@ def write_reconciliation(
         presence.unpersist()
     if migrated:
         write_dataset(rec.migrated_rows(), paths.migrated)
-    # The exceptions are computed once; the marker row of a clean run is added
-    # afterwards, from a look at the written report.
-    exceptions = rec.exceptions()
-    write_dataset(exceptions.withColumn(rec.key, F.col(rec.key).cast("string")), paths.report)
-    if spark.read.parquet(paths.report).isEmpty():
-        write_dataset(with_marker(spark.read.parquet(paths.report), rec.key), paths.report, mode="append")
-    report = spark.read.parquet(paths.report)
+    report = write_exceptions(rec, paths.report)
     write_dataset(sample_per_column(without_marker(report, rec.key), rec.key), paths.sample)
     write_dataset(rec.exception_summary(report), paths.summary)
     if database:

@@ -35,6 +35,34 @@ def test_command_line_transform_and_query(spark, data_dir, scratch):
     assert spark.read.parquet(f"{scratch}/code_map_conflicts").count() == 1
 
 
+def test_jobs_return_what_they_wrote_and_publish_reports(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    split = queries.extract_account_split(spark, folder)
+    folders = {os.path.basename(os.path.dirname(f)) for f in split.inputFiles()}
+    assert folders == {"origin=data1", "origin=data2"}
+    for job in (queries.transform_account, queries.migrated_customers, queries.account_exception_report):
+        first, second = job(spark, folder), job(spark, folder)
+        # A second run leaves alone what the first one returned.
+        assert first.inputFiles() and not set(first.inputFiles()) & set(second.inputFiles())
+        assert first.count() == second.count()
+    for job, table in (
+        (queries.account_completeness_counts, "core_account_completeness_counts"),
+        (queries.customer_exception_sample, "core_customer_sample"),
+        (queries.customer_exception_summary, "core_customer_grouped"),
+    ):
+        for _ in range(2):
+            rows, published = job(spark, folder), spark.table(f"{queries.DATABASE}.{table}")
+            assert rows.count() == published.count() > 0 and rows.exceptAll(published).count() == 0
+
+
+def test_customer_splits_need_no_legacy_customers(spark, data_dir, scratch):
+    source = os.path.join(data_dir, "sf0.001")
+    for name in ("core_customer", "baseline_key", "upload_key"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    for job in (queries.extract_customer_split, queries.extract_customer_split_by_upload):
+        assert job(spark, scratch).count() == spark.read.parquet(f"{scratch}/core_customer.parquet").count()
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -50,7 +78,7 @@ def test_key_counts_read_only_the_tables_that_change_row_counts(spark, data_dir)
     folder = os.path.join(data_dir, "sf0.001")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = _plan(queries.account_completeness_counts(spark, folder))
+        plan = _plan(audit.account_reconciliation(TableSet(spark, folder)).completeness_counts())
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     scanned = {t for t in ("code_map", "class_map", "account_class", "status_gl") if f"{t}.parquet" in plan}
@@ -88,8 +116,10 @@ def test_conflicting_code_map_fails_before_anything_is_written(spark, data_dir,
     with pytest.raises(CodeMapConflict, match="CCY"):
         audit.run_account_audit(tables, f"{scratch}/run")
     assert not os.path.exists(f"{scratch}/run")
-    with pytest.raises(Exception, match="different targets"):
-        queries.transform_customer(spark, folder).collect()
+    # Also where the plan would not read the code map, as for a mere count.
+    for job in (queries.transform_customer, queries.account_currency_remap, queries.account_completeness_counts):
+        with pytest.raises(CodeMapConflict, match="CCY"):
+            job(spark, folder).count()
 
 
 def test_streams_over_a_log_without_account_rows(spark, data_dir, scratch):

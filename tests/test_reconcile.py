@@ -76,6 +76,12 @@ def test_native_rendering_of_decimals_and_dates(spark):
     assert got == Counter({("1", "opened", "2024-01-02", "2024-01-03"): 1})
 
 
+def test_numbers_of_different_types_are_compared_by_value(spark):
+    expected = spark.sql("SELECT k, CAST(v AS DECIMAL(20,2)) AS v, 7 AS n FROM VALUES ('1', 10.5), ('2', 3.25) AS t(k, v)")
+    actual = spark.sql("SELECT k, CAST(v AS DECIMAL(20,4)) AS v, 7L AS n FROM VALUES ('1', 10.5), ('2', 3.2501) AS t(k, v)")
+    assert exceptions(Reconciliation(expected, actual, "k")) == Counter({("2", "v", "3.2500", "3.2501"): 1})
+
+
 def test_sample_keeps_first_rows_per_column(spark):
     expected = [(f"{i:03d}", "a") for i in range(150)]
     actual = [(f"{i:03d}", "b") for i in range(150)]

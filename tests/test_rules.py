@@ -178,7 +178,7 @@ def test_salted_joins_equal_plain_joins(spark):
     cust = spark.createDataFrame([("c1", "I"), ("c1", "I"), ("c2", "C")], "customer_no string, customer_type string")
     xw = spark.createDataFrame([("c1", "N1"), ("c2", None), ("c2", "N2")], "source_customer string, dest_customer string")
     hot = hot_values(acc, F.col("cust_no"), share=0.5, min_rows=10)
-    assert [r.value for r in hot.collect()] == ["c1"]
+    assert [tuple(r) for r in hot.collect()] == [("c1", 4)]
     plain = attach(acc, cust, "cust_no", "customer_no", {"customer_type": "customer_type"})
     salted = attach(acc, cust, "cust_no", "customer_no", {"customer_type": "customer_type"}, hot=hot)
     assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
@@ -208,6 +208,21 @@ def test_chained_salted_joins_reuse_the_salt(spark):
     assert chained.count() == 30 * 2 + 4 * 2 + 1
 
 
+def test_hot_and_missing_keys_are_spread(spark):
+    from pyspark.sql import functions as F
+
+    from cutover.operators.skew import hot_values, salted_left_join
+
+    # Made-up accounts: owner c1 has 400 of them, and 400 have no owner.
+    acc = spark.range(800).select("id", F.when(F.col("id") < 400, "c1").alias("owner"))
+    cust = spark.createDataFrame([("c1", "I")], "customer string, type string")
+    hot = hot_values(acc, F.col("owner"), share=0.1, min_rows=10)
+    joined = salted_left_join(acc, cust, "owner", "customer", hot, spread_by=["id"], salt_column="salt")
+    salts = {r.owner: r.n for r in joined.groupBy("owner").agg(F.countDistinct("salt").alias("n")).collect()}
+    assert joined.count() == 800 and joined.where("type = 'I'").count() == 400
+    assert 30 < salts["c1"] <= 40 and salts[None] == 400
+
+
 def test_drop_empty_rows_and_fill_nulls(spark):
     df = spark.createDataFrame([(None, None), ("a", None), (None, "b")], "x string, y string")
     assert scope.drop_empty_rows(df).count() == 2
