@@ -20,8 +20,14 @@ from cutover.session import work_root
 LEAST = 200
 #: A line counts as at least so many characters, which bounds the lines of the shortest run that is deleted.
 LINE = 8
-#: A line ends at a line feed and, as passages also stand within lines, where a sentence begins.
-ENDS = r"(?<=\n)|(?<=\s)(?=\p{Lu})"
+#: A word counts as at least so many characters.
+WORD = 6
+#: Lines end at line feeds, where a sentence begins, and at the lowest hash of every run of WINDOW words, a power of two.
+#: So two copies of a passage have the same lines but for WINDOW words at either end, wherever it is cut out: of more
+#: than 50 words at least 51 - 2 * WINDOW are in whole lines, and as WORD times as many characters they reach LEAST.
+WINDOW = 8
+#: Marks the end of a line while a text is split. The first letter of it is escaped where a text has it.
+_END, _LETTER, _ESCAPED = "\x01\x03", "\x01", "\x01\x02"
 
 
 def _document(key: str, text: str) -> Column:
@@ -33,6 +39,32 @@ def _document(key: str, text: str) -> Column:
 LEVELS = (LEAST // LINE).bit_length()
 
 
+def _with_lines(rows: DataFrame, text: Column, to: str) -> DataFrame:
+    """Add the lines of a text, each with the white space after it, as an array; ``_LETTER`` is escaped in them."""
+    work = [f"{to}_words", f"{to}_hashes", f"{to}_lowest"]
+    words, hashes, lowest = work
+
+    first = F.lit(-(2**63))
+
+    def value(word: Column, after: Column) -> Column:
+        ends = word.contains("\n") | after.isNull() | after.rlike(r"^\p{Lu}")
+        return F.when(ends, first).otherwise(F.xxhash64(F.btrim(word, F.lit(" \n\r\t"))))
+
+    rows = rows.withColumn(words, F.split(F.replace(text, F.lit(_LETTER), F.lit(_ESCAPED)), r"(?<=\s)(?=\S)"))
+    rows = rows.withColumn(hashes, F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), value))
+    # A word is the lowest of a run that it is in if the highest of these runs' lowest hashes is its own.
+    rows = rows.withColumn(lowest, F.concat(F.array_repeat(first, WINDOW - 1), hashes))
+    for choose in (F.least, F.greatest):
+        width = 1
+        while width < WINDOW:
+            later = F.slice(lowest, F.lit(1 + width), F.size(lowest))
+            rows = rows.withColumn(lowest, F.zip_with(lowest, later, lambda a, b: choose(a, b)))
+            width *= 2
+    ends = F.zip_with(hashes, F.slice(lowest, F.lit(1), F.size(hashes)), lambda own, low: own == low)
+    marked = F.zip_with(words, ends, lambda word, end: F.when(end, F.concat(word, F.lit(_END))).otherwise(word))
+    return rows.withColumn(to, F.split(F.array_join(marked, ""), _END)).drop(*work)
+
+
 def _with_names(segments: DataFrame, direction: int) -> DataFrame:
     """Add names and sizes of the runs of 1, 2, 4, ... lines that begin at each line of ``_lines`` (at, id, size)."""
     rows = segments.withColumns(
@@ -94,14 +126,14 @@ def _longer(level: int) -> Column:
 
 def repeated_stretches(documents: DataFrame, key: str, text: str) -> DataFrame:
     """What to delete: stretches of lines per document, as ``_doc`` and an array ``_gone`` of (first, last) line numbers."""
-    split = F.transform(
-        F.transform(F.split(text, ENDS), lambda x: F.btrim(x, F.lit(" \n\r\t"))),
-        lambda x: F.struct(F.xxhash64(x).alias("id"), F.char_length(x).cast("long").alias("size")),
-    )
+    texts = documents.where(F.col(text) != "").select(_document(key, text).alias("_doc"), F.col(key).alias("_first"), F.col(text).alias("_text"))
+    line = F.btrim("_line", F.lit(" \n\r\t"))
+    size = F.greatest(F.char_length(line) + 1, WORD * (F.regexp_count(line, F.lit(r"\s+")) + 1), F.lit(LINE))
+    # No text is without lines. The outer form keeps Spark from testing that by making the lines once more.
     lines = (
-        documents.where(F.col(text) != "")
-        .select(_document(key, text).alias("_doc"), F.col(key).alias("_first"), F.posexplode(split).alias("_at", "_line"))
-        .select("_doc", "_first", "_at", F.col("_line.id").alias("_id"), F.greatest("_line.size", F.lit(LINE)).alias("_size"))
+        _with_lines(texts, F.col("_text"), "_lines")
+        .select("_doc", "_first", F.posexplode_outer("_lines").alias("_at", "_line"))
+        .select("_doc", "_first", "_at", F.xxhash64(line).alias("_id"), size.cast("long").alias("_size"))
     )
     often = lines.groupBy("_id").count().where("count > 1").select("_id")
     shared = lines.join(often, "_id", "left_semi").dropDuplicates(["_doc", "_at"])
@@ -146,13 +178,13 @@ def without_repeats(documents: DataFrame, key: str, text: str) -> DataFrame:
     """
     gone = repeated_stretches(documents, key, text)
     joined = documents.withColumn("_doc", _document(key, text)).join(gone, "_doc", "left")
-    left = F.filter(
-        F.split(text, ENDS), lambda _, at: ~F.exists("_gone", lambda x: (x["first"] <= at) & (at <= x["last"]))
-    )
+    joined = _with_lines(joined, F.when(F.col("_gone").isNotNull(), F.col(text)), "_lines")
+    left = F.filter("_lines", lambda _, at: ~F.exists("_gone", lambda x: (x["first"] <= at) & (at <= x["last"])))
+    left = F.replace(F.array_join(left, ""), F.lit(_ESCAPED), F.lit(_LETTER))
     count = F.aggregate("_gone", F.lit(0).cast("long"), lambda n, x: n + x["last"] - x["first"] + 1)
     return joined.withColumns(
         {
             "deleted_lines": F.coalesce(count, F.lit(0).cast("long")),
-            text: F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(left, "")),
+            text: F.when(F.col("_gone").isNull(), F.col(text)).otherwise(left),
         }
-    ).drop("_doc", "_gone")
+    ).drop("_doc", "_gone", "_lines")

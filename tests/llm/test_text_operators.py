@@ -117,6 +117,21 @@ def test_later_copies_of_passages_go(spark):
     assert line_dedup.without_repeats(table.limit(0), "id", "text").count() == 0
 
 
+def test_passages_cut_anywhere_go(spark):
+    rows = []
+    for k in range(40):
+        passage = words(k, 51) if k % 2 else " ".join(word[:2] for word in words(k, 51).split())
+        rows += [(k, f"\x01 {words(100 + k, 30)} {passage} {words(200 + k, 30)}"), (1000 + k, f"\x01 {words(300 + k, 30)} {passage} {words(400 + k, 30)}")]
+    found = {r.id: r.text for r in line_dedup.without_repeats(spark.createDataFrame(rows, "id int, text string"), "id", "text").collect()}
+    for key, text in rows:
+        if key < 1000:
+            assert found[key] == text
+        else:
+            left = found[key].split()
+            assert 61 <= len(left) <= 61 + 2 * line_dedup.WINDOW
+            assert left[:31] == text.split()[:31] and left[-30:] == text.split()[-30:]
+
+
 def test_links_are_those_of_all_pairs(spark):
     pick = random.Random(7)
     rows = []
