@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 #: Elements whose text is no part of an article.
 OUTSIDE = {"nav", "header", "footer", "aside", "form", "script", "style", "noscript", "template", "iframe", "button", "select", "option",
            "textarea", "label", "dialog", "menu", "svg", "title", "head"}
-#: The same by a word of the class, id or role.
+#: The same by a whole class, id or role, numbers at its end left out; what holds a page or an article is never judged by them.
 OUTSIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
                  "cookie", "cookies", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
                  "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "toolbar"}
+HOLDERS = {"html", "body", "main", "article"}
 CONTAINERS = {"body", "main", "article", "section", "div", "td"}
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "tr", "th", "blockquote", "pre",
                        "figure", "figcaption", "address", "hr", "details", "summary"}
@@ -60,8 +61,9 @@ class _Page(HTMLParser):
             return
         if tag in ("p", "li", "td", "tr") and any(t == tag for t, _, _ in self.open[-3:]):
             self.handle_endtag(tag)
-        names = [w for k, v in attrs if k in ("class", "id", "role") and v for w in _words(v.lower())]
-        outside = (self.open[-1][1] if self.open else False) or tag in OUTSIDE or bool(OUTSIDE_WORDS.intersection(names))
+        names = [w.rstrip("0123456789-_") for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().split()]
+        named = tag not in HOLDERS and bool(OUTSIDE_WORDS.intersection(names))
+        outside = (self.open[-1][1] if self.open else False) or tag in OUTSIDE or named
         if outside and not (self.open and self.open[-1][1]):
             self._end_block()
         at = self._container()

@@ -191,6 +191,13 @@ def test_main_text_leaves_out_what_is_around_it(spark):
     assert found == {1: "A & B\nOne two three\nFour five is the last one here.", 2: "", 3: ""}
 
 
+def test_class_names_do_not_cut_what_holds_the_article(spark):
+    article = "<article class='post comments-open'><div class='with-sidebar'><p>All of this is the article.</p></div></article>"
+    html = f"<html class='menu'><body class='sidebar has-sidebar'>{article}<div class='ad-1'>Buy</div></body></html>"
+    pages = spark.createDataFrame([("http://a.example/1", html)], "url string, html string")
+    assert main_text.with_main_text(pages, "url", "html", "text").first().text == "All of this is the article."
+
+
 def test_neighbours_reach_nine_tenths_of_the_nearest(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(1500, 24))
