@@ -1,7 +1,7 @@
 """Main text of web pages, by the containers that a host's pages agree on.
 
-Each page scores its containers by the running text they hold outside links. The
-best one's path of tags and classes, with numbers taken out, is a vote; the votes
+Each page scores its containers by the running text they hold outside links, and
+widens the best one until it holds the whole article. Its path of tags and classes, with numbers taken out, is a vote; the votes
 of a host are summed in Spark, and every page is read again through the path that won.
 """
 
@@ -95,14 +95,33 @@ class _Page(HTMLParser):
         return at == container
 
     def best(self) -> tuple[str, int]:
-        """Path and score of the innermost container that holds most of the running text."""
+        """Path and score of the container that holds the whole article.
+
+        It is the ``article`` or else the ``main`` around the innermost container with most of the running
+        text. Without them it is the widest one that adds text which is not mostly links or named as outside.
+        """
         scores = [0] * len(self.paths)
         for at, text, linked in self.blocks:
             scores[at] += max(0, len(text) - 2 * linked)
         for at in range(len(scores) - 1, 0, -1):
             scores[self.parents[at]] += scores[at]
-        total = scores[0]
-        return max(((self.paths[k], s) for k, s in enumerate(scores) if 2 * s > total), default=("", 0), key=lambda x: x[0].count("/"))
+        found = max((k for k, s in enumerate(scores) if 2 * s > scores[0]), default=0, key=lambda k: self.paths[k].count("/"))
+        around = [found]
+        while around[-1]:
+            around.append(self.parents[around[-1]])
+        for tag in ("article", "main"):
+            for k in around:
+                if self.paths[k].rpartition("/")[2].partition(".")[0] == tag:
+                    return self.paths[k], scores[k]
+        for k in around[1:]:
+            added = [(len(text), linked) for at, text, linked in self.blocks if self.within(at, k) and not self.within(at, found) and not self._aside(at, k)]
+            if sum(n for n, _ in added) > 2 * sum(linked for _, linked in added):
+                found = k
+        return self.paths[found], scores[found]
+
+    def _aside(self, at: int, container: int) -> bool:
+        """Whether a class between two containers has a word for what is outside articles."""
+        return bool(OUTSIDE_WORDS.intersection(_words(self.paths[at][len(self.paths[container]) :])))
 
     def extract(self, path: str | None) -> str:
         """The blocks in the containers of this path, or in the page's own best container if it has none of them."""

@@ -198,6 +198,17 @@ def test_class_names_do_not_cut_what_holds_the_article(spark):
     assert main_text.with_main_text(pages, "url", "html", "text").first().text == "All of this is the article."
 
 
+@pytest.mark.parametrize("holder", ["article", "main", "div"])
+def test_main_text_holds_all_parts_of_an_article(spark, holder):
+    lead, first, second = "A lead of some words.", "The longer first part. " * 6, "The shorter second part. " * 4
+    links = "<div><a href='/1'>One more page</a> <a href='/2'>Another page</a></div>"
+    parts = f"<h1>Heading</h1><p>{lead}</p><div class='body'><p>{first}</p></div><section class='more'><p>{second}</p></section>"
+    html = f"<body><div class='site-footer'>All rights reserved</div>{links}<{holder} class='x'>{parts}</{holder}></body>"
+    pages = spark.createDataFrame([("http://a.example/1", html)], "url string, html string")
+    found = main_text.with_main_text(pages, "url", "html", "text").first().text
+    assert found.split("\n") == ["Heading", lead, first.strip(), second.strip()]
+
+
 def test_neighbours_reach_nine_tenths_of_the_nearest(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(1500, 24))
