@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 #: Powers of two: grams and windows are put together from ever wider halves.
 GRAM = 4
-WINDOW = 16
+WINDOW = 4
 #: Texts whose words are longer than LONG on average, such as those without spaces, are cut into pieces of PIECE letters.
 LONG, PIECE = 30, 5
 #: Hashes are compared by as many bits as leave a long room for a position.

@@ -86,6 +86,12 @@ def test_fingerprints_match_plain_winnowing(spark):
     assert 0.1 < one.join(other).select(fingerprints.likeness(F.col("f1"), F.col("f3"))).first()[0] < 0.7
 
 
+def test_halves_of_short_texts_share_hashes(spark):
+    rows = [(f"{words(k, 8)} {words(100 + k, 8)}", f"{words(k, 8)} {words(200 + k, 8)}") for k in range(50)]
+    table = fingerprints.with_fingerprint(fingerprints.with_fingerprint(spark.createDataFrame(rows, "a string, b string"), "a", "fa"), "b", "fb")
+    assert all(r[0] > 0 for r in table.select(fingerprints.likeness(F.col("fa"), F.col("fb"))).collect())
+
+
 def _gram_hashes(spark, text):
     """The packed hash of each four adjacent words, taken from hashes of the single words."""
     word = spark.createDataFrame(list(enumerate(text.split(" "))), "at int, w string").select("at", F.xxhash64("w").alias("h"))
