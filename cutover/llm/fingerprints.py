@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 #: Powers of two: grams and windows are put together from ever wider halves.
 GRAM = 4
 WINDOW = 4
-#: Texts whose words are longer than LONG on average, such as those without spaces, are cut into pieces of PIECE letters.
-LONG, PIECE = 30, 5
+#: Scripts that put no spaces between words: each letter counts as a word.
+_UNSPACED = "[" + "".join(rf"\p{{Is{name}}}" for name in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")) + "]"
+#: So does each letter with at least so many others on both sides before the next space, as in long unspaced strings.
+LONG = 15
+#: Where words end. Only the letters around a place decide, so an edit changes no words further off.
+_ENDS = rf" |(?<=[^ ])(?={_UNSPACED})|(?<={_UNSPACED})(?=[^ ])|(?<=[^ ]{{{LONG}}})(?=[^ ]{{{LONG}}})"
 #: Hashes are compared by as many bits as leave a long room for a position.
 _LAST = 2**32 - 1
 
@@ -35,14 +39,7 @@ def with_fingerprint(rows: DataFrame, text: str, to: str) -> DataFrame:
     """
     work = f"{to}__work"
     content = F.coalesce(text, F.lit(""))
-    spaced = F.split(content, " ")
-    dense = F.char_length(content) > LONG * F.size(work)
-    words = rows.withColumn(work, spaced).withColumn(
-        work,
-        F.when(content == "", F.array().cast("array<string>"))
-        .when(dense, F.regexp_extract_all(content, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)))
-        .otherwise(F.col(work)),
-    )
+    words = rows.withColumn(work, F.when(content == "", F.array().cast("array<string>")).otherwise(F.split(content, _ENDS)))
     hashed = words.withColumn(work, F.transform(work, lambda word: F.xxhash64(word)))
     width = 1
     while width < GRAM:

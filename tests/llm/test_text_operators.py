@@ -92,6 +92,15 @@ def test_halves_of_short_texts_share_hashes(spark):
     assert all(r[0] > 0 for r in table.select(fingerprints.likeness(F.col("fa"), F.col("fb"))).collect())
 
 
+def test_texts_without_spaces_match_at_any_offset(spark):
+    pick = random.Random(3)
+    han = "".join(chr(pick.randint(0x4E00, 0x9000)) for _ in range(200))  # made up for this test
+    string = "".join(pick.choices("abcdefgh0123", k=200))
+    rows = [(han, "新" + han), (string, "x" + string), (han, han + " a b c d e f g h i j k l"), (string, string + " a b c d e f g h i j k l")]
+    table = fingerprints.with_fingerprint(fingerprints.with_fingerprint(spark.createDataFrame(rows, "a string, b string"), "a", "fa"), "b", "fb")
+    assert all(r[0] > 0.8 for r in table.select(fingerprints.likeness(F.col("fa"), F.col("fb"))).collect())
+
+
 def _gram_hashes(spark, text):
     """The packed hash of each four adjacent words, taken from hashes of the single words."""
     word = spark.createDataFrame(list(enumerate(text.split(" "))), "at int, w string").select("at", F.xxhash64("w").alias("h"))
