@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutover.llm import bpe, line_dedup, main_text, mixing, neighbours, quality, shingle_links, token_counts, warc
+from cutover.llm import bpe, divergence, line_dedup, main_text, mixing, neighbours, quality, ranked_search, sharding, shingle_links, token_counts, warc
 from cutover.session import new_run_folder
 
 #: A document with more tokens than this does not fit the context that it is prepared for.
@@ -119,3 +119,29 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, "vec_id", "embedding", F.col("vec_id") % 20 == 0, 20)
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language diverge from each other, and the terms that each uses most beyond the usual."""
+    return divergence.source_divergence(_table(spark, folder, "documents"), "text", "lang", "source")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match the text of each benchmark item best."""
+    documents, items = _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+    return ranked_search.search(documents, "doc_id", "text", items, "item_id", "text", 20)
+
+
+#: Shards that the documents are dealt to.
+SHARDS = 24
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of every document in a reproducible shuffle, with shards of equal numbers of rows."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    rows = _table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return sharding.sharded(rows, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
