@@ -12,13 +12,14 @@ Column exceptions
     For every compared column ``c``: the distinct ``(k, c)`` pairs of ``E``
     rows whose non-NULL key occurs in ``A``, minus the pairs found among
     ``A``'s ``(k, c)`` pairs (NULL equal to NULL), each paired with every ``A``
-    row of that key. All columns are handled at once in a long layout
-    ``(key, column index, value)``: one aggregation on that triple decides
-    which expected values no actual row carries, and one join on
-    ``(key, column)`` pairs them with the actual rows.
-    The number of shuffles does not grow with the number of columns, no
-    per-key list is ever built, and repeated rows are collapsed map-side
-    before any shuffle.
+    row of that key. Rows are compared whole before any cell is taken out of
+    them: each side is reduced to its lowest and highest row per key, so copies
+    combine before the shuffle and one row per key and side is joined. Nearly all
+    keys have one distinct row on either side; their rows are compared there, and only
+    cells that differ become rows. The other keys are few and take a long layout
+    ``(key, column index, value)``, in which one aggregation decides which expected
+    values no actual row carries. The number of shuffles does not grow with the
+    number of columns, and no per-key list is ever built.
 
 Values are compared natively (a type-aware text rendering that is one-to-one
 for a column of one type) and reported as text: NULL stays NULL, decimals are
@@ -52,6 +53,9 @@ COMPLETENESS_AREAS = (
 
 SAMPLE_SIZE = 100
 
+# A key with more copies of its actual row is paired with them by a join.
+FEW_COPIES = 100
+
 
 def common_columns(expected: DataFrame, actual: DataFrame) -> list[str]:
     """Columns present in both tables, exactly as spelled, in ``expected``'s order."""
@@ -161,36 +165,44 @@ class Reconciliation:
             return sides[0].union(sides[1]).schema["v"].dataType.simpleString()
         return "string"
 
-    def _long(self, df: DataFrame) -> DataFrame:
-        k = self.key
-        items = []
-        for i, c in enumerate(self._columns):
+    def _cells(self, df: DataFrame) -> DataFrame:
+        """The rows with a key, as ``k`` and an array of the compared values."""
+        cells = []
+        for c in self._columns:
             e_type, a_type = _value_type(self.expected, self.actual, c)
             value, data_type = quoted(c), e_type
             if e_type != a_type:
                 data_type = self._common_type(c)
                 value = value if data_type == "string" else value.cast(data_type)
-            items.append(F.struct(F.lit(i).alias("i"), render_text(value, data_type).alias("v")))
-        return df.where(quoted(k).isNotNull()).select(quoted(k).alias("k"), F.inline(F.array(*items)))
+            cells.append(render_text(value, data_type))
+        k = quoted(self.key)
+        return df.where(k.isNotNull()).select(k.alias("k"), F.array(*cells).alias("cells"))
 
     def exceptions(self) -> DataFrame:
         """Long exception rows ``(key, column_name, expected_value, actual_value)``."""
         if not self._columns:
             return self._empty_exceptions()
-        e_long = self._long(self.expected)
-        a_long = self._long(self.actual)
-        grouped = (
-            e_long.select("k", "i", "v", F.lit(1).alias("in_e"), F.lit(0).alias("in_a"))
-            .unionByName(a_long.select("k", "i", "v", F.lit(0).alias("in_e"), F.lit(1).alias("in_a")))
-            .groupBy("k", "i", "v")
-            .agg(F.max("in_e").alias("in_e"), F.max("in_a").alias("in_a"))
+        expected, actual = self._cells(self.expected), self._cells(self.actual)
+        e_rows = expected.groupBy("k").agg(F.min("cells").alias("e"), F.max("cells").alias("e_high"))
+        a_rows = actual.groupBy("k").agg(
+            F.min("cells").alias("a"), F.max("cells").alias("a_high"), F.count(F.lit(1)).alias("copies")
+        )
+        keys = e_rows.join(a_rows, "k")
+        single = (F.col("e") == F.col("e_high")) & (F.col("a") == F.col("a_high")) & (F.col("copies") <= FEW_COPIES)
+        differing = F.expr(
+            "filter(transform(e, (v, i) -> struct(i, v AS expected_value, a[i] AS actual_value)), "
+            "c -> NOT (c.expected_value <=> c.actual_value))"
         )
-        unmatched = grouped.where((F.col("in_e") == 1) & (F.col("in_a") == 0)).select(
-            "k", "i", F.col("v").alias("expected_value")
+        found = (
+            keys.where(single & (F.col("e") != F.col("a")))
+            .select("k", "copies", F.inline(differing))
+            .select("k", "i", "expected_value", "actual_value", F.explode(F.expr("sequence(1, int(copies))")))
+            .drop("col")
         )
-        actual_values = a_long.select("k", "i", F.col("v").alias("actual_value"))
+        several = keys.where(~single).select("k")
+        rest = _exceptions_by_value(expected.join(several, "k", "left_semi"), actual.join(several, "k", "left_semi"))
         names = F.array(*[F.lit(c) for c in self._columns])
-        return unmatched.join(actual_values, ["k", "i"]).select(
+        return found.unionByName(rest).select(
             F.col("k").alias(self.key),
             F.element_at(names, F.col("i") + 1).alias("column_name"),
             "expected_value",
@@ -231,6 +243,20 @@ class Reconciliation:
         return per_column.unionByName(marker)
 
 
+def _exceptions_by_value(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """Exceptions ``(k, i, expected_value, actual_value)`` of keys with any number of rows, cell by cell."""
+    e_long = expected.select("k", F.posexplode("cells").alias("i", "v"))
+    a_long = actual.select("k", F.posexplode("cells").alias("i", "v"))
+    grouped = (
+        e_long.withColumns({"in_e": F.lit(1), "in_a": F.lit(0)})
+        .unionByName(a_long.withColumns({"in_e": F.lit(0), "in_a": F.lit(1)}))
+        .groupBy("k", "i", "v")
+        .agg(F.max("in_e").alias("in_e"), F.max("in_a").alias("in_a"))
+    )
+    unmatched = grouped.where("in_e = 1 AND in_a = 0").select("k", "i", F.col("v").alias("expected_value"))
+    return unmatched.join(a_long.withColumnRenamed("v", "actual_value"), ["k", "i"])
+
+
 def with_marker(exceptions: DataFrame, key: str) -> DataFrame:
     """Append one all-``NO EXCEPTIONS`` row when ``exceptions`` is empty.
 

@@ -296,14 +296,20 @@ def common_columns(spark: SparkSession, folder: str) -> DataFrame:
 # ---- reconciliation ---------------------------------------------------------
 
 
-def _account_rec(spark: SparkSession, folder: str):
+def _account_rec(spark: SparkSession, folder: str, stage: bool = False):
+    """Expected against actual accounts; ``stage`` writes the expected ones first, for reports that read them twice."""
     tables = _tables(spark, folder)
+    if stage:
+        return audit.account_reconciliation(tables, transform_account(spark, folder))
     audit.account_code_maps(tables).validate()
     return audit.account_reconciliation(tables)
 
 
-def _customer_rec(spark: SparkSession, folder: str):
+def _customer_rec(spark: SparkSession, folder: str, stage: bool = False):
+    """Expected against actual customers (see ``_account_rec``)."""
     tables = _tables(spark, folder)
+    if stage:
+        return audit.customer_reconciliation(tables, transform_customer(spark, folder))
     audit.customer_code_maps(tables).validate()
     return audit.customer_reconciliation(tables)
 
@@ -342,17 +348,17 @@ def account_completeness_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_exception_report(spark: SparkSession, folder: str) -> DataFrame:
     """Account column exceptions, or one NO EXCEPTIONS row when every compared column matched."""
-    return write_exceptions(_account_rec(spark, folder), new_run_folder(spark, "account-exceptions"))
+    return write_exceptions(_account_rec(spark, folder, stage=True), new_run_folder(spark, "account-exceptions"))
 
 
 def account_exception_sample(spark: SparkSession, folder: str) -> DataFrame:
     """At most 100 account exceptions per column, first by account number, expected and actual text."""
-    return _published(_account_rec(spark, folder).exception_sample(), "core_account_sample")
+    return _published(_account_rec(spark, folder, stage=True).exception_sample(), "core_account_sample")
 
 
 def account_exception_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Account exception report rows per column; a clean run gives ('NO EXCEPTIONS', 1)."""
-    return _published(_account_rec(spark, folder).exception_summary(), "core_account_grouped")
+    return _published(_account_rec(spark, folder, stage=True).exception_summary(), "core_account_grouped")
 
 
 def missing_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,17 +383,17 @@ def customer_completeness_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_exception_report(spark: SparkSession, folder: str) -> DataFrame:
     """Customer column exceptions, or one NO EXCEPTIONS row when every compared column matched."""
-    return write_exceptions(_customer_rec(spark, folder), new_run_folder(spark, "customer-exceptions"))
+    return write_exceptions(_customer_rec(spark, folder, stage=True), new_run_folder(spark, "customer-exceptions"))
 
 
 def customer_exception_sample(spark: SparkSession, folder: str) -> DataFrame:
     """At most 100 customer exceptions per column, first by customer number, expected and actual text."""
-    return _published(_customer_rec(spark, folder).exception_sample(), "core_customer_sample")
+    return _published(_customer_rec(spark, folder, stage=True).exception_sample(), "core_customer_sample")
 
 
 def customer_exception_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Customer exception report rows per column; a clean run gives ('NO EXCEPTIONS', 1)."""
-    return _published(_customer_rec(spark, folder).exception_summary(), "core_customer_grouped")
+    return _published(_customer_rec(spark, folder, stage=True).exception_summary(), "core_customer_grouped")
 
 
 def approx_completeness_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -415,7 +421,7 @@ def migration_audit_account(spark: SparkSession, folder: str) -> DataFrame:
 
 def exception_share_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     """Per branch and column: migrated accounts with an exception, and their share."""
-    rec = _account_rec(spark, folder)
+    rec = _account_rec(spark, folder, stage=True)
     return controls.exception_share(rec.exceptions(), rec.expected, rec.actual, account.KEY, "branch_code")
 
 
@@ -619,7 +625,7 @@ def uploaded_accounts_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_exception_share_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     """Per target branch and compared column: migrated customers with an exception, and their share."""
-    rec = _customer_rec(spark, folder)
+    rec = _customer_rec(spark, folder, stage=True)
     return controls.exception_share(
         rec.exceptions(), rec.expected, rec.actual, customer.KEY, "local_branch", unit="customers"
     )
@@ -643,9 +649,9 @@ def owner_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_exception_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Per compared account column and (expected, actual) pair: accounts carrying it and report rows."""
-    return controls.exception_patterns(_account_rec(spark, folder).exceptions(), account.KEY)
+    return controls.exception_patterns(_account_rec(spark, folder, stage=True).exceptions(), account.KEY)
 
 
 def customer_exception_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Per compared customer column and (expected, actual) pair: customers carrying it and report rows."""
-    return controls.exception_patterns(_customer_rec(spark, folder).exceptions(), customer.KEY)
+    return controls.exception_patterns(_customer_rec(spark, folder, stage=True).exceptions(), customer.KEY)
