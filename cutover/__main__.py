@@ -2,7 +2,7 @@
 
     python -m cutover audit     --tables <folder> --out <folder> --entity account [--database db]
     python -m cutover extract   --tables <folder> --out <folder> --entity customer
-    python -m cutover transform --tables <folder> --out <folder> --entity account [--files 200]
+    python -m cutover transform --tables <folder> --out <folder> --entity account [--files 200] [--keep-rows] [--code-map <path>]
     python -m cutover query     --tables <folder> --out <folder> --name unmapped_codes
 
 ``--tables`` holds the migration's tables as ``<name>.parquet``. The session is
@@ -28,6 +28,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--entity", choices=["customer", "account"], default="account")
     parser.add_argument("--database", help="catalog database to publish reports into")
     parser.add_argument("--files", type=int, help="fixed number of output files for the transform stage")
+    parser.add_argument("--keep-rows", action="store_true", help="fail the transform if a lookup would multiply rows")
+    parser.add_argument("--code-map", help="Parquet code map to use in place of the one among the tables")
     parser.add_argument("--name", help="job name from cutover.plans.queries, for the query stage")
     args = parser.parse_args(argv)
 
@@ -36,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     from cutover.sources.tables import TableSet
 
     spark = SparkSession.builder.appName(f"cutover-{args.stage}").getOrCreate()
-    tables = TableSet(spark, args.tables)
+    tables = TableSet(spark, args.tables, {"code_map": args.code_map} if args.code_map else None)
     out = args.out.rstrip("/")
     if args.stage == "audit":
         run = audit.run_account_audit if args.entity == "account" else audit.run_customer_audit
@@ -48,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
             extract.run_customer_extract(tables, f"{out}/split")
     elif args.stage == "transform":
         run = audit.run_account_transform if args.entity == "account" else audit.run_customer_transform
-        run(tables, f"{out}/expected", args.files)
+        run(tables, f"{out}/expected", args.files, args.keep_rows)
     else:
         if not args.name or not hasattr(queries, args.name):
             parser.error("--name must be a job of cutover.plans.queries")

@@ -110,3 +110,26 @@ def exception_patterns(exceptions: DataFrame, key: str) -> DataFrame:
     return per_key.groupBy("column_name", "expected_value", "actual_value").agg(
         F.count(F.col("__k")).alias("keys"), F.sum("__n").cast("bigint").alias("rows")
     )
+
+
+def compare_exceptions(earlier: DataFrame, current: DataFrame, key: str) -> DataFrame:
+    """What became of each (key, column) with exceptions between two runs: ``FIXED``, ``NEW``, ``CHANGED`` or ``REMAINS``.
+
+    A column changed if its distinct pairs of expected and actual values did; NULL
+    equals NULL. Both reports are tagged and aggregated together, first by pair and then
+    by column, so repeats and row order don't matter and no list is built.
+    """
+    values = [quoted(key).alias(key), "column_name", "expected_value", "actual_value"]
+    tagged = earlier.select(*values, F.lit(True).alias("__old")).unionByName(current.select(*values, F.lit(False).alias("__old")))
+    pairs = tagged.groupBy(*[quoted(c) for c in (key, "column_name", "expected_value", "actual_value")]).agg(
+        F.bool_or("__old").alias("__before"), F.bool_or(~F.col("__old")).alias("__after")
+    )
+    columns = pairs.groupBy(quoted(key), "column_name").agg(
+        F.bool_or("__before").alias("__was"),
+        F.bool_or("__after").alias("__is"),
+        F.bool_and(F.col("__before") & F.col("__after")).alias("__same"),
+    )
+    status = (
+        F.when(~F.col("__is"), "FIXED").when(~F.col("__was"), "NEW").when(F.col("__same"), "REMAINS").otherwise("CHANGED")
+    )
+    return columns.select(quoted(key), "column_name", status.alias("status"))

@@ -1,15 +1,13 @@
-"""Crosswalk analysis: conflicting targets and chains of links.
+"""Crosswalk analysis: conflicting targets, chains of links, and re-keying along them.
 
 A crosswalk maps a legacy customer number to a target number. Written by hand,
 it can map one source to several targets, and a target can itself be a mapped
-source, forming chains and cycles. ``resolve_chains`` walks every source to a
-fixed point on Spark. Each round advances all open walks by one link with a
-join, and a long-format visited set ``(start, node)`` detects cycles without
-building per-walk lists. Real crosswalks have short chains, so this finishes in
-a few rounds. Walks still open after ``direct_rounds`` rounds are finished by
-pointer doubling over the link graph, which needs about ``2 log2(nodes)``
-rounds whatever the chain length. Every round's state is checkpointed, so
-lineage stays short and a lost executor costs one round.
+source, forming chains and cycles. ``resolve_chains`` finds where every source's
+chain ends by pointer doubling: each round, a walk takes over the steps of the
+number that it has reached, so chains of any length take about ``log2(length)``
+rounds. Walks that have ended are written once and then only looked up. Walks are
+endless, and so lead into a cycle, once a round ends none of them. Every round is
+checkpointed, so lineage stays short and a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -31,198 +29,115 @@ def crosswalk_conflicts(crosswalk: DataFrame, source: str = "source_customer", d
     return conflicting_targets(crosswalk, [source], dest)
 
 
-def resolve_chains(
-    crosswalk: DataFrame,
-    source: str = "source_customer",
-    dest: str = "dest_customer",
-    direct_rounds: int = 16,
-) -> DataFrame:
+def resolve_chains(crosswalk: DataFrame, source: str = "source_customer", dest: str = "dest_customer") -> DataFrame:
     """Follow links from every distinct non-NULL source to its final number.
 
     Links are the distinct ``(source, dest)`` pairs with both parts set. From
     the current number: no link gives ``RESOLVED`` with that number; two or more
     give ``CONFLICT``; a single link to a number already visited on this walk
     (start included) gives ``CYCLE``; otherwise the walk follows it. ``hops``
-    counts links followed. Runs one small job per round until no walk is open,
-    switching to pointer doubling after ``direct_rounds`` rounds.
+    counts links followed.
     """
-    spark = crosswalk.sparkSession
-    work_root(spark)
+    work_root(crosswalk.sparkSession)
     s, d = quoted(resolve(crosswalk, source)), quoted(resolve(crosswalk, dest))
-    links = crosswalk.where(s.isNotNull() & d.isNotNull()).select(s.alias("src"), d.alias("dst")).distinct()
-    nodes = links.groupBy(F.col("src").alias("node")).agg(
-        F.count(F.lit(1)).alias("deg"), F.max("dst").alias("nxt")
+    # Distinct targets are one, several or none exactly if the lowest and the highest are equal, differ or are NULL.
+    sources = (
+        crosswalk.where(s.isNotNull())
+        .groupBy(s.alias("node"))
+        .agg(F.min(d).alias("next"), (F.min(d) != F.max(d)).alias("several"))
+        .checkpoint()
     )
-    starts = crosswalk.where(s.isNotNull()).select(s.alias("start")).distinct()
-    state = starts.select(
-        "start",
-        F.col("start").alias("cur"),
-        F.lit(0).alias("hops"),
-        F.lit(None).cast("string").alias("status"),
-        F.lit(None).cast("string").alias("final"),
-    ).checkpoint()
-    visited = starts.select("start", F.col("start").alias("node")).checkpoint()
-    rounds = 0
-    while not state.where(F.col("status").isNull()).isEmpty():
-        if rounds >= direct_rounds:
-            walked = _walk_by_doubling(links, nodes)
-            open_starts = state.where(F.col("status").isNull()).select("start")
-            finished = state.where(F.col("status").isNotNull())
-            known = F.col("node").isNotNull()
-            rest = open_starts.join(walked, F.col("start") == F.col("node"), "left").select(
-                "start",
-                F.lit(None).cast("string").alias("cur"),
-                F.when(known, F.col("hops")).otherwise(F.lit(0)).alias("hops"),
-                F.when(known, F.col("status")).otherwise(F.lit(RESOLVED)).alias("status"),
-                F.when(known, F.col("final")).otherwise(F.col("start")).alias("final"),
-            )
-            state = finished.unionByName(rest)
-            break
-        rounds += 1
-        open_walks = state.where(F.col("status").isNull())
-        step = open_walks.join(nodes, F.col("cur") == F.col("node"), "left")
-        resolved = step.where(F.col("deg").isNull()).select(
-            "start", "cur", "hops", F.lit(RESOLVED).alias("status"), F.col("cur").alias("final")
-        )
-        conflict = step.where(F.col("deg") >= 2).select(
-            "start", "cur", "hops", F.lit(CONFLICT).alias("status"), F.lit(None).cast("string").alias("final")
-        )
-        moving = step.where(F.col("deg") == 1).select("start", "cur", "hops", "nxt")
-        seen = visited.select(F.col("start").alias("v_start"), F.col("node").alias("v_node"))
-        revisit = (F.col("start") == F.col("v_start")) & (F.col("nxt") == F.col("v_node"))
-        cycle = moving.join(seen, revisit, "left_semi").select(
-            "start", "cur", "hops", F.lit(CYCLE).alias("status"), F.lit(None).cast("string").alias("final")
-        )
-        advanced = moving.join(seen, revisit, "left_anti").select(
-            "start",
-            F.col("nxt").alias("cur"),
-            (F.col("hops") + 1).alias("hops"),
-            F.lit(None).cast("string").alias("status"),
-            F.lit(None).cast("string").alias("final"),
-        )
-        finished = state.where(F.col("status").isNotNull())
-        new_state = finished.unionByName(resolved).unionByName(conflict).unionByName(cycle).unionByName(advanced)
-        new_visited = visited.unionByName(advanced.select("start", F.col("cur").alias("node")))
-        state = new_state.checkpoint()
-        visited = new_visited.checkpoint()
-    return state.select(
-        F.col("start").alias(source),
-        F.col("final").alias("final_customer"),
-        F.col("hops").cast("int").alias("hops"),
-        "status",
+    ended, endless = _ends(sources.where("next IS NOT NULL AND NOT several").select("node", "next"))
+    torn = sources.where("several").select(F.col("node").alias("end"), F.lit(True).alias("several"))
+    walked = ended.join(torn, "end", "left").select("node", "end", "hops", F.coalesce("several", F.lit(False)).alias("several"))
+    still = sources.where("next IS NULL OR several").select(
+        "node", F.col("node").alias("end"), F.lit(0).cast("long").alias("hops"), F.coalesce("several", F.lit(False)).alias("several")
+    )
+    found = walked.unionByName(still).select(
+        "node",
+        F.when(~F.col("several"), F.col("end")).alias("final"),
+        "hops",
+        F.when(F.col("several"), CONFLICT).otherwise(RESOLVED).alias("status"),
+    )
+    if endless is not None:
+        cycles = _cycle_hops(endless).select("node", F.lit(None).cast("string").alias("final"), "hops", F.lit(CYCLE).alias("status"))
+        found = found.unionByName(cycles)
+    return found.select(
+        F.col("node").alias(source), F.col("final").alias("final_customer"), F.col("hops").cast("int").alias("hops"), "status"
     )
 
 
-def _walk_by_doubling(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The walk result of every node with exactly one link, by pointer doubling.
+def _ends(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Where the walk from each node of ``links (node, next)`` ends, and the links of the nodes whose walk doesn't.
 
-    Phase one jumps 2^k links at a time until every walk that ends at a node
-    with no link or with several links has found it, keeping the smallest
-    node number seen in each window. Walks that never end lie in a cycle:
-    after enough rounds they stand on the cycle, whose smallest node names it
-    and whose size is its length. Phase two measures each such walk's
-    distance to its cycle. A walk entering a cycle stops when its next link
-    would revisit a node, so its hops are that distance plus the cycle length
-    minus one. Nodes with no link or several links stop at once. Output:
-    ``node, hops, status, final``; a number with no link at all is absent.
+    Each node has one link. A walk ends at the first number that is no node, after ``hops`` links.
     """
-    all_nodes = links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
-    info = all_nodes.join(nodes, "node", "left").select(
-        "node", F.coalesce(F.col("deg"), F.lit(0)).alias("deg"), "nxt"
-    ).checkpoint()
-    total = info.count()
-    rounds = max(1, (total + 1).bit_length())
-    single = info.where(F.col("deg") == 1)
-    stops = info.where(F.col("deg") != 1).select("node", "deg")
-
-    # Phase one: (to, d, done, mn) = position after 2^k links or at a stop.
-    stop_of = stops.select(F.col("node").alias("s_node"), F.lit(True).alias("s_stop"))
-    state = (
-        single.join(stop_of, F.col("nxt") == F.col("s_node"), "left")
-        .select(
-            "node",
-            F.col("nxt").alias("to"),
-            F.lit(1).cast("long").alias("d"),
-            F.coalesce(F.col("s_stop"), F.lit(False)).alias("done"),
-            F.col("node").alias("mn"),
-        )
+    nodes = links.select(F.col("node").alias("known"), F.lit(True).alias("open"))
+    walks = (
+        links.join(nodes, F.col("next") == F.col("known"), "left")
+        .select("node", F.col("next").alias("end"), F.lit(1).cast("long").alias("hops"), F.coalesce("open", F.lit(False)).alias("open"))
         .checkpoint()
     )
-    for _ in range(rounds):
-        step = state.select(
-            F.col("node").alias("j_node"), F.col("to").alias("j_to"), F.col("d").alias("j_d"),
-            F.col("done").alias("j_done"), F.col("mn").alias("j_mn"),
+    ended, going = walks.where("NOT open"), walks.where("open")
+    while not going.isEmpty():
+        ahead = ended.unionByName(going).select(
+            F.col("node").alias("end"), F.col("end").alias("far"), F.col("hops").alias("more"), F.col("open").alias("further")
         )
-        joined = state.join(step, (~F.col("done")) & (F.col("to") == F.col("j_node")), "left")
-        moved = F.col("j_node").isNotNull()
-        state = joined.select(
-            "node",
-            F.when(moved, F.col("j_to")).otherwise(F.col("to")).alias("to"),
-            (F.col("d") + F.when(moved, F.col("j_d")).otherwise(F.lit(0))).alias("d"),
-            F.when(moved, F.col("j_done")).otherwise(F.col("done")).alias("done"),
-            F.when(moved, F.least(F.col("mn"), F.col("j_mn"))).otherwise(F.col("mn")).alias("mn"),
+        walks = going.drop("open").join(ahead, "end").select(
+            "node", F.col("far").alias("end"), (F.col("hops") + F.col("more")).alias("hops"), F.col("further").alias("open")
         ).checkpoint()
+        new = walks.where("NOT open")
+        if new.isEmpty():
+            return ended.drop("open"), links.join(going.select("node"), "node", "left_semi")
+        ended, going = ended.unionByName(new), walks.where("open")
+    return ended.drop("open"), None
 
-    ended = state.where(F.col("done")).join(
-        stops.select(F.col("node").alias("t_node"), F.col("deg").alias("t_deg")), F.col("to") == F.col("t_node")
-    ).select(
-        "node",
-        F.col("d").cast("int").alias("hops"),
-        F.when(F.col("t_deg") == 0, F.lit(RESOLVED)).otherwise(F.lit(CONFLICT)).alias("status"),
-        F.when(F.col("t_deg") == 0, F.col("to")).alias("final"),
-    )
 
-    # Cycle nodes: where the open walks stand after enough doubling rounds.
-    looping = state.where(~F.col("done"))
-    on_cycle = looping.select(F.col("to").alias("c_node")).distinct()
-    cycle_of = (
-        on_cycle.join(state.select(F.col("node").alias("c_node"), F.col("mn").alias("cid")), "c_node")
-        .checkpoint()
-    )
-    lengths = cycle_of.groupBy("cid").agg(F.count(F.lit(1)).alias("length"))
-
-    # Phase two: distance from each looping node to the first cycle node.
-    at_cycle = cycle_of.select(F.col("c_node").alias("a_node"), F.lit(True).alias("a_on"))
-    reach = (
-        looping.select("node").join(single.select("node", "nxt"), "node")
-        .join(at_cycle.withColumnRenamed("a_on", "self_on"), F.col("node") == F.col("a_node"), "left")
-        .drop("a_node")
-        .join(at_cycle, F.col("nxt") == F.col("a_node"), "left")
-        .select(
-            "node",
-            F.when(F.col("self_on"), F.col("node")).otherwise(F.col("nxt")).alias("to"),
-            F.when(F.col("self_on"), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("d"),
-            (F.coalesce(F.col("self_on"), F.lit(False)) | F.coalesce(F.col("a_on"), F.lit(False))).alias("done"),
-        )
-        .checkpoint()
-    )
-    for _ in range(rounds):
-        step = reach.select(
-            F.col("node").alias("j_node"), F.col("to").alias("j_to"), F.col("d").alias("j_d"),
-            F.col("done").alias("j_done"),
-        )
-        joined = reach.join(step, (~F.col("done")) & (F.col("to") == F.col("j_node")), "left")
-        moved = F.col("j_node").isNotNull()
-        reach = joined.select(
-            "node",
-            F.when(moved, F.col("j_to")).otherwise(F.col("to")).alias("to"),
-            (F.col("d") + F.when(moved, F.col("j_d")).otherwise(F.lit(0))).alias("d"),
-            F.when(moved, F.col("j_done")).otherwise(F.col("done")).alias("done"),
-        ).checkpoint()
-    cycled = (
-        reach.join(cycle_of, F.col("to") == F.col("c_node"))
-        .join(lengths, "cid")
-        .select(
-            "node",
-            (F.col("d") + F.col("length") - 1).cast("int").alias("hops"),
-            F.lit(CYCLE).alias("status"),
-            F.lit(None).cast("string").alias("final"),
-        )
+def _cycle_hops(links: DataFrame) -> DataFrame:
+    """Links that a walk follows, from each node of ``links``, before the next one would lead to a number seen before.
+
+    All walks lead into cycles. After as many steps as there are nodes each stands on its cycle, which is
+    named by its lowest number. A walk follows the links to its cycle, and all but one of the cycle's.
+    """
+    links = links.checkpoint()
+    steps = links.select("node", F.col("next").alias("at"), F.least("node", "next").alias("lowest"))
+    for _ in range(links.count().bit_length()):
+        ahead = steps.select(F.col("node").alias("at"), F.col("at").alias("far"), F.col("lowest").alias("low"))
+        steps = steps.join(ahead, "at").select("node", F.col("far").alias("at"), F.least("lowest", "low").alias("lowest")).checkpoint()
+    on_cycle = steps.select(F.col("at").alias("node")).distinct().join(steps, "node").select("node", "lowest").checkpoint()
+    lengths = on_cycle.groupBy("lowest").agg(F.count(F.lit(1)).alias("length"))
+    sized = on_cycle.join(lengths, "lowest").select("node", (F.col("length") - 1).alias("around"))
+    to_cycle, _ = _ends(links.join(on_cycle, "node", "left_anti"))
+    tails = to_cycle.join(sized.withColumnRenamed("node", "end"), "end").select("node", (F.col("hops") + F.col("around")).alias("hops"))
+    return tails.unionByName(sized.withColumnRenamed("around", "hops"))
+
+
+def rekey_resolved(
+    df: DataFrame,
+    key: str,
+    crosswalk: DataFrame,
+    source: str = "source_customer",
+    dest: str = "dest_customer",
+) -> DataFrame:
+    """Re-key to the final numbers of crosswalk chains; one row for each row of ``df``.
+
+    The old number comes first, as ``source_customer``, then ``resolution`` (the
+    status of its chain, NULL without one) and ``one_hop_differs``: whether following
+    single links (see ``cutover.operators.lookup.rekey``) gives any row of that number
+    another one. Cycles, conflicts and unmapped numbers keep the old number.
+    """
+    k = resolve(df, key)
+    s, d = quoted(resolve(crosswalk, source)), quoted(resolve(crosswalk, dest))
+    one_hop = F.coalesce(d, s)
+    hops = crosswalk.where(s.isNotNull()).groupBy(s.alias("__old")).agg(F.min(one_hop).alias("__low"), F.max(one_hop).alias("__high"))
+    final = resolve_chains(crosswalk, source, dest).select(
+        F.col(source).alias("__old"), F.col("status").alias("__status"), F.coalesce("final_customer", source).alias("__new")
     )
-    stopped = stops.select(
-        "node",
-        F.lit(0).alias("hops"),
-        F.when(F.col("deg") == 0, F.lit(RESOLVED)).otherwise(F.lit(CONFLICT)).alias("status"),
-        F.when(F.col("deg") == 0, F.col("node")).alias("final"),
+    mapped = final.join(hops, "__old").withColumn("__differs", (F.col("__low") != F.col("__new")) | (F.col("__high") != F.col("__new")))
+    joined = df.join(mapped, quoted(k) == F.col("__old"), "left")
+    return joined.select(
+        quoted(k).alias("source_customer"),
+        F.col("__status").alias("resolution"),
+        F.coalesce("__differs", F.lit(False)).alias("one_hop_differs"),
+        *[F.coalesce("__new", quoted(c)).alias(c) if c == k else quoted(c) for c in df.columns],
     )
-    return ended.unionByName(cycled).unionByName(stopped)

@@ -109,15 +109,32 @@ class CodeMaps:
         )
 
 
+def clean_code_map(code_map: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The map with one row per domain and source code, and the rows of codes that have several non-NULL targets.
+
+    Rows without a source code are dropped, identical ones count once, and a NULL target
+    yields to another one. Chains stay as they are.
+    """
+    codes = code_map.where(F.col("src_code").isNotNull()).groupBy("domain", "src_code")
+    targets = codes.agg(F.max("dst_code").alias("dst_code"), (F.min("dst_code") != F.max("dst_code")).alias("torn"))
+    torn = targets.where("torn").select("domain", "src_code")
+    conflicts = code_map.join(torn, ["domain", "src_code"], "left_semi").select("domain", "src_code", "dst_code").distinct()
+    return targets.drop("torn"), conflicts
+
+
 def remap(df: DataFrame, columns: str | Iterable[str], mapping: DataFrame) -> DataFrame:
     """Pass each column through a one-hop ``(src, dst)`` mapping.
 
     A value equal to some ``src`` takes its ``dst`` (even NULL); other values
     and NULLs are kept. ``mapping`` must be unique by ``src`` (see ``CodeMaps``).
+    Codes are text: a column of another type is refused, as 7 and '007' would never meet.
     """
     out = df
+    types = dict(df.dtypes)
     for name in as_list(columns):
         c = resolve(out, name)
+        if types[c] != "string":
+            raise TypeError(f"column {c!r} holds {types[c]}, not text, and can't take codes")
         hs, hd, hh = helper_name(out, "src"), helper_name(out, "dst"), helper_name(out, "hit")
         m = mapping.select(F.col("src").alias(hs), F.col("dst").alias(hd), F.lit(True).alias(hh))
         joined = out.join(m, F.col(c) == F.col(hs), "left")

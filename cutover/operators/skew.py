@@ -18,6 +18,10 @@ do not guarantee. So the joins that meet hot keys salt them explicitly:
    nothing; their salt is the hash itself, which spreads them over all tasks.
 
 Results equal those of the plain left join, row for row.
+
+``grid_join`` is for keys that may be hot on both sides, where every pair of rows is
+wanted: it cuts both sides of such a key into parts, and each task pairs one part of
+either side.
 """
 
 from __future__ import annotations
@@ -103,3 +107,25 @@ def salted_left_join(
     cond = (quoted(left_key) == quoted(right_key)) & (F.col(ls) == F.col(rs))
     joined = salted_left.join(salted_right, cond, "left").drop(rs)
     return joined if salt_column else joined.drop(ls)
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, key: str, share: float = HOT_SHARE, part_rows: int = 10_000
+) -> DataFrame:
+    """All pairs of rows that are equal in the column ``key``, hot keys spread over several tasks on both sides.
+
+    A key with at least ``share`` of a side's rows, and more than ``part_rows`` of them, is cut into
+    parts of about that many rows there; each part meets every part of the other side.
+    """
+    parts_l, parts_r = (hot_values(df, quoted(key), share, part_rows).withColumnRenamed("salts", n) for df, n in ((left, "__parts_l"), (right, "__parts_r")))
+    # At most 1/share keys are hot on each side, so the list is small by construction.
+    hot = F.broadcast(parts_l.join(parts_r, "value", "full").withColumnRenamed("value", key))
+    cut = [F.coalesce(n, F.lit(1)).cast("long") for n in ("__parts_l", "__parts_r")]
+
+    def dealt(df: DataFrame, own: int) -> DataFrame:
+        part = F.pmod(F.xxhash64(*[quoted(c) for c in df.columns]), cut[own])
+        met = F.explode(F.sequence(F.lit(0).cast("long"), cut[1 - own] - 1))
+        names = ("__l", "__r") if own == 0 else ("__r", "__l")
+        return df.join(hot, key, "left").withColumn(names[0], part).withColumn(names[1], met).drop("__parts_l", "__parts_r")
+
+    return dealt(left, 0).join(dealt(right, 1), [key, "__l", "__r"]).drop("__l", "__r")

@@ -114,9 +114,12 @@ def expected_accounts(
     status_gl: DataFrame,
     hot_share: float = HOT_SHARE,
     min_hot_rows: int = MIN_HOT_ROWS,
+    rekey_owners: bool = True,
 ) -> DataFrame:
     """All twelve account rules in order; returns the legacy account columns.
 
+    ``rekey_owners=False`` leaves step 9 out, so that accounts keep their owners' legacy numbers.
+
     ``hot_share`` and ``min_hot_rows`` decide which owners are salted in the
     two owner joins (see ``cutover.operators.skew``).
     """
@@ -134,7 +137,8 @@ def expected_accounts(
     df = remap(df, ["ccy", "limit_ccy"], maps.mapping("CCY"))
     df = remap(df, "acc_status", maps.mapping("STATUS"))
     df = refresh_ledger_lines(df, status_gl)
-    df = rekey(df, OWNER, crosswalk, hot=hot, spread_by=[KEY], salt_column=OWNER_SALT)
+    if rekey_owners:
+        df = rekey(df, OWNER, crosswalk, hot=hot, spread_by=[KEY], salt_column=OWNER_SALT)
     df = fills.blank(df, ATM_COLUMNS)
     df = text.strip_chars(df, ADDRESS_COLUMNS)
     df = fills.backfill(df, "clearing_ac_no", KEY)

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutover.operators import scope
+from cutover.operators.fanout import extra_rows, require_none
 from cutover.operators.lookup import CodeMaps
 from cutover.operators.reconcile import NO_EXCEPTIONS, Reconciliation
 from cutover.plans import account, customer, extract
@@ -45,8 +47,8 @@ def expected_customers(tables: TableSet, stage_folder: str | None = None) -> Dat
     )
 
 
-def expected_accounts(tables: TableSet) -> DataFrame:
-    """The account rules applied to the legacy account master."""
+def expected_accounts(tables: TableSet, rekey_owners: bool = True) -> DataFrame:
+    """The account rules applied to the legacy account master, with or without their re-key of owners."""
     return account.expected_accounts(
         tables.legacy_account,
         tables.legacy_customer,
@@ -55,19 +57,26 @@ def expected_accounts(tables: TableSet) -> DataFrame:
         tables.class_map,
         tables.account_class,
         tables.status_gl,
+        rekey_owners=rekey_owners,
     )
 
 
-def customer_reconciliation(tables: TableSet, expected: DataFrame | None = None, actual: DataFrame | None = None) -> Reconciliation:
+def customer_reconciliation(
+    tables: TableSet, expected: DataFrame | None = None, actual: DataFrame | None = None, columns: list[str] | None = None
+) -> Reconciliation:
+    """Expected against migrated customers; ``columns`` are compared, by default all that both share."""
     e = expected if expected is not None else expected_customers(tables)
     a = actual if actual is not None else extract.migrated_customers_actual(tables)
-    return Reconciliation(e, a, customer.KEY, table_name="core_customer", exclude=NOT_COMPARED)
+    return Reconciliation(e, a, customer.KEY, columns, table_name="core_customer", exclude=NOT_COMPARED)
 
 
-def account_reconciliation(tables: TableSet, expected: DataFrame | None = None, actual: DataFrame | None = None) -> Reconciliation:
+def account_reconciliation(
+    tables: TableSet, expected: DataFrame | None = None, actual: DataFrame | None = None, columns: list[str] | None = None
+) -> Reconciliation:
+    """Expected against migrated accounts; ``columns`` are compared, by default all that both share."""
     e = expected if expected is not None else expected_accounts(tables)
     a = actual if actual is not None else extract.migrated_accounts_in_scope(tables)
-    return Reconciliation(e, a, account.KEY, table_name="core_account", exclude=NOT_COMPARED)
+    return Reconciliation(e, a, account.KEY, columns, table_name="core_account", exclude=NOT_COMPARED)
 
 
 @dataclass
@@ -110,16 +119,18 @@ def run_customer_audit(tables: TableSet, root: str, database: str | None = None)
     return run
 
 
-def run_account_audit(tables: TableSet, root: str, database: str | None = None) -> AuditRun:
+def run_account_audit(
+    tables: TableSet, root: str, database: str | None = None, rekey_owners: bool = True
+) -> AuditRun:
     """Split, narrow, transform and reconcile accounts, writing every stage under ``root``.
 
-    A conflicting code map fails the job before anything is written.
+    ``rekey_owners=False`` audits a rehearsal that left the owners' numbers alone. A conflicting code map fails the job before anything is written.
     """
     run = AuditRun(root.rstrip("/"))
     spark = tables.spark
     account_code_maps(tables).validate()
     extract.run_account_extract(tables, run.split, run.actual)
-    write_dataset(expected_accounts(tables), run.expected)
+    write_dataset(expected_accounts(tables, rekey_owners), run.expected)
     rec = account_reconciliation(tables, spark.read.parquet(run.expected), spark.read.parquet(run.actual))
     write_reconciliation(rec, run.reports.root, database)
     return run
@@ -133,16 +144,37 @@ def exception_counts(spark: SparkSession, run: AuditRun) -> DataFrame:
     )
 
 
-def run_customer_transform(tables: TableSet, out: str, files: int | None = None) -> str:
+def customer_fan_out(tables: TableSet) -> DataFrame:
+    """Repeated crosswalk sources that would multiply customers (see ``cutover.operators.fanout``)."""
+    found = extra_rows(scope.customers_in_scope(tables.legacy_customer), customer.KEY, tables.customer_xwalk, "source_customer")
+    return found.select(F.lit("CUSTOMER_REKEY").alias("lookup"), "*")
+
+
+def account_fan_out(tables: TableSet) -> DataFrame:
+    """Repeated customers and crosswalk sources that would multiply accounts, each lookup by itself."""
+    accounts = scope.accounts_in_scope(tables.legacy_account)
+    owner = extra_rows(accounts, account.OWNER, tables.legacy_customer, customer.KEY)
+    new_owner = extra_rows(accounts, account.OWNER, tables.customer_xwalk, "source_customer")
+    return owner.select(F.lit("ACCOUNT_OWNER").alias("lookup"), "*").unionByName(
+        new_owner.select(F.lit("ACCOUNT_REKEY").alias("lookup"), "*")
+    )
+
+
+def run_customer_transform(tables: TableSet, out: str, files: int | None = None, keep_rows: bool = False) -> str:
     """Write the expected customers to ``out`` (the transform stage), overwriting.
 
-    The re-keyed rows are staged beside it, in ``<out>_rekeyed``.
+    The re-keyed rows are staged beside it, in ``<out>_rekeyed``. With ``keep_rows`` the job
+    fails, before it writes anything, if a lookup would multiply rows.
     """
+    if keep_rows:
+        require_none(customer_fan_out(tables))
     customer_code_maps(tables).validate()
     return write_dataset(expected_customers(tables, f"{out.rstrip('/')}_rekeyed"), out, files=files)
 
 
-def run_account_transform(tables: TableSet, out: str, files: int | None = None) -> str:
-    """Write the expected accounts to ``out`` (the transform stage), overwriting."""
+def run_account_transform(tables: TableSet, out: str, files: int | None = None, keep_rows: bool = False) -> str:
+    """Write the expected accounts to ``out`` (the transform stage), overwriting; ``keep_rows`` as for customers."""
+    if keep_rows:
+        require_none(account_fan_out(tables))
     account_code_maps(tables).validate()
     return write_dataset(expected_accounts(tables), out, files=files)

@@ -163,7 +163,7 @@ CUSTOMER_COMPARED = [
 ]
 
 
-def _exceptions_cte(e: str, a: str, k: str, columns: list[str]) -> str:
+def exceptions_cte(e: str, a: str, k: str, columns: list[str]) -> str:
     """Per column: distinct (k, c) of migrated E rows minus A's pairs, paired with every A row."""
     parts = []
     for c in columns:
@@ -210,9 +210,9 @@ def _summary_sql(k: str) -> str:
 
 
 _ACC = f"WITH {EXPECTED_ACCOUNTS_CTE},\n{ACTUAL_ACCOUNTS_CTE}"
-_ACC_EX = f"{_ACC},\n{_exceptions_cte('expected_accounts', 'actual_accounts', 'cust_ac_no', ACCOUNT_COMPARED)}\n"
+_ACC_EX = f"{_ACC},\n{exceptions_cte('expected_accounts', 'actual_accounts', 'cust_ac_no', ACCOUNT_COMPARED)}\n"
 _CUS = f"WITH {EXPECTED_CUSTOMERS_CTE},\n{ACTUAL_CUSTOMERS_CTE}"
-_CUS_EX = f"{_CUS},\n{_exceptions_cte('expected_customers', 'actual_customers', 'customer_no', CUSTOMER_COMPARED)}\n"
+_CUS_EX = f"{_CUS},\n{exceptions_cte('expected_customers', 'actual_customers', 'customer_no', CUSTOMER_COMPARED)}\n"
 
 TRANSFORM_CUSTOMER_SQL = f"WITH {EXPECTED_CUSTOMERS_CTE} SELECT * FROM expected_customers"
 TRANSFORM_ACCOUNT_SQL = f"WITH {EXPECTED_ACCOUNTS_CTE} SELECT * FROM expected_accounts"

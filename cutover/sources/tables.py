@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,30 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_code_map_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a code map kept as CSV with a header.
+CODE_MAP_SCHEMA = "src_code string, dst_code string"
 
-    Every field stays a string (no inference), so ``001`` keeps its zeros; an
-    empty field reads as NULL.
+
+def read_code_map_csv(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
+    """Code maps kept as CSV, one file or folder per domain: ``{domain: path}`` gives ``domain, src_code, dst_code``.
+
+    Files have a header and RFC 4180 quoting. Codes are text and come back as they are: leading
+    zeros, case, outer spaces, commas, quotes and line breaks stay. An empty field is NULL, quoted or not.
+    A line with another number of fields fails the job.
     """
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    maps = None
+    for domain, path in files.items():
+        codes = (
+            spark.read.schema(CODE_MAP_SCHEMA)
+            .options(header=True, multiLine=True, escape='"', enforceSchema=False, mode="FAILFAST")
+            .csv(path)
+        )
+        part = codes.select(
+            F.lit(domain).alias("domain"), *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in ("src_code", "dst_code")]
+        )
+        maps = part if maps is None else maps.unionByName(part)
+    if maps is None:
+        return spark.createDataFrame([], f"domain string, {CODE_MAP_SCHEMA}")
+    return maps
 
 
 class TableSet:
@@ -31,14 +49,17 @@ class TableSet:
     Table names follow the bank migration layout: legacy_customer,
     legacy_account, core_customer, core_account, customer_xwalk, baseline_key,
     upload_key, code_map, class_map, account_class and status_gl.
+    ``elsewhere`` gives the paths of tables that replace those of the folder, such
+    as a checked code map.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, elsewhere: Mapping[str, str] | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.elsewhere = dict(elsewhere or {})
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return self.elsewhere.get(name, f"{self.folder}/{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name))

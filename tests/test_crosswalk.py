@@ -3,7 +3,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cutover.operators.crosswalk import crosswalk_conflicts, resolve_chains
+from cutover.operators.crosswalk import crosswalk_conflicts, rekey_resolved, resolve_chains
 
 SCHEMA = "source_customer string, dest_customer string"
 
@@ -33,8 +33,8 @@ def brute_force(pairs):
     return out
 
 
-def resolved(spark, pairs, direct_rounds=16):
-    df = resolve_chains(spark.createDataFrame(pairs, SCHEMA), direct_rounds=direct_rounds)
+def resolved(spark, pairs):
+    df = resolve_chains(spark.createDataFrame(pairs, SCHEMA))
     return {r.source_customer: (r.final_customer, r.hops, r.status) for r in df.collect()}
 
 
@@ -50,7 +50,6 @@ def test_chain_cycle_conflict_and_null_targets(spark):
     ]
     got = resolved(spark, pairs)
     assert got == brute_force(pairs)
-    assert resolved(spark, pairs, direct_rounds=0) == got
     assert got["a"] == ("c", 2, "RESOLVED")
     assert got["x"] == (None, 1, "CYCLE")
     assert got["p"] == (None, 2, "CYCLE")
@@ -58,26 +57,17 @@ def test_chain_cycle_conflict_and_null_targets(spark):
     assert got["z"] == ("z", 0, "RESOLVED")
 
 
-@settings(max_examples=10, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from("abcdef"), st.sampled_from(list("abcdef") + [None])), max_size=10))
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from("abcdefgh"), st.sampled_from(list("abcdefgh") + [None])), max_size=12))
 def test_matches_brute_force(spark, pairs):
     assert resolved(spark, pairs) == brute_force(pairs)
 
 
-@settings(max_examples=8, deadline=None)
-@given(
-    st.lists(st.tuples(st.sampled_from("abcdefgh"), st.sampled_from(list("abcdefgh") + [None])), max_size=12),
-    st.sampled_from([0, 1, 2]),
-)
-def test_pointer_doubling_matches_brute_force(spark, pairs, direct_rounds):
-    assert resolved(spark, pairs, direct_rounds) == brute_force(pairs)
-
-
 def test_long_chain_and_long_cycle_by_doubling(spark):
     chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(40)]
     ring = [(f"r{i:02d}", f"r{(i + 1) % 9:02d}") for i in range(9)] + [("t0", "t1"), ("t1", "r04")]
     pairs = chain + ring
-    got = resolved(spark, pairs, direct_rounds=2)
+    got = resolved(spark, pairs)
     assert got == brute_force(pairs)
     assert got["n000"] == ("n040", 40, "RESOLVED")
     assert got["t0"] == (None, 2 + 9 - 1, "CYCLE")
@@ -87,3 +77,22 @@ def test_conflicts_count_null_as_a_target(spark):
     df = spark.createDataFrame([("a", "1"), ("a", None), ("b", "2"), ("b", "2"), ("c", "3"), ("c", "4")], SCHEMA)
     got = {r.source_customer: (r.targets, r.rows) for r in crosswalk_conflicts(df).collect()}
     assert got == {"a": (2, 2), "c": (2, 2)}
+
+
+def test_rekeying_follows_chains_and_never_multiplies_rows(spark):
+    pairs = [("a", "b"), ("b", "c"), ("a", "b"), ("m", "1"), ("m", "2"), ("x", "y"), ("y", "x"), ("s", "t"), ("n", None), ("v", None), ("v", "w")]
+    rows = [("a", 1), ("a", 1), ("b", 2), ("m", 3), ("x", 4), ("s", 5), ("n", 6), ("q", 7), (None, 8), ("v", 9)]
+    got = rekey_resolved(spark.createDataFrame(rows, "customer_no string, n int"), "customer_no", spark.createDataFrame(pairs, SCHEMA))
+    assert got.columns == ["source_customer", "resolution", "one_hop_differs", "customer_no", "n"]
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[4]) == [
+        ("a", "RESOLVED", True, "c", 1),
+        ("a", "RESOLVED", True, "c", 1),
+        ("b", "RESOLVED", False, "c", 2),
+        ("m", "CONFLICT", True, "m", 3),
+        ("x", "CYCLE", True, "x", 4),
+        ("s", "RESOLVED", False, "t", 5),
+        ("n", "RESOLVED", False, "n", 6),
+        ("q", None, False, "q", 7),
+        (None, None, False, None, 8),
+        ("v", "RESOLVED", True, "w", 9),  # its row without a target keeps the old number in one hop
+    ]

@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from cutover.plans import queries
+from cutover.plans import followups, prechecks, queries
+from cutover.plans.followup_sql import FOLLOWUP_SQL
 from cutover.plans.oracle import ORACLE_SQL
 from oracle_check import compare
 
@@ -29,3 +30,13 @@ def test_job_matches_sql_on_tables_with_odd_rows(spark, data_dir, name):
     if not os.path.isdir(folder):
         pytest.skip("no odd-row copy of the tables")
     assert compare(getattr(queries, name)(spark, folder), folder, ORACLE_SQL[name]) == []
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(FOLLOWUP_SQL))
+def test_followup_matches_sql(spark, data_dir, name, folder):
+    path = os.path.join(data_dir, folder)
+    if not os.path.isdir(path):
+        pytest.skip("no such copy of the tables")
+    job = getattr(followups, name, None) or getattr(prechecks, name)
+    assert compare(job(spark, path), path, FOLLOWUP_SQL[name]) == []
