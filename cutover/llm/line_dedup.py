@@ -1,12 +1,13 @@
 """Deletion of passages that repeat earlier ones, line by line.
 
-Every line gets an id, its hash, so that a text is a sequence of line ids. The
-suffixes of all sequences are grouped by prefix doubling: the name of a run of
-2k lines is made of the names of its two halves. Suffixes that begin with a run
-of one name form an interval of the suffix array whose longest common prefix is
-at least that run; the earliest suffix of the interval keeps its lines and the
-others lose theirs. Names are hashes, not ranks, as only equality counts here: a
-doubling step then needs no sorting across the cluster.
+Every line gets an id, its hash, so that a text is a sequence of line ids. Prefix
+doubling names the runs that begin at each line: a run of 2k lines by the names of its
+two halves. Suffixes whose first RUN lines have one name form an interval of the suffix
+array with a common prefix of at least that length; names that occur once are dropped.
+Adjacent suffixes that lie in such intervals join to maximal repeated runs. The earliest
+suffix of an interval keeps its lines, and the others lose theirs. Names are hashes, not
+ranks, as only equality counts: a doubling step then needs no sorting across the cluster,
+and can be taken within the text.
 """
 
 from __future__ import annotations
@@ -14,20 +15,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cutover.session import work_root
+from cutover.session import new_run_folder
+from cutover.sources.sinks import staged
 
-#: A repeated run of lines is deleted if it has at least so many characters, some forty words.
-LEAST = 200
-#: A line counts as at least so many characters, which bounds the lines of the shortest run that is deleted.
-LINE = 8
-#: A word counts as at least so many characters.
-WORD = 6
-#: Lines end at line feeds, where a sentence begins, and at the lowest hash of every run of WINDOW words, a power of two.
-#: So two copies of a passage have the same lines but for WINDOW words at either end, wherever it is cut out: of more
-#: than 50 words at least 51 - 2 * WINDOW are in whole lines, and as WORD times as many characters they reach LEAST.
-WINDOW = 8
-#: Marks the end of a line while a text is split. The first letter of it is escaped where a text has it.
-_END, _LETTER, _ESCAPED = "\x01\x03", "\x01", "\x01\x02"
+#: Doublings of one line, and so the lines of the runs that are compared.
+DOUBLINGS = 2
+RUN = 2**DOUBLINGS
+#: A repeated passage is deleted if its whole lines have at least so many characters, some twenty words.
+LEAST = 120
+#: Lines end at line feeds, where a sentence begins, after full stops of unspaced scripts, and between words by the letters
+#: that meet there, about every fifth time. So copies of a passage have the same lines, wherever it is cut out.
+ENDS = r"(?<=\n)|(?<=\s)(?=\p{Lu})|(?<=[。！？])|(?<=[sdeo]\s)(?=[a-m])"
 
 
 def _document(key: str, text: str) -> Column:
@@ -35,156 +33,92 @@ def _document(key: str, text: str) -> Column:
     return F.xxhash64(key, text)
 
 
-#: Runs of 1, 2, 4, ... lines that are named; together they reach as many lines as the shortest deleted run can have.
-LEVELS = (LEAST // LINE).bit_length()
-
-
-def _with_lines(rows: DataFrame, text: Column, to: str) -> DataFrame:
-    """Add the lines of a text, each with the white space after it, as an array; ``_LETTER`` is escaped in them."""
-    work = [f"{to}_words", f"{to}_hashes", f"{to}_lowest"]
-    words, hashes, lowest = work
-
-    first = F.lit(-(2**63))
-
-    def value(word: Column, after: Column) -> Column:
-        ends = word.contains("\n") | after.isNull() | after.rlike(r"^\p{Lu}")
-        return F.when(ends, first).otherwise(F.xxhash64(F.btrim(word, F.lit(" \n\r\t"))))
-
-    rows = rows.withColumn(words, F.split(F.replace(text, F.lit(_LETTER), F.lit(_ESCAPED)), r"(?<=\s)(?=\S)"))
-    rows = rows.withColumn(hashes, F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), value))
-    # A word is the lowest of a run that it is in if the highest of these runs' lowest hashes is its own.
-    rows = rows.withColumn(lowest, F.concat(F.array_repeat(first, WINDOW - 1), hashes))
-    for choose in (F.least, F.greatest):
-        width = 1
-        while width < WINDOW:
-            later = F.slice(lowest, F.lit(1 + width), F.size(lowest))
-            rows = rows.withColumn(lowest, F.zip_with(lowest, later, lambda a, b: choose(a, b)))
-            width *= 2
-    ends = F.zip_with(hashes, F.slice(lowest, F.lit(1), F.size(hashes)), lambda own, low: own == low)
-    marked = F.zip_with(words, ends, lambda word, end: F.when(end, F.concat(word, F.lit(_END))).otherwise(word))
-    return rows.withColumn(to, F.split(F.array_join(marked, ""), _END)).drop(*work)
-
-
-def _with_names(segments: DataFrame, direction: int) -> DataFrame:
-    """Add names and sizes of the runs of 1, 2, 4, ... lines that begin at each line of ``_lines`` (at, id, size)."""
-    rows = segments.withColumns(
-        {
-            "_direction": F.lit(direction).cast("long"),
-            "_names0": F.transform("_lines", lambda x: x["id"]),
-            "_sizes0": F.transform("_lines", lambda x: x["size"]),
-        }
+def _with_runs(lines: DataFrame) -> DataFrame:
+    """Each document's array ``ids`` of line ids replaced by the names of the runs of RUN lines, as ``names``."""
+    names, width = F.col("ids"), 1
+    for _ in range(DOUBLINGS):
+        later = F.slice(names, F.lit(1 + width), F.greatest(F.size(names) - width, F.lit(0)))
+        lines = lines.withColumn("names", F.zip_with(F.slice(names, F.lit(1), F.size(later)), later, lambda a, b: F.xxhash64(a, b)))
+        names, width = F.col("names"), 2 * width
+    return lines.drop("ids")
+
+
+def repeated_stretches(documents: DataFrame, key: str, text: str, least: int = LEAST) -> DataFrame:
+    """What to delete: stretches of characters per document, as ``_doc`` and an array ``_gone`` of (start, size)."""
+    spark = documents.sparkSession
+    texts = documents.where(F.col(text) != "").select(_document(key, text).alias("doc"), F.col(key).alias("key"), F.split(text, ENDS).alias("lines"))
+    read = texts.select(
+        "doc",
+        "key",
+        F.transform("lines", lambda line: F.xxhash64(F.btrim(line, F.lit(" \n\r\t")))).alias("ids"),
+        F.transform("lines", F.char_length).alias("sizes"),
     )
-    for level in range(1, LEVELS):
-        names, sizes, later = f"_names{level - 1}", f"_sizes{level - 1}", F.lit(1 + 2 ** (level - 1))
-        rows = rows.withColumns(
-            {
-                f"_names{level}": F.zip_with(names, F.slice(names, later, F.size(names)), lambda a, b: F.xxhash64(a, b)),
-                f"_sizes{level}": F.zip_with(sizes, F.slice(sizes, later, F.size(sizes)), lambda a, b: a + b),
-            }
-        )
-    return rows
-
-
-def _runs(named: DataFrame) -> DataFrame:
-    """The shortest run of LEAST characters from every line on: its document, name, first and last line.
-
-    From the longest to the shortest, a named run is appended wherever the whole
-    stays below LEAST; one more line then completes it. Equal runs are put
-    together in the same way and so get equal names.
-    """
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("size"), F.col("_direction").alias("name"))
-    rows = named.withColumn("_run", F.array_repeat(empty, F.size("_lines")))
-    for level in reversed(range(LEVELS)):
-        rows = rows.withColumn("_run", _longer(level))
-    ends = rows.select("_doc", "_first", "_lines", F.posexplode("_run").alias("_at", "_run")).select(
-        "_doc",
-        "_first",
-        "_run",
-        F.get("_lines", F.col("_at")).alias("_begin"),
-        F.get("_lines", F.col("_at") + F.col("_run.n")).alias("_end"),
+    # Texts are split once; what is read again are hashes and sizes.
+    lines = staged(new_run_folder(spark, "lines"))(read)
+    suffixes = _with_runs(lines.select("doc", "ids").where(F.size("ids") >= RUN)).select("doc", F.posexplode("names").alias("at", "name"))
+    shared = suffixes.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
+    held = staged(new_run_folder(spark, "suffixes"))(suffixes.join(shared, "name", "left_semi"))
+    keys = lines.select("doc", "key").dropDuplicates(["doc"])
+    place = F.struct("key", "doc", "at")
+    placed = held.dropDuplicates(["doc", "at"]).join(keys, "doc")
+    first = placed.groupBy("name").agg(F.min(place).alias("first"))
+    # A document's own repeats leave alone what their first occurrences cover, so that these stay whole.
+    own = F.col("first.doc") == F.col("doc")
+    role = placed.join(first, "name").select(
+        "doc", "at", (own & (F.col("first.at") == F.col("at"))).alias("kept"), own.alias("own")
     )
-    return ends.where(F.col("_end").isNotNull()).select(
-        "_doc",
-        "_first",
-        F.xxhash64("_run.name", "_end.id").alias("_name"),
-        F.least("_begin.at", "_end.at").alias("_from"),
-        F.greatest("_begin.at", "_end.at").alias("_to"),
+    covered = (
+        role.repartition("doc")
+        .select("doc", F.explode(F.sequence("at", F.col("at") + RUN - 1)).alias("line"), "kept", "own")
+        .groupBy("doc", "line")
+        .agg(F.bool_or("kept").alias("kept"), F.bool_or(~F.col("own")).alias("copied"))
+        .where("copied OR NOT kept")
+    )
+    stretch = F.col("line") - F.row_number().over(Window.partitionBy("doc").orderBy("line"))
+    stretches = (
+        covered.withColumn("stretch", stretch)
+        .groupBy("doc", "stretch")
+        .agg(F.min("line").alias("from"), F.count("*").cast("int").alias("n"))
+        .groupBy("doc")
+        .agg(F.sort_array(F.collect_list(F.struct("from", "n"))).alias("found"))
     )
 
+    def total(sizes: Column) -> Column:
+        return F.aggregate(sizes, F.lit(0), lambda n, size: n + size)
 
-def _longer(level: int) -> Column:
-    """Each run with the next 2**level lines appended where it stays below LEAST."""
-
-    def appended(run: Column, at: Column) -> Column:
-        size = run["size"] + F.get(f"_sizes{level}", at + run["n"])
-        name = F.xxhash64(run["name"], F.get(f"_names{level}", at + run["n"]))
-        longer = F.struct((run["n"] + 2**level).alias("n"), size.alias("size"), name.alias("name"))
-        return F.when(size < LEAST, longer).otherwise(run)
-
-    return F.transform("_run", appended)
-
+    def characters(found: Column) -> Column:
+        start = total(F.slice("sizes", F.lit(1), found["from"]))
+        return F.struct(start.alias("start"), total(F.slice("sizes", found["from"] + 1, found["n"])).alias("size"), found["n"].alias("lines"))
 
-def repeated_stretches(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """What to delete: stretches of lines per document, as ``_doc`` and an array ``_gone`` of (first, last) line numbers."""
-    texts = documents.where(F.col(text) != "").select(_document(key, text).alias("_doc"), F.col(key).alias("_first"), F.col(text).alias("_text"))
-    line = F.btrim("_line", F.lit(" \n\r\t"))
-    size = F.greatest(F.char_length(line) + 1, WORD * (F.regexp_count(line, F.lit(r"\s+")) + 1), F.lit(LINE))
-    # No text is without lines. The outer form keeps Spark from testing that by making the lines once more.
-    lines = (
-        _with_lines(texts, F.col("_text"), "_lines")
-        .select("_doc", "_first", F.posexplode_outer("_lines").alias("_at", "_line"))
-        .select("_doc", "_first", "_at", F.xxhash64(line).alias("_id"), size.cast("long").alias("_size"))
-    )
-    often = lines.groupBy("_id").count().where("count > 1").select("_id")
-    shared = lines.join(often, "_id", "left_semi").dropDuplicates(["_doc", "_at"])
-    # A line that occurs once ends every repeated run: only segments of adjacent shared lines matter from here on.
-    in_order = Window.partitionBy("_doc").orderBy("_at")
-    line = F.struct(F.col("_at").alias("at"), F.col("_id").alias("id"), F.col("_size").alias("size"))
-    segments = (
-        shared.withColumn("_segment", F.col("_at") - F.row_number().over(in_order))
-        .groupBy("_doc", "_segment")
-        .agg(F.min("_first").alias("_first"), F.sum("_size").alias("_total"), F.sort_array(F.collect_list(line)).alias("_lines"))
-        .where(F.col("_total") >= LEAST)
-        .select("_doc", "_first", "_lines")
-    )
-    # Runs are found from their first line on and, for the ends of long passages, from their last line back.
-    # Names and runs are written once each: they are small, and are read for every line and twice.
-    work_root(documents.sparkSession)
-    segments = segments.checkpoint()
-    back = segments.withColumn("_lines", F.reverse("_lines"))
-    named = _with_names(segments, 1).unionByName(_with_names(back, 2)).checkpoint()
-    runs = _runs(named).checkpoint()
-    place = F.struct("_first", "_doc", "_from")
-    intervals = runs.groupBy("_name").agg(F.min(place).alias("_kept"), F.count("*").alias("_n")).where("_n > 1")
-    later = runs.join(intervals.select("_name", "_kept"), "_name").where(place != F.col("_kept"))
-    gone = later.select("_doc", F.explode(F.sequence("_from", "_to")).alias("_at")).distinct()
-    return (
-        gone.withColumn("_stretch", F.col("_at") - F.row_number().over(in_order))
-        .groupBy("_doc", "_stretch")
-        .agg(F.min("_at").alias("first"), F.max("_at").alias("last"))
-        .groupBy("_doc")
-        .agg(F.collect_list(F.struct("first", "last")).alias("_gone"))
-    )
+    sized = lines.select("doc", "sizes").dropDuplicates(["doc"]).join(stretches, "doc")
+    gone = sized.select(F.col("doc").alias("_doc"), F.filter(F.transform("found", characters), lambda x: x["size"] >= least).alias("_gone"))
+    return staged(new_run_folder(spark, "stretches"))(gone.where(F.size("_gone") > 0))
 
 
-def without_repeats(documents: DataFrame, key: str, text: str) -> DataFrame:
+def without_repeats(documents: DataFrame, key: str, text: str, least: int = LEAST) -> DataFrame:
     """The documents without the lines of passages that occur earlier, in order of the key.
 
-    A passage is a run of adjacent lines with at least LEAST characters; its first
-    occurrence stays, also within one document. All rows and columns stay, with
+    A passage is a run of adjacent lines, at least RUN of them, with ``least`` characters or
+    more; its first occurrence stays whole, also within one document. All rows and columns stay, with
     what is left of ``text``: possibly nothing, and NULL stays NULL. A column
     ``deleted_lines`` is added (replaced, if there is one). Rows equal in key and
     text count as one document; NULL keys come first.
     """
-    gone = repeated_stretches(documents, key, text)
-    joined = documents.withColumn("_doc", _document(key, text)).join(gone, "_doc", "left")
-    joined = _with_lines(joined, F.when(F.col("_gone").isNotNull(), F.col(text)), "_lines")
-    left = F.filter("_lines", lambda _, at: ~F.exists("_gone", lambda x: (x["first"] <= at) & (at <= x["last"])))
-    left = F.replace(F.array_join(left, ""), F.lit(_ESCAPED), F.lit(_LETTER))
-    count = F.aggregate("_gone", F.lit(0).cast("long"), lambda n, x: n + x["last"] - x["first"] + 1)
+    gone = repeated_stretches(documents, key, text, least)
+    taken = set(documents.columns)
+    names = {}
+    for name in ("_doc", "_gone"):
+        names[name] = name
+        while names[name] in taken:
+            names[name] += "_"
+    gone = gone.select(*[F.col(name).alias(free) for name, free in names.items()])
+    doc, cut = names.values()
+    joined = documents.withColumn(doc, _document(key, text)).join(gone, doc, "left")
+    # What is left lies between the end of one stretch and the start of the next.
+    starts = F.concat(F.array(F.lit(0)), F.transform(cut, lambda x: x["start"] + x["size"]))
+    ends = F.concat(F.transform(cut, lambda x: x["start"]), F.array(F.char_length(text)))
+    left = F.array_join(F.zip_with(starts, ends, lambda start, end: F.substring(F.col(text), start + 1, end - start)), "")
+    count = F.aggregate(cut, F.lit(0).cast("long"), lambda n, x: n + x["lines"])
     return joined.withColumns(
-        {
-            "deleted_lines": F.coalesce(count, F.lit(0).cast("long")),
-            text: F.when(F.col("_gone").isNull(), F.col(text)).otherwise(left),
-        }
-    ).drop("_doc", "_gone", "_lines")
+        {"deleted_lines": F.coalesce(count, F.lit(0).cast("long")), text: F.when(F.col(cut).isNull(), F.col(text)).otherwise(left)}
+    ).drop(doc, cut)
