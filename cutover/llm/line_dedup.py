@@ -23,9 +23,9 @@ DOUBLINGS = 2
 RUN = 2**DOUBLINGS
 #: A repeated passage is deleted if its whole lines have at least so many characters, some twenty words.
 LEAST = 120
-#: Lines end at line feeds, where a sentence begins, after full stops of unspaced scripts, and between words by the letters
-#: that meet there, about every fifth time. So copies of a passage have the same lines, wherever it is cut out.
-ENDS = r"(?<=\n)|(?<=\s)(?=\p{Lu})|(?<=[。！？])|(?<=[sdeo]\s)(?=[a-m])"
+#: What ends a line: a line feed, a full stop of unspaced scripts, the space before a sentence, and, about every fifth time,
+#: the space between words by the letters that meet there. So copies of a passage have the same lines, wherever it is cut out.
+END = r"[\s。！？](?:(?<=[\n。！？])|(?=\p{Lu})|(?<=[sdeo]\s)(?=[a-m]))"
 
 
 def _document(key: str, text: str) -> Column:
@@ -46,39 +46,43 @@ def _with_runs(lines: DataFrame) -> DataFrame:
 def repeated_stretches(documents: DataFrame, key: str, text: str, least: int = LEAST) -> DataFrame:
     """What to delete: stretches of characters per document, as ``_doc`` and an array ``_gone`` of (start, size)."""
     spark = documents.sparkSession
-    texts = documents.where(F.col(text) != "").select(_document(key, text).alias("doc"), F.col(key).alias("key"), F.split(text, ENDS).alias("lines"))
+    texts = documents.where(F.col(text) != "").select(_document(key, text).alias("doc"), F.col(key).alias("key"), F.split(text, END).alias("lines"))
     read = texts.select(
         "doc",
         "key",
-        F.transform("lines", lambda line: F.xxhash64(F.btrim(line, F.lit(" \n\r\t")))).alias("ids"),
-        F.transform("lines", F.char_length).alias("sizes"),
+        F.transform("lines", lambda line: F.xxhash64(F.btrim(line, F.lit(" \r\t")))).alias("ids"),
+        F.transform("lines", lambda line: F.char_length(line) + 1).alias("sizes"),
     )
     # Texts are split once; what is read again are hashes and sizes.
     lines = staged(new_run_folder(spark, "lines"))(read)
-    suffixes = _with_runs(lines.select("doc", "ids").where(F.size("ids") >= RUN)).select("doc", F.posexplode("names").alias("at", "name"))
+    suffixes = _with_runs(lines.select("doc", "key", "ids").where(F.size("ids") >= RUN)).select("doc", "key", F.posexplode("names").alias("at", "name"))
     shared = suffixes.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
     held = staged(new_run_folder(spark, "suffixes"))(suffixes.join(shared, "name", "left_semi"))
-    keys = lines.select("doc", "key").dropDuplicates(["doc"])
-    place = F.struct("key", "doc", "at")
-    placed = held.dropDuplicates(["doc", "at"]).join(keys, "doc")
-    first = placed.groupBy("name").agg(F.min(place).alias("first"))
-    # A document's own repeats leave alone what their first occurrences cover, so that these stay whole.
+    first = held.groupBy("name").agg(F.min(F.struct("key", "doc", "at")).alias("first"))
     own = F.col("first.doc") == F.col("doc")
-    role = placed.join(first, "name").select(
-        "doc", "at", (own & (F.col("first.at") == F.col("at"))).alias("kept"), own.alias("own")
+    role = held.join(first, "name").select("doc", "at", own.alias("own"), F.when(own & (F.col("first.at") == F.col("at")), F.col("at")).alias("kept"))
+    # What repeats within its document leaves alone the lines of first occurrences around it, so that these stay whole.
+    in_order = Window.partitionBy("doc").orderBy("at")
+    before = F.last("kept", True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.first("kept", True).over(in_order.rowsBetween(1, RUN))
+    last = F.col("at") + RUN - 1
+    gone = (
+        role.withColumns({"before": before, "after": after})
+        .where("kept IS NULL")
+        .select(
+            "doc",
+            F.when(F.col("own"), F.greatest("at", F.col("before") + RUN)).otherwise(F.col("at")).alias("from"),
+            F.when(F.col("own"), F.least(last, F.col("after") - 1)).otherwise(last).alias("to"),
+        )
+        .where("from <= to")
     )
-    covered = (
-        role.repartition("doc")
-        .select("doc", F.explode(F.sequence("at", F.col("at") + RUN - 1)).alias("line"), "kept", "own")
-        .groupBy("doc", "line")
-        .agg(F.bool_or("kept").alias("kept"), F.bool_or(~F.col("own")).alias("copied"))
-        .where("copied OR NOT kept")
-    )
-    stretch = F.col("line") - F.row_number().over(Window.partitionBy("doc").orderBy("line"))
+    by_start = Window.partitionBy("doc").orderBy("from", "to")
+    reached = F.max("to").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     stretches = (
-        covered.withColumn("stretch", stretch)
+        gone.withColumn("new", F.coalesce(F.col("from") > reached + 1, F.lit(True)).cast("int"))
+        .withColumn("stretch", F.sum("new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("doc", "stretch")
-        .agg(F.min("line").alias("from"), F.count("*").cast("int").alias("n"))
+        .agg(F.min("from").alias("from"), (F.max("to") - F.min("from") + 1).alias("n"))
         .groupBy("doc")
         .agg(F.sort_array(F.collect_list(F.struct("from", "n"))).alias("found"))
     )
@@ -90,7 +94,7 @@ def repeated_stretches(documents: DataFrame, key: str, text: str, least: int = L
         start = total(F.slice("sizes", F.lit(1), found["from"]))
         return F.struct(start.alias("start"), total(F.slice("sizes", found["from"] + 1, found["n"])).alias("size"), found["n"].alias("lines"))
 
-    sized = lines.select("doc", "sizes").dropDuplicates(["doc"]).join(stretches, "doc")
+    sized = lines.select("doc", "sizes").join(stretches, "doc").dropDuplicates(["doc"])
     gone = sized.select(F.col("doc").alias("_doc"), F.filter(F.transform("found", characters), lambda x: x["size"] >= least).alias("_gone"))
     return staged(new_run_folder(spark, "stretches"))(gone.where(F.size("_gone") > 0))
 

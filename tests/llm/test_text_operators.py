@@ -4,6 +4,8 @@ import hashlib
 import math
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -137,14 +139,61 @@ def test_passages_cut_anywhere_go(spark):
     for k in range(40):
         passage = words(k, 51) if k % 2 else " ".join(word[:2] for word in words(k, 51).split())
         rows += [(k, f"\x01 {words(100 + k, 30)} {passage} {words(200 + k, 30)}"), (1000 + k, f"\x01 {words(300 + k, 30)} {passage} {words(400 + k, 30)}")]
-    found = {r.id: r.text for r in line_dedup.without_repeats(spark.createDataFrame(rows, "id int, text string"), "id", "text").collect()}
+    found = {r.id: r.text for r in line_dedup.without_repeats(spark.createDataFrame(rows, "id int, text string"), "id", "text", 60).collect()}
+    stay = []
     for key, text in rows:
         if key < 1000:
             assert found[key] == text
         else:
             left = found[key].split()
-            assert 61 <= len(left) <= 61 + 2 * line_dedup.WINDOW
             assert left[:31] == text.split()[:31] and left[-30:] == text.split()[-30:]
+            stay.append(len(left) - 61)
+    # Only parts of lines stay, at either end of a passage: fewer than 8 words on average.
+    assert max(stay) < 51 and sum(stay) < 2 * 8 * len(stay)
+
+
+def plain_deletion(rows, least):
+    """What is left of each text, and how many lines go, by comparing all runs of lines."""
+    run = line_dedup.RUN
+    lines = {key: re.split(line_dedup.END.replace(r"\p{Lu}", "[A-Z]"), text) for key, text in rows}
+    seen, names = {}, {}
+    for key in sorted(lines):
+        for at in range(len(lines[key]) - run + 1):
+            name = names[key, at] = tuple(line.strip() for line in lines[key][at : at + run])
+            seen.setdefault(name, (key, at))
+    often = {name for name, n in Counter(names.values()).items() if n > 1}
+    out = {}
+    for key, text in rows:
+        firsts = [at for name, (doc, at) in seen.items() if doc == key and name in often]
+        kept = {at + k for at in firsts for k in range(run)}
+        gone = set()
+        for at in range(len(lines[key]) - run + 1):
+            doc, first = seen[names[key, at]]
+            if (doc, first) != (key, at):
+                gone |= {at + k for k in range(run)} - (kept if doc == key else set())
+        starts = [0]
+        for line in lines[key]:
+            starts.append(starts[-1] + len(line) + 1)
+        left, n, at = text, 0, len(lines[key]) - 1
+        while at >= 0:
+            end = at
+            while at in gone:
+                at -= 1
+            if end > at and starts[end + 1] - starts[at + 1] >= least:
+                left, n = left[: starts[at + 1]] + left[starts[end + 1] :], n + end - at
+            at -= end == at
+        out[key] = (left, n)
+    return out
+
+
+def test_repeats_are_those_of_all_runs(spark):
+    pick = random.Random(11)
+    parts = [words(k, 12).capitalize() + pick.choice([". ", "\n", " "]) for k in range(14)]
+    rows = [(k, "".join(pick.choices(parts, k=pick.randint(1, 12)))) for k in range(60)]
+    rows += [(100, "One sentence that comes again. " * 40), (101, "".join(parts[:3] * 9)), (102, "a b " * 300), (103, "".join(parts[:6] * 2))]
+    found = {r.id: (r.text, r.deleted_lines) for r in line_dedup.without_repeats(spark.createDataFrame(rows, "id int, text string"), "id", "text").collect()}
+    assert found == plain_deletion(rows, line_dedup.LEAST)
+    assert found[100][0].count("One sentence") > 2
 
 
 def test_links_are_those_of_all_pairs(spark):
