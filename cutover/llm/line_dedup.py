@@ -53,9 +53,9 @@ def repeated_stretches(documents: DataFrame, key: str, text: str, least: int = L
         F.transform("lines", lambda line: F.xxhash64(F.btrim(line, F.lit(" \r\t")))).alias("ids"),
         F.transform("lines", lambda line: F.char_length(line) + 1).alias("sizes"),
     )
-    # Texts are split once; what is read again are hashes and sizes.
-    lines = staged(new_run_folder(spark, "lines"))(read)
-    suffixes = _with_runs(lines.select("doc", "key", "ids").where(F.size("ids") >= RUN)).select("doc", "key", F.posexplode("names").alias("at", "name"))
+    # Texts are split once; what is read again are names and sizes.
+    lines = staged(new_run_folder(spark, "lines"))(_with_runs(read))
+    suffixes = lines.select("doc", "key", F.posexplode("names").alias("at", "name"))
     shared = suffixes.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
     held = staged(new_run_folder(spark, "suffixes"))(suffixes.join(shared, "name", "left_semi"))
     first = held.groupBy("name").agg(F.min(F.struct("key", "doc", "at")).alias("first"))

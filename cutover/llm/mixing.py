@@ -29,11 +29,13 @@ def _filled(nodes: DataFrame, parent: list[str], child: str) -> DataFrame:
     In order of room per weight, the level that remains per weight once the
     children before are full is highest at the child where filling stops.
     """
-    order = Window.partitionBy(*parent, "budget").orderBy(F.col("room") / F.col("weight"), child)
+    # A weight of 0 leaves a child out: it has no room then, and no part in the level.
+    nodes = nodes.withColumn("room", F.when(F.col("weight") > 0, F.col("room")).otherwise(0.0))
+    order = Window.partitionBy(*parent, "budget").orderBy(F.coalesce(F.try_divide("room", "weight"), F.lit(0.0)), child)
     before = F.coalesce(F.sum("room").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     rest = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
     level = F.max("level").over(Window.partitionBy(*parent, "budget"))
-    return nodes.withColumn("level", (F.col("budget") - before) / rest).withColumn(
+    return nodes.withColumn("level", F.coalesce(F.try_divide(F.col("budget") - before, rest), F.lit(0.0))).withColumn(
         "budget", F.greatest(F.least("room", F.col("weight") * level), F.lit(0.0))
     )
 

@@ -134,9 +134,9 @@ def _search(documents: DataFrame, ids: list, texts: list[str], k: int) -> DataFr
     # Number 0 stands for no term, so that terms unknown to the items drop out by themselves.
     vectors = staged(new_run_folder(spark, "vectors"))(_vectors(documents, {term: at + 1 for term, at in items.terms.items()}))
     n, total = vectors.where("size > 0").agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    held = vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect()
+    holding = vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect()
     weights = np.zeros(len(items.terms), np.int64)
-    for row in held:
+    for row in holding:
         weights[row["term"] - 1] = math.floor(1000 * math.log((2 * n + 2) / (2 * row["count"] + 1)))
     m = F.expr(f"{AVERAGE - LENGTH} + ({LENGTH} * size * {n}L) div {max(1, total)}L").alias("m")
     zero_based = F.transform("terms", lambda t: t - 1).alias("terms")
@@ -148,8 +148,10 @@ def _search(documents: DataFrame, ids: list, texts: list[str], k: int) -> DataFr
     best = staged(new_run_folder(spark, "best"))(_best_classes(classes, items, weights, k))
     wanted = best.select("first", "class").distinct()
     chosen = kinds.withColumnRenamed("key", "first").join(wanted, ["first", "class"]).distinct()
-    order = Window.partitionBy("first", "class").orderBy("key")
-    members = kinds.join(chosen, contents).withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    # Of a large class, each task passes on only its first documents.
+    order = Window.partitionBy(*contents).orderBy("key")
+    held = kinds.join(wanted.select("class").distinct(), "class", "left_semi")
+    members = held.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).join(chosen, contents)
     final = Window.partitionBy("item").orderBy(F.desc("score"), "key")
     ranked = best.join(members.select("first", "class", "key"), ["first", "class"]).withColumn("rank", F.row_number().over(final))
     names = spark.createDataFrame(list(enumerate(ids)), "item long, id long")
