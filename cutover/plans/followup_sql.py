@@ -135,6 +135,49 @@ SELECT batch_id, f AS first_upload_at, count(*) AS rows, count(*) FILTER (upload
 FROM (SELECT *, min(uploaded_at) OVER (PARTITION BY batch_id) AS f FROM upload_key) GROUP BY batch_id, f
 """
 
+UNEXPLAINED_KEY_CHANGES_SQL = """
+WITH core AS (SELECT 'CUSTOMER' AS entity, customer_no AS key_value FROM core_customer UNION SELECT 'ACCOUNT', cust_ac_no FROM core_account),
+b AS (SELECT entity, key_value FROM baseline_key WHERE key_value IS NOT NULL)
+SELECT *, 'LOST' AS change FROM (SELECT * FROM b EXCEPT SELECT * FROM core)
+UNION ALL
+SELECT *, 'UNEXPLAINED' FROM (SELECT * FROM core WHERE key_value IS NOT NULL EXCEPT SELECT * FROM b EXCEPT SELECT entity, key_value FROM upload_key)
+"""
+
+MISNUMBERED_CUSTOMERS_SQL = f"""
+WITH {EXPECTED_CUSTOMERS_CTE}, {ACTUAL_CUSTOMERS_CTE},
+e AS (SELECT DISTINCT ext_ref_no, customer_no FROM expected_customers),
+a AS (SELECT DISTINCT ext_ref_no, customer_no FROM actual_customers WHERE ext_ref_no IS NOT NULL)
+SELECT *, (SELECT count(DISTINCT cust_ac_no) FROM core_account WHERE cust_no = customer_no) AS accounts
+FROM (SELECT *, 'EXPECTED' AS side FROM (FROM e EXCEPT FROM a) UNION ALL SELECT *, 'ACTUAL' FROM (FROM a EXCEPT FROM e))
+WHERE ext_ref_no IN (SELECT ext_ref_no FROM e) AND ext_ref_no IN (SELECT ext_ref_no FROM a)
+"""
+
+LEDGER_BALANCE_TRANSFER_SQL = f"""
+WITH moved AS (SELECT c.ccy, l.cust_ac_no, l.acy_curr_balance AS b,
+    CASE WHEN l.acy_curr_balance < 0 THEN l.dr_gl ELSE l.cr_gl END AS source_line,
+    CASE WHEN l.acy_curr_balance < 0 THEN c.dr_gl ELSE c.cr_gl END AS target_line
+  FROM (SELECT DISTINCT * FROM ({ACCOUNT_SCOPE_SQL})) l
+  JOIN (SELECT DISTINCT cust_ac_no, ccy, dr_gl, cr_gl FROM core_account
+        WHERE cust_ac_no NOT IN (SELECT key_value FROM baseline_key WHERE entity = 'ACCOUNT' AND key_value IS NOT NULL)) c USING (cust_ac_no)
+  WHERE l.acy_curr_balance IS NOT NULL)
+SELECT ccy, source_line, target_line, count(DISTINCT cust_ac_no) AS accounts, CAST(sum(b) AS DECIMAL(30, 2)) AS balance FROM moved GROUP BY 1, 2, 3
+"""
+
+ACCOUNT_DELTA_LOAD_SQL = f"""
+WITH {EXPECTED_ACCOUNTS_CTE},
+e AS (SELECT DISTINCT * FROM expected_accounts),
+n AS (SELECT cust_ac_no, count(*) AS n FROM e GROUP BY 1),
+t AS (SELECT DISTINCT cust_ac_no FROM legacy_account a WHERE cust_ac_no IS NOT NULL AND (checker_dt_stamp >= TIMESTAMP '2026-06-24'
+  OR cust_no IN (SELECT customer_no FROM legacy_customer WHERE checker_dt_stamp >= TIMESTAMP '2026-06-24')
+  OR cust_no IN (SELECT source_customer FROM customer_xwalk WHERE mapped_at >= TIMESTAMP '2026-06-24')))
+SELECT 'LOAD' AS action, e.* FROM e WHERE cust_ac_no IN (FROM t) AND cust_ac_no IN (SELECT cust_ac_no FROM n WHERE n = 1)
+UNION ALL BY NAME
+SELECT 'WITHDRAW' AS action, cust_ac_no FROM t WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.cust_ac_no = t.cust_ac_no)
+  AND cust_ac_no IN (SELECT cust_ac_no FROM core_account)
+  AND cust_ac_no NOT IN (SELECT key_value FROM baseline_key WHERE entity = 'ACCOUNT' AND key_value IS NOT NULL)
+"""
+
+
 FOLLOWUP_SQL = {
     "source_record_disposition": SOURCE_RECORD_DISPOSITION_SQL,
     "account_repair_load": ACCOUNT_REPAIR_LOAD_SQL,
@@ -144,4 +187,8 @@ FOLLOWUP_SQL = {
     "crosswalk_resolved_rekey": CROSSWALK_RESOLVED_REKEY_SQL,
     "transform_fanout_check": TRANSFORM_FANOUT_CHECK_SQL,
     "upload_late_rows": UPLOAD_LATE_ROWS_SQL,
+    "unexplained_key_changes": UNEXPLAINED_KEY_CHANGES_SQL,
+    "misnumbered_customers": MISNUMBERED_CUSTOMERS_SQL,
+    "ledger_balance_transfer": LEDGER_BALANCE_TRANSFER_SQL,
+    "account_delta_load": ACCOUNT_DELTA_LOAD_SQL,
 }

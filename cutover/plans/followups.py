@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 
 from cutover.functions.columns import quoted
 from cutover.functions.text import SOURCE_SUFFIX
-from cutover.operators.controls import compare_exceptions
+from cutover.operators import scope
+from cutover.operators.controls import compare_exceptions, control_totals
 from cutover.operators.disposition import by_source, first_outcome, key_flags
 from cutover.operators.duplicates import flag_repeated
+from cutover.operators.quality import rows_in, rows_not_in
 from cutover.operators.reconcile import Reconciliation, without_marker
-from cutover.operators.split import MIGRATED, mark_membership
+from cutover.operators.split import MIGRATED, mark_membership, origin_rows
 from cutover.plans import account, audit, customer, extract
 from cutover.session import new_run_folder
-from cutover.sources.sinks import read_split_part, staged, write_exceptions, write_split
+from cutover.sources.sinks import ensure_database, publish, read_split_part, staged, write_exceptions, write_split
 from cutover.sources.tables import ACCOUNT, CUSTOMER, TableSet
 
 
@@ -186,3 +188,154 @@ def upload_batch_audit(
             F.count(F.lit(1)).alias("uploaded_keys"), *[F.count_if(F.col("outcome") == n).alias(n) for n in names]
         )
     )
+
+
+# ---- keys that nothing explains -------------------------------------------------------
+
+
+def unexplained_key_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Target keys ``LOST`` since the cutover, and ``UNEXPLAINED`` ones that were neither there before nor uploaded."""
+    tables = TableSet(spark, folder)
+
+    def changes(entity: str, core: DataFrame, key: str) -> DataFrame:
+        keys = (tables.baseline_keys(entity), "key_value"), (tables.upload_keys(entity), "key_value"), (core, key)
+        flags = key_flags(dict(zip(["before", "uploaded", "now"], keys)))
+        change = F.expr("CASE WHEN before AND NOT now THEN 'LOST' WHEN now AND NOT before AND NOT uploaded THEN 'UNEXPLAINED' END")
+        return flags.select(F.lit(entity).alias("entity"), "key_value", change.alias("change")).where("change IS NOT NULL")
+
+    return changes(CUSTOMER, tables.core_customer, customer.KEY).unionByName(changes(ACCOUNT, tables.core_account, account.KEY))
+
+
+def misnumbered_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers that the migration created under another number than expected, with the accounts that each number holds.
+
+    They explain pairs of missing and unexpected customers. Customers absent from one side give no row.
+    """
+    tables = TableSet(spark, folder)
+    audit.customer_code_maps(tables).validate()
+    pair = ["ext_ref_no", customer.KEY]
+    tagged = audit.expected_customers(tables).select(*pair, F.lit(True).alias("wanted")).unionByName(
+        extract.migrated_customers_actual(tables).select(*pair, F.lit(False).alias("wanted"))
+    )
+    sides = tagged.where("ext_ref_no IS NOT NULL").groupBy(*pair).agg(F.bool_or("wanted").alias("expected"), F.bool_or(~F.col("wanted")).alias("actual"))
+    both = sides.groupBy("ext_ref_no").agg(F.bool_or("expected").alias("e"), F.bool_or("actual").alias("a")).where("e AND a")
+    differing = sides.where("expected != actual").join(both.select("ext_ref_no"), "ext_ref_no", "left_semi")
+    owned = tables.core_account.select(F.col("cust_no").alias(customer.KEY), "cust_ac_no").distinct()
+    accounts = owned.groupBy(customer.KEY).agg(F.count("cust_ac_no").alias("accounts"))
+    return differing.join(accounts, customer.KEY, "left").select(
+        *pair, F.when(F.col("expected"), "EXPECTED").otherwise("ACTUAL").alias("side"), F.coalesce("accounts", F.lit(0).cast("long")).alias("accounts")
+    )
+
+
+# ---- balances ---------------------------------------------------------------------------
+
+
+def ledger_balance_transfer(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts and balances that move from each legacy ledger line to each target line, per target currency.
+
+    A negative balance stands on an account's debit line, any other on its credit line.
+    """
+    tables = TableSet(spark, folder)
+    legacy = scope.accounts_in_scope(tables.legacy_account).where("acy_curr_balance IS NOT NULL AND cust_ac_no IS NOT NULL").distinct()
+    migrated = origin_rows(extract.account_split(tables), MIGRATED)
+    target = migrated.select("cust_ac_no", "ccy", F.col("dr_gl").alias("new_dr"), F.col("cr_gl").alias("new_cr")).distinct()
+    line = lambda debit, credit: F.when(F.col("acy_curr_balance") < 0, F.col(debit)).otherwise(F.col(credit))
+    moved = legacy.select("cust_ac_no", "acy_curr_balance", "dr_gl", "cr_gl").join(target, "cust_ac_no")
+    lines = moved.select("cust_ac_no", "ccy", line("dr_gl", "cr_gl").alias("source_line"), line("new_dr", "new_cr").alias("target_line"), "acy_curr_balance")
+    entry = ["ccy", "source_line", "target_line"]
+    per_account = lines.groupBy(*entry, "cust_ac_no").agg(F.sum("acy_curr_balance").alias("balance"))
+    return per_account.groupBy(*entry).agg(F.count(F.lit(1)).alias("accounts"), F.sum("balance").cast("decimal(30,2)").alias("balance"))
+
+
+# ---- changes after a first extraction -------------------------------------------------------
+
+# The extraction that the follow-up load builds on.
+EXTRACTED_AT = "2026-06-24 00:00:00"
+
+
+def account_delta_load(spark: SparkSession, folder: str, since: str = EXTRACTED_AT, out: str | None = None) -> DataFrame:
+    """The accounts to load again, or withdraw, as they, their owner or the owner's number changed at ``since`` or later.
+
+    ``LOAD``: the one expected row. ``WITHDRAW``: nothing is expected any more of an account that was migrated; only its
+    number is set. Numbers with several different expected rows are in ``<out>/quarantine``, the load in ``<out>/load``.
+    """
+    tables = TableSet(spark, folder)
+    out = out or new_run_folder(spark, "account-delta")
+    expected = spark.read.parquet(audit.run_account_transform(tables, f"{out}/expected"))
+    time = F.lit(since).cast("timestamp_ntz")
+    accounts = tables.legacy_account.where("cust_ac_no IS NOT NULL")
+    owners = tables.legacy_customer.where(F.col("checker_dt_stamp") >= time).select("customer_no").union(
+        tables.customer_xwalk.where(F.col("mapped_at") >= time).select("source_customer")
+    )
+    touched = (
+        accounts.where(F.col("checker_dt_stamp") >= time)
+        .select("cust_ac_no")
+        .union(rows_in(accounts, account.OWNER, owners, "customer_no").select("cust_ac_no"))
+        .distinct()
+    )
+    rows = staged(f"{out}/touched")(
+        flag_repeated(expected.join(touched, "cust_ac_no", "left_semi").distinct(), {"__several": F.col("cust_ac_no")})
+    )
+    staged(f"{out}/quarantine")(rows.where("__several").drop("__several"))
+    columns = expected.columns
+    load = rows.where("NOT __several").select(F.lit("LOAD").alias("action"), *columns)
+    left = touched.join(rows.select("cust_ac_no"), "cust_ac_no", "left_anti")
+    migrated = origin_rows(extract.account_split(tables), MIGRATED).select("cust_ac_no")
+    gone = left.join(migrated, "cust_ac_no", "left_semi").select(
+        F.lit("WITHDRAW").alias("action"),
+        *[F.col(c) if c == "cust_ac_no" else F.lit(None).cast(expected.schema[c].dataType).alias(c) for c in columns],
+    )
+    return staged(f"{out}/load")(load.unionByName(gone))
+
+
+# ---- sign-off ---------------------------------------------------------------------------------
+
+
+class SignoffRefused(RuntimeError):
+    """A control of the sign-off found more than is allowed."""
+
+
+def cutover_signoff(
+    spark: SparkSession,
+    folder: str,
+    allowed: Mapping[tuple[str, str], int] | None = None,
+    database: str = "migration_audit",
+    must_pass: bool = False,
+    out: str | None = None,
+) -> DataFrame:
+    """All controls of a run in one table: what each found, what is allowed, and whether it passed.
+
+    ``allowed`` gives the findings allowed by entity and control, 0 for others. The rows are appended, with the time
+    of the run, to the table ``cutover_signoff_history`` of ``database``. With ``must_pass`` the job then fails
+    with ``SignoffRefused`` if a control isn't passed.
+    """
+    tables = TableSet(spark, folder)
+    out = out or new_run_folder(spark, "signoff")
+    limits = dict(allowed or {})
+    customers = audit.run_customer_audit(tables, f"{out}/customer")
+    accounts = audit.run_account_audit(tables, f"{out}/account")
+    found: dict[tuple[str, str], DataFrame] = {}
+    for entity, run, key in ((CUSTOMER, customers, customer.KEY), (ACCOUNT, accounts, account.KEY)):
+        found[entity, "MISSING"] = spark.read.parquet(run.reports.missing)
+        found[entity, "UNEXPECTED"] = spark.read.parquet(run.reports.unexpected)
+        found[entity, "EXCEPTIONS"] = _exceptions(run, spark, key).select(key).distinct()
+        for change in ("LOST", "UNEXPLAINED"):
+            found[entity, change] = unexplained_key_changes(spark, folder).where((F.col("entity") == entity) & (F.col("change") == change))
+    expected, actual = spark.read.parquet(accounts.expected), spark.read.parquet(accounts.actual)
+    found[ACCOUNT, "NO_OWNER"] = rows_not_in(expected, account.OWNER, tables.core_customer, customer.KEY)
+    found[ACCOUNT, "BALANCE_GAP"] = control_totals(expected, actual, "ccy", "acy_curr_balance").where("balance_gap != 0")
+    controls = None
+    for (entity, control), rows in found.items():
+        limit = F.lit(limits.get((entity, control), 0)).cast("long")
+        part = rows.agg(F.count(F.lit(1)).alias("found")).select(
+            F.lit(entity).alias("entity"), F.lit(control).alias("control"), "found", limit.alias("allowed"), (F.col("found") <= limit).alias("passed")
+        )
+        controls = part if controls is None else controls.unionByName(part)
+    verdict = staged(f"{out}/controls")(controls.coalesce(1))
+    if not spark.catalog.databaseExists(database):
+        ensure_database(spark, database, new_run_folder(spark, f"catalog-{database}"))
+    publish(verdict.select(F.current_timestamp().alias("run_at"), "*"), database, "cutover_signoff_history", mode="append")
+    refused = verdict.where("NOT passed").orderBy("entity", "control").collect() if must_pass else []
+    if refused:
+        raise SignoffRefused("; ".join(f"{r.entity} {r.control}: {r.found} found, {r.allowed} allowed" for r in refused))
+    return verdict

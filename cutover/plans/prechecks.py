@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutover.functions.columns import quoted
 from cutover.operators import crosswalk, scope
 from cutover.operators.lookup import CONFLICT_MESSAGE, CodeMapConflict, clean_code_map
 from cutover.operators.quality import rows_in
@@ -142,3 +143,39 @@ def upload_late_rows(spark: SparkSession, folder: str, interval: str = "1 hour")
     )
     delay = F.expr("CAST(CAST(last - first_upload_at AS INTERVAL SECOND) AS DECIMAL(18, 6))").cast("double")
     return counted.select("batch_id", "first_upload_at", "rows", "late_rows", delay.alias("max_delay_seconds"))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of the four master tables: rows, NULLs, distinct values, and for text also blanks, length and top value.
+
+    Equal values of a column are counted before they are shuffled; all columns of a table take one pass.
+    """
+    tables = TableSet(spark, folder)
+    parts = None
+    for name in ("legacy_customer", "legacy_account", "core_customer", "core_account"):
+        table = tables.read(name)
+        cells = [
+            F.struct(F.lit(c.lower()).alias("column_name"), F.lit(kind == "string").alias("text"), quoted(c).cast("string").alias("value"))
+            for c, kind in table.dtypes
+        ]
+        counted = table.select(F.inline(F.array(*cells))).groupBy("column_name", "text", "value").agg(F.count(F.lit(1)).alias("n"))
+        part = counted.select(F.lit(name).alias("table_name"), "*")
+        parts = part if parts is None else parts.unionByName(part)
+    value, n = F.col("value"), F.col("n")
+    known = value.isNotNull()
+    none = F.lit(0).cast("long")
+    sums = parts.groupBy("table_name", "column_name", "text").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(~known, n)), none).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+        F.coalesce(F.sum(F.when(F.trim(value) == "", n)), none).alias("blanks"),
+        F.max(F.char_length(value)).alias("max_length"),
+        # The most frequent value; of equals the first by code point.
+        F.min(F.when(known, F.struct((-n).alias("n"), value.alias("value")))).alias("top"),
+    )
+    only_text = {
+        "blanks": F.col("blanks"), "max_length": F.col("max_length"), "top_value": F.col("top.value"), "top_rows": F.coalesce(-F.col("top.n"), none)
+    }
+    return sums.select(
+        "table_name", "column_name", "rows", "nulls", "distinct_values", *[F.when(F.col("text"), c).alias(a) for a, c in only_text.items()]
+    )

@@ -5,7 +5,8 @@ reads what it needs and returns a DataFrame. Checks and single rules are lazy.
 The splits, transforms, reconciliation reports, audits and streaming jobs write
 their outputs to a fresh folder under the session's work folder
 (``spark.checkpoint.dir``) and return a DataFrame over what they wrote; reports
-for reviewers also become catalog tables. Jobs that use code maps first check
+for reviewers also become catalog tables. Jobs with an argument ``out`` take the run's
+folder from it: a second run there replaces the first, and a stopped stream goes on. Jobs that use code maps first check
 them for conflicting codes.
 """
 
@@ -21,6 +22,7 @@ from cutover.operators.duplicates import disambiguate, duplicate_flag, id_key, n
 from cutover.operators.lookup import CodeMaps, rekey, remap
 from cutover.operators.reconcile import common_columns as shared_columns
 from cutover.operators.reconcile import without_marker
+from cutover.operators.skew import hot_values
 from cutover.plans import account, audit, customer, extract
 from cutover.session import new_run_folder
 from cutover.sources.sinks import (
@@ -64,24 +66,24 @@ def _database(spark: SparkSession, name: str = DATABASE) -> str:
 # ---- extract --------------------------------------------------------------
 
 
-def extract_account_split(spark: SparkSession, folder: str) -> DataFrame:
+def extract_account_split(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Target accounts tagged by origin using the pre-cutover key list."""
-    return written_split(extract.account_split(_tables(spark, folder)), new_run_folder(spark, "account-split"))
+    return written_split(extract.account_split(_tables(spark, folder)), out or new_run_folder(spark, "account-split"))
 
 
-def extract_customer_split(spark: SparkSession, folder: str) -> DataFrame:
+def extract_customer_split(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Target customers tagged by origin using the pre-cutover key list."""
-    return written_split(extract.customer_split(_tables(spark, folder)), new_run_folder(spark, "customer-split"))
+    return written_split(extract.customer_split(_tables(spark, folder)), out or new_run_folder(spark, "customer-split"))
 
 
-def extract_account_split_by_upload(spark: SparkSession, folder: str) -> DataFrame:
+def extract_account_split_by_upload(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Target accounts tagged by origin using the migration's upload log."""
-    return written_split(extract.account_split_by_upload(_tables(spark, folder)), new_run_folder(spark, "account-split"))
+    return written_split(extract.account_split_by_upload(_tables(spark, folder)), out or new_run_folder(spark, "account-split"))
 
 
-def extract_customer_split_by_upload(spark: SparkSession, folder: str) -> DataFrame:
+def extract_customer_split_by_upload(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Target customers tagged by origin using the migration's upload log."""
-    return written_split(extract.customer_split_by_upload(_tables(spark, folder)), new_run_folder(spark, "customer-split"))
+    return written_split(extract.customer_split_by_upload(_tables(spark, folder)), out or new_run_folder(spark, "customer-split"))
 
 
 def extract_account_scope(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,17 +99,17 @@ def customer_split_by_two_lists(spark: SparkSession, folder: str) -> DataFrame:
 # ---- transform: whole recipes ----------------------------------------------
 
 
-def transform_customer(spark: SparkSession, folder: str) -> DataFrame:
+def transform_customer(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Expected target customers: the customer rules applied in order."""
     return spark.read.parquet(
-        audit.run_customer_transform(_tables(spark, folder), f"{new_run_folder(spark, 'customer-transform')}/expected")
+        audit.run_customer_transform(_tables(spark, folder), f"{out or new_run_folder(spark, 'customer-transform')}/expected")
     )
 
 
-def transform_account(spark: SparkSession, folder: str) -> DataFrame:
+def transform_account(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Expected target accounts: the account rules applied in order."""
     return spark.read.parquet(
-        audit.run_account_transform(_tables(spark, folder), new_run_folder(spark, "account-transform"))
+        audit.run_account_transform(_tables(spark, folder), out or new_run_folder(spark, "account-transform"))
     )
 
 
@@ -124,16 +126,21 @@ def account_scope_filter(spark: SparkSession, folder: str) -> DataFrame:
     return scope.accounts_in_scope(_tables(spark, folder).legacy_account)
 
 
+def _with_customer_type(accounts: DataFrame, t: TableSet) -> DataFrame:
+    """Accounts with their owner's customer type; owners of very many accounts are spread over tasks."""
+    return account.with_customer_type(accounts, t.legacy_customer, hot_values(accounts, F.col(account.OWNER)))
+
+
 def account_customer_type_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Legacy accounts with their owner's customer type."""
     t = _tables(spark, folder)
-    return account.with_customer_type(t.legacy_account, t.legacy_customer)
+    return _with_customer_type(t.legacy_account, t)
 
 
 def account_class_remap(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched legacy accounts with the target account class."""
     t = _tables(spark, folder)
-    return account.remap_class(account.with_customer_type(t.legacy_account, t.legacy_customer), t.class_map)
+    return account.remap_class(_with_customer_type(t.legacy_account, t), t.class_map)
 
 
 def account_type_from_class(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,7 +166,8 @@ def customer_rekey(spark: SparkSession, folder: str) -> DataFrame:
 def account_owner_rekey(spark: SparkSession, folder: str) -> DataFrame:
     """Legacy accounts with owners re-pointed through the crosswalk (one hop)."""
     t = _tables(spark, folder)
-    return rekey(t.legacy_account, account.OWNER, t.customer_xwalk)
+    hot = hot_values(t.legacy_account, F.col(account.OWNER))
+    return rekey(t.legacy_account, account.OWNER, t.customer_xwalk, hot=hot, spread_by=[account.KEY])
 
 
 def _remapped(spark: SparkSession, folder: str, table: str, columns, domain: str) -> DataFrame:
@@ -274,9 +282,15 @@ def account_defaults(spark: SparkSession, folder: str) -> DataFrame:
     return fills.with_defaults(_tables(spark, folder).legacy_account, account.ACCOUNT_DEFAULTS)
 
 
-def account_constant_fill(spark: SparkSession, folder: str) -> DataFrame:
-    """Expected accounts with the constant-zero fields set to '0' on every row."""
-    return fills.set_constant(_account_rec(spark, folder).expected, account.CONSTANT_ZERO_FIELDS, "0")
+def _expected_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    tables = _tables(spark, folder)
+    audit.account_code_maps(tables).validate()
+    return audit.expected_accounts(tables)
+
+
+def account_constant_fill(spark: SparkSession, folder: str, fields: list[str] | None = None) -> DataFrame:
+    """Expected accounts with ``fields`` (text columns, by default the ATM ones) set to '0' on every row."""
+    return fills.set_constant(_expected_accounts(spark, folder), fields or account.CONSTANT_ZERO_FIELDS, "0")
 
 
 def external_reference_tag(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,15 +328,15 @@ def _customer_rec(spark: SparkSession, folder: str, stage: bool = False):
     return audit.customer_reconciliation(tables)
 
 
-def reconcile_account(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_account(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Account column exceptions: expected values no migrated row carries."""
-    run = audit.run_account_audit(_tables(spark, folder), new_run_folder(spark, "account-audit"), _database(spark))
+    run = audit.run_account_audit(_tables(spark, folder), out or new_run_folder(spark, "account-audit"), _database(spark))
     return without_marker(spark.read.parquet(run.reports.report), account.KEY)
 
 
-def reconcile_customer(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_customer(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Customer column exceptions: expected values no migrated row carries."""
-    run = audit.run_customer_audit(_tables(spark, folder), new_run_folder(spark, "customer-audit"), _database(spark))
+    run = audit.run_customer_audit(_tables(spark, folder), out or new_run_folder(spark, "customer-audit"), _database(spark))
     return without_marker(spark.read.parquet(run.reports.report), customer.KEY)
 
 
@@ -346,9 +360,9 @@ def account_completeness_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _published(_account_rec(spark, folder).completeness_counts(), "core_account_completeness_counts")
 
 
-def account_exception_report(spark: SparkSession, folder: str) -> DataFrame:
+def account_exception_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Account column exceptions, or one NO EXCEPTIONS row when every compared column matched."""
-    return write_exceptions(_account_rec(spark, folder, stage=True), new_run_folder(spark, "account-exceptions"))
+    return write_exceptions(_account_rec(spark, folder, stage=True), out or new_run_folder(spark, "account-exceptions"))
 
 
 def account_exception_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,9 +395,9 @@ def customer_completeness_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _published(_customer_rec(spark, folder).completeness_counts(), "core_customer_completeness_counts")
 
 
-def customer_exception_report(spark: SparkSession, folder: str) -> DataFrame:
+def customer_exception_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Customer column exceptions, or one NO EXCEPTIONS row when every compared column matched."""
-    return write_exceptions(_customer_rec(spark, folder, stage=True), new_run_folder(spark, "customer-exceptions"))
+    return write_exceptions(_customer_rec(spark, folder, stage=True), out or new_run_folder(spark, "customer-exceptions"))
 
 
 def customer_exception_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,15 +421,15 @@ def approx_completeness_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("table_name", "area", F.col("count").cast("double").alias("count"))
 
 
-def migration_audit_customer(spark: SparkSession, folder: str) -> DataFrame:
+def migration_audit_customer(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """End-to-end customer audit: writes every stage, returns exceptions per column."""
-    run = audit.run_customer_audit(_tables(spark, folder), new_run_folder(spark, "customer-audit"), _database(spark))
+    run = audit.run_customer_audit(_tables(spark, folder), out or new_run_folder(spark, "customer-audit"), _database(spark))
     return audit.exception_counts(spark, run)
 
 
-def migration_audit_account(spark: SparkSession, folder: str) -> DataFrame:
+def migration_audit_account(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """End-to-end account audit: writes every stage, returns exceptions per column."""
-    run = audit.run_account_audit(_tables(spark, folder), new_run_folder(spark, "account-audit"), _database(spark))
+    run = audit.run_account_audit(_tables(spark, folder), out or new_run_folder(spark, "account-audit"), _database(spark))
     return audit.exception_counts(spark, run)
 
 
@@ -510,7 +524,7 @@ def unmapped_codes(spark: SparkSession, folder: str) -> DataFrame:
 def account_class_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """In-scope (class, customer type) pairs with no class map entry."""
     t = _tables(spark, folder)
-    enriched = account.with_customer_type(scope.accounts_in_scope(t.legacy_account), t.legacy_customer)
+    enriched = _with_customer_type(scope.accounts_in_scope(t.legacy_account), t)
     return quality.pairs_without_entry(
         enriched, ["account_class", "customer_type"], t.class_map, ["src_class", "customer_type"]
     )
@@ -518,7 +532,7 @@ def account_class_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def gl_mapping_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Expected accounts whose (class, status) has no ledger line entry."""
-    expected = _account_rec(spark, folder).expected
+    expected = _expected_accounts(spark, folder)
     return (
         expected.where(F.col("dr_gl").isNull())
         .groupBy("account_class", "acc_status")
@@ -536,14 +550,15 @@ def orphan_accounts(spark: SparkSession, folder: str) -> DataFrame:
 def migrated_account_owner_check(spark: SparkSession, folder: str) -> DataFrame:
     """Expected accounts whose re-keyed owner is not a target customer."""
     t = _tables(spark, folder)
-    missing = quality.rows_not_in(_account_rec(spark, folder).expected, "cust_no", t.core_customer, "customer_no")
+    missing = quality.rows_not_in(_expected_accounts(spark, folder), "cust_no", t.core_customer, "customer_no")
     return missing.select("cust_ac_no", "cust_no")
 
 
 def customer_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Expected customers whose target number existed before the cutover."""
     t = _tables(spark, folder)
-    hits = quality.rows_in(_customer_rec(spark, folder).expected, "customer_no", t.baseline_keys(CUSTOMER), "key_value")
+    audit.customer_code_maps(t).validate()
+    hits = quality.rows_in(audit.expected_customers(t), "customer_no", t.baseline_keys(CUSTOMER), "key_value")
     return hits.select("customer_no", "ext_ref_no")
 
 
@@ -588,17 +603,17 @@ def uploaded_not_landed(spark: SparkSession, folder: str) -> DataFrame:
 UPLOAD_LOG = "{upload_key.parquet}"
 
 
-def upload_batch_landing(spark: SparkSession, folder: str) -> DataFrame:
+def upload_batch_landing(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stream the upload log to completion; per-batch uploaded and landed key counts."""
     t = _tables(spark, folder)
-    run = new_run_folder(spark, "batch-landing")
+    run = out or new_run_folder(spark, "batch-landing")
     stream = upload_streams.read_uploads(spark, f"{t.folder}/{UPLOAD_LOG}")
     # The static key set is joined in every micro-batch; keep it rather than
     # rescanning both target tables per trigger.
     landed = upload_streams.target_keys(t.core_customer, t.core_account).persist(StorageLevel.MEMORY_AND_DISK)
     # An empty result first, so a log with no rows still yields a (empty) table.
     empty = upload_streams.batch_landing(spark.createDataFrame([], upload_streams.UPLOAD_SCHEMA), landed)
-    empty.write.mode("overwrite").parquet(f"{run}/latest")
+    empty.write.mode("append").parquet(f"{run}/latest")
     try:
         query = upload_streams.run_batch_landing(stream, landed, f"{run}/latest", f"{run}/checkpoint")
         query.awaitTermination()
@@ -607,14 +622,14 @@ def upload_batch_landing(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/latest")
 
 
-def uploaded_accounts_stream(spark: SparkSession, folder: str) -> DataFrame:
+def uploaded_accounts_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stream the upload log to completion; target accounts the migration added, once each."""
     t = _tables(spark, folder)
-    run = new_run_folder(spark, "uploaded-accounts")
+    run = out or new_run_folder(spark, "uploaded-accounts")
     stream = upload_streams.read_uploads(spark, f"{t.folder}/{UPLOAD_LOG}")
     # An empty result first, so a log with no account rows still yields a table;
     # once the sink commits a batch, its log decides which files are read.
-    t.core_account.limit(0).write.parquet(f"{run}/accounts")
+    t.core_account.limit(0).write.mode("append").parquet(f"{run}/accounts")
     query = upload_streams.run_uploaded_accounts(stream, t.core_account, f"{run}/accounts", f"{run}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{run}/accounts")
