@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from cutover.plans.oracle import (
     ACCOUNT_COMPARED,
+    ACCOUNT_CONTROL_TOTALS_SQL,
     ACCOUNT_SCOPE_SQL,
     ACTUAL_ACCOUNTS_CTE,
     ACTUAL_CUSTOMERS_CTE,
@@ -16,6 +17,13 @@ from cutover.plans.oracle import (
     CUSTOMER_SCOPE_SQL,
     EXPECTED_ACCOUNTS_CTE,
     EXPECTED_CUSTOMERS_CTE,
+    MIGRATED_ACCOUNT_OWNER_CHECK_SQL,
+    MISSING_ACCOUNTS_SQL,
+    MISSING_CUSTOMERS_SQL,
+    RECONCILE_ACCOUNT_SQL,
+    RECONCILE_CUSTOMER_SQL,
+    UNEXPECTED_ACCOUNTS_SQL,
+    UNEXPECTED_CUSTOMERS_SQL,
     exceptions_cte,
 )
 
@@ -178,6 +186,79 @@ SELECT 'WITHDRAW' AS action, cust_ac_no FROM t WHERE NOT EXISTS (SELECT 1 FROM n
 """
 
 
+def _controls(entity: str, found: dict[str, str]) -> list[str]:
+    return [
+        f"SELECT '{entity}' AS entity, '{control}' AS control, n AS found, 0::BIGINT AS allowed, n = 0 AS passed FROM (SELECT count(*) AS n FROM ({sql}))"
+        for control, sql in found.items()
+    ]
+
+
+def _changed(entity: str, change: str) -> str:
+    return f"SELECT * FROM ({UNEXPLAINED_KEY_CHANGES_SQL}) WHERE entity = '{entity}' AND change = '{change}'"
+
+
+CUTOVER_SIGNOFF_SQL = "\nUNION ALL ".join(
+    _controls(
+        "CUSTOMER",
+        {
+            "MISSING": MISSING_CUSTOMERS_SQL,
+            "UNEXPECTED": UNEXPECTED_CUSTOMERS_SQL,
+            "EXCEPTIONS": f"SELECT DISTINCT customer_no FROM ({RECONCILE_CUSTOMER_SQL})",
+            "LOST": _changed("CUSTOMER", "LOST"),
+            "UNEXPLAINED": _changed("CUSTOMER", "UNEXPLAINED"),
+        },
+    )
+    + _controls(
+        "ACCOUNT",
+        {
+            "MISSING": MISSING_ACCOUNTS_SQL,
+            "UNEXPECTED": UNEXPECTED_ACCOUNTS_SQL,
+            "EXCEPTIONS": f"SELECT DISTINCT cust_ac_no FROM ({RECONCILE_ACCOUNT_SQL})",
+            "LOST": _changed("ACCOUNT", "LOST"),
+            "UNEXPLAINED": _changed("ACCOUNT", "UNEXPLAINED"),
+            "NO_OWNER": MIGRATED_ACCOUNT_OWNER_CHECK_SQL,
+            "BALANCE_GAP": f"SELECT * FROM ({ACCOUNT_CONTROL_TOTALS_SQL}) WHERE balance_gap <> 0",
+        },
+    )
+)
+
+CUTOVER_PROGRESS_SQL = f"""
+WITH {EXPECTED_CUSTOMERS_CTE}, {EXPECTED_ACCOUNTS_CTE.replace(f"{CODE_MAP_CTE},", "")},
+k AS (SELECT 'CUSTOMER' AS entity, customer_no AS key_value FROM expected_customers WHERE customer_no IS NOT NULL
+      UNION SELECT 'ACCOUNT', cust_ac_no FROM expected_accounts WHERE cust_ac_no IS NOT NULL),
+f AS (SELECT entity, date_trunc('hour', min(uploaded_at)) AS hour FROM upload_key JOIN k USING (entity, key_value) GROUP BY entity, key_value),
+h AS (SELECT entity, hour, count(*) AS new_keys FROM f GROUP BY 1, 2),
+r AS (SELECT *, CAST(sum(new_keys) OVER (PARTITION BY entity ORDER BY hour) AS BIGINT) AS total_keys FROM h)
+SELECT r.*, n AS expected_keys, total_keys / n AS share FROM r JOIN (SELECT entity, count(*) AS n FROM k GROUP BY 1) USING (entity)
+"""
+
+_CODE_COLUMNS = {
+    "BRANCH": (["local_branch", "liab_br"], ["branch_code"]),
+    "COUNTRY": (["country", "nationality", "exposure_country"], ["location", "country_code"]),
+    "CATEGORY": (["customer_category"], []),
+    "CCY": (["limit_ccy"], ["ccy", "limit_ccy"]),
+    "STATUS": ([], ["acc_status"]),
+}
+_SEEN = "\nUNION ALL ".join(
+    f"SELECT '{domain}' AS domain, l.{column} AS src_code, c.{column} AS dst_code FROM {pairs}"
+    for domain, sides in _CODE_COLUMNS.items()
+    for columns, pairs in zip(sides, ["lc l JOIN cc c ON c.ext_ref_no = l.customer_no || '_data2'", "la l JOIN ca c ON c.cust_ac_no = l.cust_ac_no"])
+    for column in columns
+)
+
+OBSERVED_CODE_MAP_SQL = f"""
+WITH {CODE_MAP_CTE},
+lc AS (SELECT DISTINCT * FROM legacy_customer), cc AS (SELECT DISTINCT * FROM core_customer), la AS (SELECT DISTINCT * FROM legacy_account),
+ca AS (SELECT DISTINCT * FROM core_account WHERE cust_ac_no NOT IN (SELECT key_value FROM baseline_key WHERE entity = 'ACCOUNT' AND key_value IS NOT NULL)),
+seen AS ({_SEEN}),
+n AS (SELECT domain, src_code, dst_code, count(*) AS n FROM seen WHERE src_code IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY domain, src_code ORDER BY n DESC, dst_code ASC NULLS LAST) AS place,
+             CAST(sum(n) OVER (PARTITION BY domain, src_code) AS BIGINT) AS observations FROM n),
+g AS (SELECT r.*, CASE WHEN cm.src IS NULL THEN src_code ELSE cm.dst END AS given FROM r LEFT JOIN cm ON cm.domain = r.domain AND cm.src = src_code WHERE place = 1)
+SELECT domain, src_code, dst_code, observations, n AS agreeing,
+  CASE WHEN domain = 'COUNTRY' AND given = 'NGA' THEN 'NG' WHEN domain = 'COUNTRY' AND given = 'CHN' THEN 'CHS' ELSE given END AS given_code FROM g
+"""
+
 FOLLOWUP_SQL = {
     "source_record_disposition": SOURCE_RECORD_DISPOSITION_SQL,
     "account_repair_load": ACCOUNT_REPAIR_LOAD_SQL,
@@ -191,4 +272,7 @@ FOLLOWUP_SQL = {
     "misnumbered_customers": MISNUMBERED_CUSTOMERS_SQL,
     "ledger_balance_transfer": LEDGER_BALANCE_TRANSFER_SQL,
     "account_delta_load": ACCOUNT_DELTA_LOAD_SQL,
+    "cutover_signoff": CUTOVER_SIGNOFF_SQL,
+    "cutover_progress": CUTOVER_PROGRESS_SQL,
+    "observed_code_map": OBSERVED_CODE_MAP_SQL,
 }

@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 from cutover.functions.columns import quoted
 from cutover.functions.text import SOURCE_SUFFIX
 from cutover.operators import scope
+from cutover.operators.components import connected
 from cutover.operators.controls import compare_exceptions, control_totals
 from cutover.operators.disposition import by_source, first_outcome, key_flags
 from cutover.operators.duplicates import flag_repeated
+from cutover.operators.lookup import CodeMaps, remap, remap_values
 from cutover.operators.quality import rows_in, rows_not_in
 from cutover.operators.reconcile import Reconciliation, without_marker
 from cutover.operators.split import MIGRATED, mark_membership, origin_rows
 from cutover.plans import account, audit, customer, extract
+from cutover.plans.queries import UNMAPPED_CHECKS, UPLOAD_LOG
 from cutover.session import new_run_folder
 from cutover.sources.sinks import ensure_database, publish, read_split_part, staged, write_exceptions, write_split
 from cutover.sources.tables import ACCOUNT, CUSTOMER, TableSet
+from cutover.streaming import uploads as upload_streams
 
 
 def _exceptions(run: audit.AuditRun, spark: SparkSession, key: str) -> DataFrame:
@@ -339,3 +343,101 @@ def cutover_signoff(
     if refused:
         raise SignoffRefused("; ".join(f"{r.entity} {r.control}: {r.found} found, {r.allowed} allowed" for r in refused))
     return verdict
+
+
+# ---- one person, several records ----------------------------------------------------------------
+
+
+def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of legacy and target customers that a document, an external reference or the crosswalk ties together.
+
+    One row per customer number and system, with the group's lowest member as ``group_id``, its size, and how many
+    of its members are in the target: above 1, a person may exist there twice.
+    """
+    tables = TableSet(spark, folder)
+    member = lambda system, number: F.concat(F.lit(f"{system}:"), number)
+    masters = {"LEGACY": tables.legacy_customer, "CORE": tables.core_customer}
+    members, documents = None, None
+    for system, master in masters.items():
+        one = member(system, F.col("customer_no"))
+        # The document is a node of its own, so a document that many share makes no pairs.
+        document = F.concat(F.lit("id:"), F.char_length("unique_id_name"), F.lit(":"), "unique_id_name", "unique_id_value")
+        held = master.select(one.alias("one"), document.alias("other"))
+        part = master.select(F.lit(system).alias("system"), "customer_no", one.alias("node")).distinct()
+        members, documents = (part, held) if members is None else (members.union(part), documents.union(held))
+    legacy_number = F.when(F.col("ext_ref_no").endswith(SOURCE_SUFFIX), F.expr(f"left(ext_ref_no, char_length(ext_ref_no) - {len(SOURCE_SUFFIX)})"))
+    ties = tables.customer_xwalk.select("source_customer", "dest_customer").union(tables.core_customer.select(legacy_number, "customer_no"))
+    numbers = ties.select(member("LEGACY", F.col("source_customer")).alias("one"), member("CORE", F.col("dest_customer")).alias("other"))
+    # A number that is in neither system ties nobody together.
+    for end in ("one", "other"):
+        numbers = numbers.join(members.select(F.col("node").alias(end)), end, "left_semi")
+    links = documents.unionByName(numbers)
+    labelled = members.join(connected(links), "node", "left").select("system", "customer_no", "node", F.coalesce("label", "node").alias("label"))
+    groups = labelled.groupBy("label").agg(
+        F.min("node").alias("group_id"), F.count(F.lit(1)).alias("members"), F.count_if(F.col("system") == "CORE").alias("core_members")
+    )
+    return labelled.join(groups, "label").select("system", "customer_no", "group_id", "members", "core_members")
+
+
+# ---- the code map that was really used -------------------------------------------------------------
+
+
+def observed_code_map(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """What migrated records say each legacy code became, beside what the given code map makes of it.
+
+    The most frequent target value counts. The proposed map is written to ``<out>/code_map``, in the columns of the given one.
+    """
+    tables = TableSet(spark, folder)
+    out = out or new_run_folder(spark, "observed-codes")
+    maps = CodeMaps(tables.code_map).validate()
+    core_accounts = origin_rows(extract.account_split(tables), MIGRATED).distinct()
+    pairs = {
+        "legacy_customer": (tables.legacy_customer.distinct(), tables.core_customer.distinct(), F.concat("l.customer_no", F.lit(SOURCE_SUFFIX)) == F.col("c.ext_ref_no")),
+        "legacy_account": (tables.legacy_account.distinct(), core_accounts, F.col("l.cust_ac_no") == F.col("c.cust_ac_no")),
+    }
+    counted = None
+    for table, (legacy, core, same) in pairs.items():
+        codes = [
+            F.struct(F.lit(domain).alias("domain"), F.col(f"l.{column}").alias("src_code"), F.col(f"c.{column}").alias("dst_code"))
+            for of, column, domain in UNMAPPED_CHECKS
+            if of == table
+        ]
+        seen = legacy.alias("l").join(core.alias("c"), same).select(F.inline(F.array(*codes))).where("src_code IS NOT NULL")
+        part = seen.groupBy("domain", "src_code", "dst_code").agg(F.count(F.lit(1)).alias("n"))
+        counted = part if counted is None else counted.union(part)
+    counted = counted.groupBy("domain", "src_code", "dst_code").agg(F.sum("n").alias("n"))
+    order = F.struct(-F.col("n"), F.col("dst_code").isNull(), "dst_code")
+    observed = counted.groupBy("domain", "src_code").agg(
+        F.min_by(F.struct("dst_code", "n"), order).alias("top"), F.sum("n").alias("observations")
+    )
+    found = None
+    for domain in sorted({domain for *_, domain in UNMAPPED_CHECKS}):
+        given = remap(observed.where(F.col("domain") == domain).withColumn("given_code", F.col("src_code")), "given_code", maps.mapping(domain))
+        if domain == "COUNTRY":
+            given = remap_values(given, "given_code", customer.COUNTRY_OVERRIDES)
+        found = given if found is None else found.unionByName(given)
+    result = staged(f"{out}/observed")(
+        found.select("domain", "src_code", F.col("top.dst_code").alias("dst_code"), "observations", F.col("top.n").alias("agreeing"), "given_code")
+    )
+    staged(f"{out}/code_map")(result.select("domain", "src_code", "dst_code"))
+    return result
+
+
+# ---- progress while uploads arrive -------------------------------------------------------------------
+
+
+def cutover_progress(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Hour by hour, how much of the expected migration has been uploaded, from the upload log read as a stream.
+
+    The latest state is in ``<out>/latest``; called again with the same ``out``, the job goes on where it stopped.
+    """
+    tables = TableSet(spark, folder)
+    out = out or new_run_folder(spark, "progress")
+    customers = spark.read.parquet(audit.run_customer_transform(tables, f"{out}/customer"))
+    accounts = spark.read.parquet(audit.run_account_transform(tables, f"{out}/account"))
+    expected = staged(f"{out}/expected_keys")(upload_streams.target_keys(customers, accounts))
+    stream = upload_streams.read_uploads(spark, f"{tables.folder}/{UPLOAD_LOG}")
+    nothing = upload_streams.hourly_progress(expected.limit(0).withColumn("first_at", F.lit(None).cast("timestamp_ntz")), expected)
+    nothing.write.mode("append").parquet(f"{out}/latest")
+    upload_streams.run_progress(stream, expected, f"{out}/latest", f"{out}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/latest")

@@ -16,6 +16,9 @@ or double counting rows:
   uploaded, exactly once: keys are deduplicated with state, joined to the static
   account table, and appended to a file sink whose commit log makes the output
   exactly-once across restarts.
+* ``hourly_progress`` tells, hour by hour, how many expected keys have been uploaded
+  so far. The state keeps each key's earliest upload, so a late row moves its key to an
+  earlier hour.
 
 No watermark bounds the deduplication state: late rows must still count, so
 the state holds one entry per distinct key, spread over the state store's
@@ -24,7 +27,7 @@ partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -122,3 +125,27 @@ def run_uploaded_accounts(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def hourly_progress(firsts: DataFrame, expected: DataFrame) -> DataFrame:
+    """Keys by the hour of their first upload ``(entity, key_value, first_at)``, running totals, and the share of all expected ones."""
+    hours = firsts.groupBy("entity", F.date_trunc("hour", "first_at").cast("timestamp_ntz").alias("hour")).agg(F.count(F.lit(1)).alias("new_keys"))
+    so_far = Window.partitionBy("entity").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    totals = expected.groupBy("entity").agg(F.count(F.lit(1)).alias("expected_keys"))
+    return (
+        hours.withColumn("total_keys", F.sum("new_keys").over(so_far))
+        .join(totals, "entity")
+        .select("entity", "hour", "new_keys", "total_keys", "expected_keys", (F.col("total_keys") / F.col("expected_keys")).alias("share"))
+    )
+
+
+def run_progress(uploads: DataFrame, expected: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the progress job; each trigger overwrites ``out_path`` with the latest hours. Only expected keys enter the state."""
+
+    def write_latest(batch: DataFrame, epoch_id: int) -> None:
+        hourly_progress(batch, expected).repartition(1).write.mode("overwrite").parquet(out_path)
+
+    firsts = uploads.join(expected, ["entity", "key_value"]).groupBy("entity", "key_value").agg(F.min("uploaded_at").alias("first_at"))
+    writer = firsts.writeStream.outputMode("complete").foreachBatch(write_latest).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

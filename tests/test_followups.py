@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cutover.operators.components import connected
 from cutover.operators.controls import compare_exceptions
 from cutover.operators.disposition import by_source, first_outcome, key_flags
 from cutover.operators.fanout import RowsMultiplied, extra_rows
@@ -143,3 +144,66 @@ def test_hot_keys_meet_over_several_tasks(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert Counter((r.k, r.l, r.r) for r in rows) == Counter(tuple(r) for r in left.join(right, "k").select("k", "l", "r").collect())
     assert len({r.task for r in rows if r.k == "hot"}) == 4
+
+
+def test_column_profile_agrees_with_single_counts(spark, data_dir):
+    import duckdb
+
+    folder = os.path.join(data_dir, "sf0.001")
+    found = {(r.table_name, r.column_name): tuple(r)[2:] for r in prechecks.column_profile(spark, folder).collect()}
+    for table in ("legacy_customer", "legacy_account", "core_customer", "core_account"):
+        source = f"'{folder}/{table}.parquet'"
+        for column, kind in [row[:2] for row in duckdb.sql(f"DESCRIBE SELECT * FROM {source}").fetchall()]:
+            top = f"(SELECT {column} AS v, count(*) AS n FROM {source} WHERE {column} IS NOT NULL GROUP BY 1 ORDER BY n DESC, v LIMIT 1)"
+            text = f"count(*) FILTER (trim({column}, ' ') = ''), max(length({column})), (SELECT v FROM {top}), coalesce((SELECT n FROM {top}), 0)"
+            sql = f"SELECT count(*), count(*) - count({column}), count(DISTINCT {column}), {text if kind == 'VARCHAR' else 'NULL, NULL, NULL, NULL'} FROM {source}"
+            assert found.pop((table, column)) == duckdb.sql(sql).fetchall()[0], (table, column)
+    assert not found
+
+
+def test_groups_follow_chains_and_shared_things(spark):
+    chain = [(f"c{k:02d}", f"c{k + 1:02d}") for k in range(40)]
+    star = [(f"s{k}", "hub") for k in range(50)]
+    links = spark.createDataFrame([*chain, *star, ("x", "x"), (None, "x"), ("y", None)], "one string, other string")
+    found = {r.node: r.label for r in connected(links).collect()}
+    assert found == {f"c{k:02d}": "c00" for k in range(41)} | {n: "hub" for n in ["hub", *(f"s{k}" for k in range(50))]} | {"x": "x"}
+
+
+def test_customers_are_grouped_only_through_known_numbers(spark, scratch):
+    legacy = [("1", "NIN", "a"), ("2", "NIN", "a"), ("3", None, "a"), ("4", "NIN", None), ("1", "NIN", "a")]
+    core = [("1", "BVN", "x", "3_data2"), ("7", None, None, "9_data2"), ("8", None, None, "9_data2"), ("9", None, None, None)]
+    spark.createDataFrame(legacy, "customer_no string, unique_id_name string, unique_id_value string").write.parquet(f"{scratch}/legacy_customer.parquet")
+    spark.createDataFrame(core, "customer_no string, unique_id_name string, unique_id_value string, ext_ref_no string").write.parquet(f"{scratch}/core_customer.parquet")
+    spark.createDataFrame([("2", "9"), ("4", "none"), ("3", "none")], "source_customer string, dest_customer string").write.parquet(f"{scratch}/customer_xwalk.parquet")
+    found = {f"{r.system}:{r.customer_no}": (r.group_id, r.members, r.core_members) for r in followups.customer_identity_groups(spark, scratch).collect()}
+    person, other = ("CORE:9", 3, 1), ("CORE:1", 2, 1)
+    assert found == {"LEGACY:1": person, "LEGACY:2": person, "CORE:9": person, "LEGACY:3": other, "CORE:1": other,
+                     "LEGACY:4": ("LEGACY:4", 1, 0), "CORE:7": ("CORE:7", 1, 1), "CORE:8": ("CORE:8", 1, 1)}
+
+
+def test_progress_goes_on_after_a_stop_and_corrects_hours(spark, data_dir, scratch):
+    source = os.path.join(data_dir, "sf0.001")
+    log = spark.read.parquet(f"{source}/upload_key.parquet")
+    for name in ("legacy_customer", "legacy_account", "customer_xwalk", "code_map", "class_map", "account_class", "status_gl"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    middle = log.agg(F.median("batch_id")).first()[0]
+    # The later batches arrive first.
+    log.where(F.col("batch_id") > middle).write.parquet(f"{scratch}/upload_key.parquet")
+    half = followups.cutover_progress(spark, scratch, f"{scratch}/run").agg(F.sum("new_keys")).first()[0]
+    log.where(F.col("batch_id") <= middle).write.mode("append").parquet(f"{scratch}/upload_key.parquet")
+    resumed = {tuple(r) for r in followups.cutover_progress(spark, scratch, f"{scratch}/run").collect()}
+    assert resumed == {tuple(r) for r in followups.cutover_progress(spark, source).collect()}
+    assert sum(r[2] for r in resumed) > half
+
+
+def test_signoff_keeps_its_history_and_can_refuse(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    first = followups.cutover_signoff(spark, folder, database="signoff_test")
+    failed = {(r.entity, r.control): r.found for r in first.where("NOT passed").collect()}
+    assert first.count() == 12 and failed
+    again = followups.cutover_signoff(spark, folder, failed, "signoff_test", must_pass=True)
+    assert again.where("passed").count() == 12
+    with pytest.raises(followups.SignoffRefused, match="found"):
+        followups.cutover_signoff(spark, folder, database="signoff_test", must_pass=True)
+    history = spark.table("signoff_test.cutover_signoff_history")
+    assert history.count() == 36 and history.select("run_at").distinct().count() == 3
