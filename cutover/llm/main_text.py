@@ -8,6 +8,8 @@ of a host are summed in Spark, and every page is read again through the path tha
 from __future__ import annotations
 
 import re
+from collections import Counter
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -30,19 +32,24 @@ _words = re.compile(r"[a-z]+").findall
 
 
 class _Page(HTMLParser):
-    """Collects the text blocks of a page, each with the containers that it stands in."""
+    """Collects the text blocks of a page, each with the containers that it stands in.
+
+    Of the containers, numbered as they open, it keeps the parent, the tag, whether a name of theirs begins
+    with a word for what is outside articles, and a digest of the path of tags and classes that leads to them.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # tag, whether outside, container
-        self.paths = [""]
-        self.parents = [0]
+        self.held: Counter[str] = Counter()  # open elements by tag
+        self.paths, self.parents, self.tags, self.named = [""], [0], [""], [False]
         self.blocks: list[tuple[int, str, int]] = []  # container, text, letters in links
         self.text: list[str] = []
         self.linked = 0
         self.feed(html)
         self.close()
         self._end_block()
+        self._weigh()
 
     def _container(self) -> int:
         return self.open[-1][2] if self.open else 0
@@ -62,80 +69,109 @@ class _Page(HTMLParser):
         if tag in ("p", "li", "td", "tr") and any(t == tag for t, _, _ in self.open[-3:]):
             self.handle_endtag(tag)
         names = [w.rstrip("0123456789-_") for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().split()]
+        # A header within an article is the article's own: it holds the headline.
+        beyond = tag in OUTSIDE and not (tag == "header" and (self.held["article"] or self.held["main"]))
         named = tag not in HOLDERS and bool(OUTSIDE_WORDS.intersection(names))
-        outside = (self.open[-1][1] if self.open else False) or tag in OUTSIDE or named
+        outside = (self.open[-1][1] if self.open else False) or beyond or named
         if outside and not (self.open and self.open[-1][1]):
             self._end_block()
         at = self._container()
-        if tag in CONTAINERS and not outside:
+        begins = tag not in HOLDERS and any(OUTSIDE_WORDS.intersection(_words(name)[:1]) for name in names)
+        if (tag in CONTAINERS or begins) and not outside:
+            self._end_block()
             classes = sorted({w for k, v in attrs if k == "class" and v for w in _words(v.lower())})
-            self.paths.append(f"{self.paths[at]}/{'.'.join([tag, *classes])}")
+            step = f"{self.paths[at]}/{'.'.join([tag, *classes])}"
+            self.paths.append(blake2b(step.encode("utf-8", "replace"), digest_size=8).hexdigest())
             self.parents.append(at)
+            self.tags.append(tag)
+            self.named.append(begins)
             at = len(self.paths) - 1
         self.open.append((tag, outside, at))
+        self.held[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        at = next((k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] == tag), None)
-        if at is None:
+        if not self.held[tag]:
             return
-        if tag in BLOCKS and not self.open[-1][1]:
+        at = next(k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] == tag)
+        if not self.open[-1][1] and (tag in BLOCKS or self.open[at][2] != (self.open[at - 1][2] if at else 0)):
             self._end_block()
+        self.held.subtract(t for t, _, _ in self.open[at:])
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1][1]:
             return
         self.text.append(data)
-        if any(tag == "a" for tag, _, _ in self.open):
+        if self.held["a"]:
             self.linked += len(data)
 
-    def within(self, at: int, container: int) -> bool:
-        while at > container:
-            at = self.parents[at]
-        return at == container
+    def _weigh(self) -> None:
+        """Sum the running text of every container, from the innermost outwards.
 
-    def best(self) -> tuple[str, int]:
-        """Path and score of the container that holds the whole article.
+        A container named like something outside articles is taken out, unless it holds most of the page.
+        """
+        n = len(self.paths)
+        every, self.scores, self.size, self.links = ([0] * n for _ in range(4))
+        for at, text, linked in self.blocks:
+            every[at] += max(0, len(text) - 2 * linked)
+            self.size[at] += len(text)
+            self.links[at] += linked
+        self.scores = every[:]
+        for at in range(n - 1, 0, -1):
+            every[self.parents[at]] += every[at]
+        self.cut = [named and 2 * all_in <= every[0] for named, all_in in zip(self.named, every, strict=True)]
+        for at in range(n - 1, 0, -1):
+            if not self.cut[at]:
+                for sums in (self.scores, self.size, self.links):
+                    sums[self.parents[at]] += sums[at]
+
+    def best(self) -> int:
+        """The container that holds the whole article.
 
         It is the ``article`` or else the ``main`` around the innermost container with most of the running
-        text. Without them it is the widest one that adds text which is not mostly links or named as outside.
+        text. Without them it is the widest one that adds text which is not mostly links.
         """
-        scores = [0] * len(self.paths)
-        for at, text, linked in self.blocks:
-            scores[at] += max(0, len(text) - 2 * linked)
-        for at in range(len(scores) - 1, 0, -1):
-            scores[self.parents[at]] += scores[at]
-        found = max((k for k, s in enumerate(scores) if 2 * s > scores[0]), default=0, key=lambda k: self.paths[k].count("/"))
+        found = 0
+        for at in range(1, len(self.paths)):  # of the containers with most of the text, each lies in the one before
+            if 2 * self.scores[at] > self.scores[0] and self.parents[at] == found and not self.cut[at]:
+                found = at
         around = [found]
         while around[-1]:
             around.append(self.parents[around[-1]])
         for tag in ("article", "main"):
-            for k in around:
-                if self.paths[k].rpartition("/")[2].partition(".")[0] == tag:
-                    return self.paths[k], scores[k]
-        for k in around[1:]:
-            added = [(len(text), linked) for at, text, linked in self.blocks if self.within(at, k) and not self.within(at, found) and not self._aside(at, k)]
-            if sum(n for n, _ in added) > 2 * sum(linked for _, linked in added):
-                found = k
-        return self.paths[found], scores[found]
-
-    def _aside(self, at: int, container: int) -> bool:
-        """Whether a class between two containers has a word for what is outside articles."""
-        return bool(OUTSIDE_WORDS.intersection(_words(self.paths[at][len(self.paths[container]) :])))
+            for at in around:
+                if self.tags[at] == tag:
+                    return at
+        for at in around[1:]:
+            if self.size[at] - self.size[found] > 2 * (self.links[at] - self.links[found]):
+                found = at
+        return found
+
+    def vote(self) -> tuple[str, int]:
+        """Path and score of the page's best container."""
+        at = self.best()
+        return self.paths[at], self.scores[at]
 
     def extract(self, path: str | None) -> str:
-        """The blocks in the containers of this path, or in the page's own best container if it has none of them."""
-        chosen = [k for k, p in enumerate(self.paths) if p == path]
-        found = [text for at, text, _ in self.blocks if any(self.within(at, k) for k in chosen)]
-        if not found:
-            own = self.best()[0]
-            chosen = [k for k, p in enumerate(self.paths) if p == own]
-            found = [text for at, text, _ in self.blocks if any(self.within(at, k) for k in chosen)]
-        return "\n".join(found)
+        """The blocks in the containers of this path.
+
+        The page's own best container counts instead if it holds over twice as much, or is an ``article`` or ``main`` within them.
+        """
+        own = self.best()
+        shared = sum(score for score, p in zip(self.scores, self.paths, strict=True) if p == path)
+        around = own
+        while around and self.paths[around] != path:
+            around = self.parents[around]
+        marked = self.tags[own] in ("article", "main") and self.paths[around] == path
+        wanted = path if shared and 2 * shared >= self.scores[own] and not marked else self.paths[own]
+        inside = [self.paths[0] == wanted]
+        for at in range(1, len(self.paths)):
+            inside.append(not self.cut[at] and (inside[self.parents[at]] or self.paths[at] == wanted))
+        return "\n".join(text for at, text, _ in self.blocks if inside[at])
 
 
 def _vote(html: pa.Array) -> pa.Array:
-    votes = [_Page(x.as_py() or "").best() for x in html]
+    votes = [_Page(x.as_py() or "").vote() for x in html]
     return pa.StructArray.from_arrays([pa.array([v[0] for v in votes], pa.string()), pa.array([v[1] for v in votes], pa.int64())], ["path", "score"])
 
 
@@ -151,8 +187,9 @@ def with_main_text(pages: DataFrame, url: str, html: str, to: str) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     vote, read = F.arrow_udf(_vote, "struct<path:string,score:long>"), F.arrow_udf(_text, "string")
-    rows = pages.withColumn("_host", host)
-    votes = rows.select("_host", vote(html).alias("_vote")).where("_vote.score > 0")
-    sums = votes.groupBy("_host", F.col("_vote.path").alias("_path")).agg(F.count("*").alias("n"), F.sum("_vote.score").alias("score"))
-    won = sums.groupBy("_host").agg(F.max_by("_path", F.struct("n", "score", "_path")).alias("_path"))
-    return rows.join(won, "_host", "left").withColumn(to, read(html, "_path")).drop("_host", "_path")
+    host_name, path_name = (next(n for n in (c + "_" * k for k in range(1, 1000)) if n not in pages.columns) for c in ("host", "path"))
+    rows = pages.withColumn(host_name, host)
+    votes = rows.select(F.col(host_name).alias("host"), vote(html).alias("vote")).where("vote.score > 0")
+    sums = votes.groupBy("host", "vote.path").agg(F.count("*").alias("n"), F.sum("vote.score").alias("score"))
+    won = sums.groupBy(F.col("host").alias(host_name)).agg(F.max_by("path", F.struct("n", "score", "path")).alias(path_name))
+    return rows.join(won, host_name, "left").withColumn(to, read(html, path_name)).drop(host_name, path_name)

@@ -291,3 +291,26 @@ def test_neighbours_reach_nine_tenths_of_the_nearest(spark):
         assert sorted(found[q]) == list(range(1, 21)) and len(set(found[q].values())) == 20
         hits += len(set(best) & set(found[q].values()))
     assert set(found) == set(range(0, 1500, 20)) and hits >= 0.9 * 20 * 75
+
+
+def test_articles_stay_whole_where_hosts_differ(spark):
+    para = lambda k: f"<p>{words(k, 30)}.</p>"
+    pages = [(k, f"<body><div class='top'>Sign in</div><div>{para(k)}{para(k + 50)}</div></body>") for k in range(3)]
+    pages += [(3, f"<body><div>Sign in</div><article><header><h1>Headline</h1></header>{para(9)}</article></body>")]
+    aside = "".join(f"<{tag} class='{name}'>{words(k, 5)}</{tag}>" for k, (tag, name) in enumerate(
+        [("div", "comment-list"), ("section", "comments-area"), ("div", "cookie-notice"), ("div", "ad-slot"), ("ul", "related-posts")]))
+    pages += [(4, f"<body><article>{para(20)}{para(21)}{aside}</article></body>"), (5, f"<body><div class='menu-open'>{para(30)}</div></body>")]
+    table = spark.createDataFrame([(k, "http://a.b/x", html, "_") for k, html in pages], "id int, url string, html string, _path string").withColumn("_host", F.lit(1))
+    found = {r.id: r.text for r in main_text.with_main_text(table, "url", "html", "text").collect()}
+    text = lambda *ks: "\n".join(words(k, 30) + "." for k in ks)
+    assert found[0].endswith(text(0, 50)) and found[3] == "Headline\n" + text(9)
+    assert found[4] == text(20, 21) and found[5] == text(30)
+
+
+def test_deep_pages_take_linear_time():
+    import time
+
+    begun = time.perf_counter()
+    page = main_text._Page("<div>word " * 20_000)
+    assert page.extract(page.vote()[0]).count("word") == 20_000
+    assert time.perf_counter() - begun < 5
