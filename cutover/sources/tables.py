@@ -20,26 +20,26 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 CODE_MAP_SCHEMA = "src_code string, dst_code string"
 
 
-def read_code_map_csv(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
-    """Code maps kept as CSV, one file or folder per domain: ``{domain: path}`` gives ``domain, src_code, dst_code``.
+def read_code_map_csv(spark: SparkSession, files: str | Mapping[str, str]) -> DataFrame:
+    """Code maps kept as CSV, as ``domain, src_code, dst_code``.
 
-    Files have a header and RFC 4180 quoting. Codes are text and come back as they are: leading
-    zeros, case, outer spaces, commas, quotes and line breaks stay. An empty field is NULL, quoted or not.
-    A line with another number of fields fails the job.
+    ``files`` is the path of one map with these columns, or gives the path of each domain's own file
+    or folder: ``{domain: path}``. Files have a header and RFC 4180 quoting. Codes are text and come back as they are:
+    leading zeros, case, outer spaces, commas, quotes and line breaks stay. An empty field is NULL,
+    quoted or not. A line with another number of fields fails the job.
     """
-    maps = None
+
+    def read(path: str, schema: str) -> DataFrame:
+        options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+        codes = spark.read.schema(schema).options(**options).csv(path)
+        return codes.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in codes.columns])
+
+    whole = f"domain string, {CODE_MAP_SCHEMA}"
+    if isinstance(files, str):
+        return read(files, whole)
+    maps = spark.createDataFrame([], whole)
     for domain, path in files.items():
-        codes = (
-            spark.read.schema(CODE_MAP_SCHEMA)
-            .options(header=True, multiLine=True, escape='"', enforceSchema=False, mode="FAILFAST")
-            .csv(path)
-        )
-        part = codes.select(
-            F.lit(domain).alias("domain"), *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in ("src_code", "dst_code")]
-        )
-        maps = part if maps is None else maps.unionByName(part)
-    if maps is None:
-        return spark.createDataFrame([], f"domain string, {CODE_MAP_SCHEMA}")
+        maps = maps.unionByName(read(path, CODE_MAP_SCHEMA).select(F.lit(domain).alias("domain"), "*"))
     return maps
 
 
