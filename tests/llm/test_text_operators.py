@@ -314,3 +314,11 @@ def test_deep_pages_take_linear_time():
     page = main_text._Page("<div>word " * 20_000)
     assert page.extract(page.vote()[0]).count("word") == 20_000
     assert time.perf_counter() - begun < 5
+
+
+def test_a_source_of_weight_0_is_left_out(spark):
+    rows = [(k, "ab"[k % 2], 10) for k in range(200)]
+    table = spark.createDataFrame(rows, "id long, source string, tokens long")
+    copies = lambda weights: {r.source: r.n for r in mixing.mix(table, "id", F.col("tokens"), {"source": F.col("source")}, [weights]).groupBy("source").agg(F.sum("copies").alias("n")).collect()}
+    assert copies({"a": 0.0}) == {"a": 0, "b": 200}
+    assert copies({"a": 0.0, "b": 0.0}) == {"a": 0, "b": 0}
