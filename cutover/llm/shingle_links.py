@@ -6,11 +6,14 @@ element that only one of two sets has changes one word, so the number of words i
 which two sketches differ is a lower bound of what the sets differ by, and with at
 most t differences B - t words are equal. For each band of set sizes t is known;
 documents meet where a sketch word is equal, and their texts decide.
+
+Those that meet are not compared in pairs, but each with the centre of its group.
+How they differ from the centre tells which of them differ little from each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +26,6 @@ from cutover.session import new_run_folder, work_root
 STRETCH = 1_000_000
 #: Of the words of a sketch, this part more than needed is made, and the emptiest of them are left out.
 SPARE = 0.25
-#: Star rounds go on, this many at most, until the pairs still to be compared are so many times the rows they come from.
-ROUNDS, FEW = 6, 2
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -162,6 +163,88 @@ def _components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _differences(width: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """Per pair of texts, the shingles that only one of them has; equal texts in a row on the left are hashed once."""
+
+    def differing(centres: pa.Array, others: pa.Array) -> pa.Array:
+        text, known, found = None, None, []
+        for one, other in zip(centres, others, strict=True):
+            if known is None or one.as_py() != text:
+                text = one.as_py()
+                known = shingles([text.encode()], width)[0]
+            found.append(np.setxor1d(known, shingles([other.as_py().encode()], width)[0], assume_unique=True).view(np.int64))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return differing
+
+
+def _stars(signed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (centre, set) such that any two sets with a common key are both compared with one centre.
+
+    The centre of a key is the set that meets most others. Of many edited copies of
+    one text that is the least edited one, so nearly all keys of a group agree on it
+    and the pairs grow with the sets.
+    """
+    later = signed.select("key", "set").join(sets.select("set", "first"), "set").where("key != first").select("key")
+    keys = signed.where("n > 0").join(later, "key", "left_anti").select(F.explode("keys").alias("key"), "set")
+    met = _settled(keys.withColumn("met", F.count("*").over(Window.partitionBy("key"))).where("met > 1"))
+    ranks = met.groupBy("set").agg(F.sum("met").alias("rank"))
+    centres = met.join(ranks, "set").groupBy("key").agg(F.max(F.struct("rank", "set"))["set"].alias("centre"))
+    return met.join(centres, "key").where("set != centre").select("centre", "set").distinct()
+
+
+def _compared(stars: DataFrame, sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """The pairs with the sizes ``a`` of the centre and ``b`` of the set, and the shingles in which they differ."""
+    sized = _settled(
+        stars.join(sets.select(F.col("set").alias("centre"), F.col("n").alias("a"), F.col("first").alias("doc_a")), "centre").join(
+            sets.select("set", F.col("n").alias("b"), F.col("first").alias("doc_b")), "set"
+        )
+    )
+    needed = sized.select(F.col("doc_a").alias("first")).union(sized.select("doc_b")).distinct()
+    held = _settled(texts.join(needed, "first", "left_semi"))
+    both = sized.join(held.select(F.col("first").alias("doc_b"), F.col("text").alias("text_b")), "doc_b").join(
+        held.select(F.col("first").alias("doc_a"), F.col("text").alias("text_a")), "doc_a"
+    )
+    return both.select("centre", "set", "a", "b", F.arrow_udf(_differences(width), "array<long>")("text_a", "text_b").alias("differ"))
+
+
+def _links(compared: DataFrame, percent: int) -> DataFrame:
+    """The links (one, other) that hold each group of sets around a centre together.
+
+    Sets s and v that lack r(s) and r(v) shingles of their centre c, and have k of
+    their differences from it in common, share |c| - r(s) - r(v) + k shingles. With
+    cost(s) = (100 + percent) * r(s) + percent * |s| they are linked if
+
+        (100 + percent) * k >= cost(s) + cost(v) - (100 + percent) * |c|
+
+    Two sets linked to the centre need no comparison. If s isn't linked to it, the
+    right side is positive, so s and v must have differences in common. They meet by
+    the rarest of these, if enough of both are left from there on in order of rarity.
+    """
+    whole = 100 + percent
+    lacking = (F.size("differ") - F.col("b") + F.col("a")) / 2
+    rows = _settled(compared.withColumn("cost", (whole * lacking + percent * F.col("b")).cast("long")))
+    near = F.col("cost") <= 100 * F.col("a")
+    apart = rows.where(~near).select("centre").distinct()
+    single = rows.join(apart, "centre", "left_semi").select("centre", "set", "a", "cost", F.explode("differ").alias("shingle"))
+    shared = single.groupBy("centre", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    commonest = Window.partitionBy("centre", "set").orderBy(F.desc("holders"), F.desc("shingle"))
+    placed = _settled(single.join(shared, ["centre", "shingle"]).withColumn("left", F.row_number().over(commonest)))
+    seeking = placed.where(~near & (whole * F.col("left") >= F.col("cost") - 100 * F.col("a")))
+    sought = placed.where(whole * F.col("left") > F.col("cost") - percent * F.col("a"))
+    met = seeking.select("centre", "shingle", "a", F.col("set").alias("one"), F.col("cost").alias("cost_one"), F.col("left").alias("left_one")).join(
+        sought.select("centre", "shingle", F.col("set").alias("other"), "cost", "left"), ["centre", "shingle"]
+    )
+    enough = whole * F.least("left_one", "left") >= F.col("cost_one") + F.col("cost") - whole * F.col("a")
+    pairs = met.where((F.col("one") != F.col("other")) & enough).select("centre", F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
+    ones = rows.select("centre", F.col("set").alias("one"), "a", F.col("cost").alias("cost_one"), F.col("differ").alias("differ_one"))
+    others = rows.select("centre", F.col("set").alias("other"), "cost", "differ")
+    common = F.size(F.array_intersect("differ_one", "differ"))
+    further = pairs.distinct().join(ones, ["centre", "one"]).join(others, ["centre", "other"])
+    further = further.where(whole * common >= F.col("cost_one") + F.col("cost") - whole * F.col("a"))
+    return rows.where(near).select(F.col("centre").alias("one"), F.col("set").alias("other")).union(further.select("one", "other"))
+
+
 def linked_documents(documents: DataFrame, key: str, text: str, width: int, least: float) -> DataFrame:
     """Per document: ``n_shingles`` and ``component_id``, the smallest key that links reach from it.
 
@@ -170,72 +253,10 @@ def linked_documents(documents: DataFrame, key: str, text: str, width: int, leas
     no links, and equal texts are one class from the start. Keys must be unique integers.
     """
     work_root(documents.sparkSession)
-    percent = round(100 * least)
-    signed = _signed(documents, key, text, width, least).checkpoint()
-    sets = signed.where("n > 0").groupBy("set").agg(F.min("key").alias("first"), F.first("n").alias("n")).checkpoint()
-    meeting = signed.select(F.explode("keys").alias("key"), "set")
-    order = Window.partitionBy("key").orderBy("set")
-    stars = (
-        meeting.withColumns({"centre": F.first("set").over(order.rowsBetween(Window.unboundedPreceding, 0)), "before": F.lag("set").over(order)})
-        .where("set != centre and set != before")
-        .select("key", "centre", "set")
-        .checkpoint()
-    )
-    members = stars.select("key", "set").union(stars.select("key", F.col("centre").alias("set")).distinct())
+    signed = _settled(_signed(documents, key, text, width, least))
+    sets = _settled(signed.where("n > 0").groupBy("set").agg(F.min("key").alias("first"), F.first("n").alias("n")))
     texts = documents.select(F.col(key).alias("first"), F.col(text).alias("text"))
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        """Of pairs of sets (one, other), those that are linked."""
-        small, large = sets.select(F.col("set").alias("one"), F.col("n").alias("a"), F.col("first").alias("doc_a")), sets.select(
-            F.col("set").alias("other"), F.col("n").alias("b"), F.col("first").alias("doc_b")
-        )
-        sized = pairs.join(small, "one").join(large, "other").where(100 * F.least("a", "b") >= percent * F.greatest("a", "b"))
-        sized = _settled(sized)
-        needed = sized.select(F.explode(F.array("doc_a", "doc_b")).alias("first")).distinct()
-        held = _settled(texts.join(needed, "first", "left_semi"))
-        both = sized.join(held.select(F.col("first").alias("doc_a"), F.col("text").alias("text_a")), "doc_a").join(
-            held.select(F.col("first").alias("doc_b"), F.col("text").alias("text_b")), "doc_b"
-        )
-
-        def common(a: pa.Array, b: pa.Array) -> pa.Array:
-            found = []
-            for one, other in zip(a, b, strict=True):
-                hashes, text_of = shingles([one.as_py().encode(), other.as_py().encode()], width)
-                found.append(len(np.intersect1d(hashes[text_of == 0], hashes[text_of == 1], assume_unique=True)))
-            return pa.array(found, pa.int64())
-
-        shared = both.select("one", "other", "a", "b", F.arrow_udf(common, "long")("text_a", "text_b").alias("both"))
-        return shared.where(100 * F.col("both") >= percent * (F.col("a") + F.col("b") - F.col("both"))).select("one", "other")
-
-    tried = _settled(stars.select(F.col("centre").alias("one"), F.col("set").alias("other")).distinct())
-    links = _settled(verified(tried))
-    labels = _components(links)
-    for turn in range(ROUNDS + 1):
-        # Sets that met but are still in different components: each key compares all with one more of them, or all pairs if they are few.
-        own = members.join(labels.withColumnRenamed("node", "set"), "set", "left").select("key", "set", F.coalesce("label", "set").alias("label"))
-        sizes = own.groupBy("key", "label").count().groupBy("key").agg(F.sum("count").alias("n"), F.sum(F.col("count") ** 2).alias("within"))
-        open_keys = sizes.where("n * n > within").select("key", "n", ((F.col("n") ** 2 - F.col("within")) / 2).alias("pairs"))
-        rest = _settled(own.join(open_keys, "key"))
-        rows, pairs = rest.agg(F.count("*"), F.sum(F.col("pairs") / F.col("n"))).first()
-        if not rows:
-            break
-        last = turn == ROUNDS or pairs <= FEW * rows
-        if last:
-            one = rest.select("key", F.col("set").alias("a"), F.col("label").alias("la"))
-            met = one.join(rest.select("key", F.col("set").alias("b"), F.col("label").alias("lb")), "key").where("a < b")
-        else:
-            centre = rest.groupBy("key").agg(F.min_by(F.struct("set", "label"), F.xxhash64("set", F.lit(turn))).alias("centre"))
-            met = rest.join(centre, "key").select(
-                F.col("centre.set").alias("a"), F.col("centre.label").alias("la"), F.col("set").alias("b"), F.col("label").alias("lb")
-            )
-        new = met.where("la != lb").select(F.least("a", "b").alias("one"), F.greatest("a", "b").alias("other")).distinct()
-        new = _settled(new.join(tried, ["one", "other"], "left_anti"))
-        tried, found = tried.union(new), _settled(verified(new))
-        if found.limit(1).count():
-            links = links.union(found)
-            labels = _components(links)
-        if last:
-            break
+    labels = _components(_links(_compared(_stars(signed, sets), sets, texts, width), round(100 * least)))
     classes = sets.join(labels, sets["set"] == labels["node"], "left").select("set", "first", F.coalesce("label", "set").alias("label"))
     lowest = classes.groupBy("label").agg(F.min("first").alias("component_id"))
     component = classes.join(lowest, "label").select("set", "component_id")

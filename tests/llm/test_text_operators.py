@@ -204,18 +204,25 @@ def test_links_are_those_of_all_pairs(spark):
         for _ in range(6):
             copy = [pick.choice("xyz") if pick.random() < 0.012 * (group % 4) else w for w in base]
             rows.append((len(rows), " ".join(copy)))
+    # Many edited copies of one text; some are too far from it, and some of these have edited copies of their own.
+    base = words(99, 150).split()
+    for copy in range(120):
+        edited = list(base) if copy % 5 else rows[-1][1].split()
+        for _ in range(pick.randint(0, 6) if copy % 5 else 2):
+            place = pick.randrange(len(edited))
+            edited[place : place + 1] = pick.choice([[], [f"new{pick.randrange(40)}"], [edited[place]] * 2])
+        rows.append((len(rows), " ".join(edited)))
     rows += [(len(rows) + k, t) for k, t in enumerate([None, "", "a b", "A  b", "a b c", " \n"])]
     found = {r.id: (r.n_shingles, r.component_id) for r in shingle_links.linked_documents(spark.createDataFrame(rows, "id long, text string"), "id", "text", 4, 0.85).collect()}
     sets = {}
     for k, text in rows:
         w = (text or "").lower().split()
         sets[k] = {tuple(w[i : i + 4]) for i in range(len(w) - 3)} or ({tuple(w)} if w else set())
+    links = [(a, b) for a, one in sets.items() for b, other in sets.items() if one and other and 100 * len(one & other) >= 85 * len(one | other)]
     label = {k: k for k in sets}
     for _ in sets:
-        for a, one in sets.items():
-            for b, other in sets.items():
-                if one and other and 100 * len(one & other) >= 85 * len(one | other):
-                    label[a] = label[b] = min(label[a], label[b])
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
     assert found == {k: (len(sets[k]), label[k]) for k in sets}
 
 
