@@ -185,7 +185,8 @@ def _stars(signed: DataFrame, sets: DataFrame) -> DataFrame:
     one text that is the least edited one, so nearly all keys of a group agree on it
     and the pairs grow with the sets.
     """
-    later = signed.select("key", "set").join(sets.select("set", "first"), "set").where("key != first").select("key")
+    # Written first, so that its size is known and a short list doesn't make Spark shuffle all keys.
+    later = _settled(signed.select("key", "set").join(sets.select("set", "first"), "set").where("key != first").select("key"))
     keys = signed.where("n > 0").join(later, "key", "left_anti").select(F.explode("keys").alias("key"), "set")
     met = _settled(keys.withColumn("met", F.count("*").over(Window.partitionBy("key"))).where("met > 1"))
     ranks = met.groupBy("set").agg(F.sum("met").alias("rank"))
@@ -229,9 +230,11 @@ def _links(compared: DataFrame, percent: int) -> DataFrame:
     single = rows.join(apart, "centre", "left_semi").select("centre", "set", "a", "cost", F.explode("differ").alias("shingle"))
     shared = single.groupBy("centre", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     commonest = Window.partitionBy("centre", "set").orderBy(F.desc("holders"), F.desc("shingle"))
-    placed = _settled(single.join(shared, ["centre", "shingle"]).withColumn("left", F.row_number().over(commonest)))
-    seeking = placed.where(~near & (whole * F.col("left") >= F.col("cost") - 100 * F.col("a")))
-    sought = placed.where(whole * F.col("left") > F.col("cost") - percent * F.col("a"))
+    seeks = ~near & (whole * F.col("left") >= F.col("cost") - 100 * F.col("a"))
+    is_sought = whole * F.col("left") > F.col("cost") - percent * F.col("a")
+    placed = single.join(shared, ["centre", "shingle"]).withColumn("left", F.row_number().over(commonest)).drop("holders")
+    placed = _settled(placed.where(seeks | is_sought))
+    seeking, sought = placed.where(seeks), placed.where(is_sought)
     met = seeking.select("centre", "shingle", "a", F.col("set").alias("one"), F.col("cost").alias("cost_one"), F.col("left").alias("left_one")).join(
         sought.select("centre", "shingle", F.col("set").alias("other"), "cost", "left"), ["centre", "shingle"]
     )
