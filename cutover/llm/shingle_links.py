@@ -77,10 +77,11 @@ def shingles(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
 def sketch_keys(hashes: np.ndarray, text_of: np.ndarray, sizes: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """The sketch words by which each text can be met, as keys, and their texts.
 
-    A text of band b, of sizes from (1/least)**b on, meets smaller or equal
-    partners in the sketches of band b and larger ones in those of the next band
-    below. If B - t words are equal, then so is one of the first t + 1 of both
-    in any common order; theirs begins with the words of most elements.
+    A text of band b, of sizes from (1/least)**b on, meets partners of its own and
+    the next band in the sketches of band b, and those of the band below in that
+    band's. If it and a partner can differ in d words at most, one of the first d + 1
+    words of both is equal, in any common order; theirs begins with the words of most
+    elements. Each text takes the d that its own size allows.
     """
     keys, owners = [], []
     band = np.floor(np.log(np.maximum(sizes, 1)) / -np.log(least) + 1e-9).astype(np.int64)
@@ -88,6 +89,8 @@ def sketch_keys(hashes: np.ndarray, text_of: np.ndarray, sizes: np.ndarray, leas
         level = band - lower
         smaller = least ** -(level + 1.0)
         differ = np.floor((1 - least) / (1 + least) * smaller * (1 + 1 / least) + 1e-6).astype(np.int64)
+        largest = smaller if lower else sizes / least  # partner
+        own = np.floor((1 - least) / (1 + least) * (sizes + largest) + 1e-6).astype(np.int64)
         words = np.where((sizes > 0) & (level >= 0), differ + 1 + np.ceil(SPARE * differ).astype(np.int64), 0)
         base = np.cumsum(words) - words
         there = words[text_of] > 0
@@ -100,7 +103,7 @@ def sketch_keys(hashes: np.ndarray, text_of: np.ndarray, sizes: np.ndarray, leas
         place = np.arange(total) - base[of]
         key = _mix(content + _mix(place.astype(np.uint64) * np.uint64(4096) + level[of].astype(np.uint64)))
         order = np.lexsort((key, -filled, of))
-        chosen = order[np.arange(total) - base[of] <= differ[of]]
+        chosen = order[np.arange(total) - base[of] <= own[of]]
         keys.append(key[chosen])
         owners.append(of[chosen])
     return np.concatenate(keys), np.concatenate(owners)
@@ -226,13 +229,14 @@ def _links(compared: DataFrame, percent: int) -> DataFrame:
     lacking = (F.size("differ") - F.col("b") + F.col("a")) / 2
     rows = _settled(compared.withColumn("cost", (whole * lacking + percent * F.col("b")).cast("long")))
     near = F.col("cost") <= 100 * F.col("a")
-    apart = rows.where(~near).select("centre").distinct()
+    # Lists are written before rows are chosen by them: their size is then known, and short ones move no rows.
+    apart = _settled(rows.where(~near).select("centre").distinct())
     single = rows.join(apart, "centre", "left_semi").select("centre", "set", "a", "cost", F.explode("differ").alias("shingle"))
-    shared = single.groupBy("centre", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = single.withColumn("holders", F.count("*").over(Window.partitionBy("centre", "shingle"))).where("holders > 1")
     commonest = Window.partitionBy("centre", "set").orderBy(F.desc("holders"), F.desc("shingle"))
     seeks = ~near & (whole * F.col("left") >= F.col("cost") - 100 * F.col("a"))
     is_sought = whole * F.col("left") > F.col("cost") - percent * F.col("a")
-    placed = single.join(shared, ["centre", "shingle"]).withColumn("left", F.row_number().over(commonest)).drop("holders")
+    placed = shared.withColumn("left", F.row_number().over(commonest)).drop("holders")
     placed = _settled(placed.where(seeks | is_sought))
     seeking, sought = placed.where(seeks), placed.where(is_sought)
     met = seeking.select("centre", "shingle", "a", F.col("set").alias("one"), F.col("cost").alias("cost_one"), F.col("left").alias("left_one")).join(
@@ -240,10 +244,13 @@ def _links(compared: DataFrame, percent: int) -> DataFrame:
     )
     enough = whole * F.least("left_one", "left") >= F.col("cost_one") + F.col("cost") - whole * F.col("a")
     pairs = met.where((F.col("one") != F.col("other")) & enough).select("centre", F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
-    ones = rows.select("centre", F.col("set").alias("one"), "a", F.col("cost").alias("cost_one"), F.col("differ").alias("differ_one"))
-    others = rows.select("centre", F.col("set").alias("other"), "cost", "differ")
+    pairs = _settled(pairs.distinct())
+    paired = pairs.select("centre", F.col("one").alias("set")).union(pairs.select("centre", "other")).distinct()
+    needed = _settled(rows.join(paired, ["centre", "set"], "left_semi"))
+    ones = needed.select("centre", F.col("set").alias("one"), "a", F.col("cost").alias("cost_one"), F.col("differ").alias("differ_one"))
+    others = needed.select("centre", F.col("set").alias("other"), "cost", "differ")
     common = F.size(F.array_intersect("differ_one", "differ"))
-    further = pairs.distinct().join(ones, ["centre", "one"]).join(others, ["centre", "other"])
+    further = pairs.join(ones, ["centre", "one"]).join(others, ["centre", "other"])
     further = further.where(whole * common >= F.col("cost_one") + F.col("cost") - whole * F.col("a"))
     return rows.where(near).select(F.col("centre").alias("one"), F.col("set").alias("other")).union(further.select("one", "other"))
 
