@@ -63,7 +63,7 @@ def shingles(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.full(len(word), width, np.uint64)
     for k in range(width):
         there = left > k
-        hashes[there] = _mix(hashes[there] * np.uint64(3) + np.concatenate([word[k:], np.zeros(k, np.uint64)])[there])
+        hashes[there] = _mix(hashes[there] * np.uint64(3) + np.concatenate([word[k:], np.zeros(k, np.uint64)])[: len(word)][there])
     first = np.repeat(np.cumsum(counts) - counts, counts) == np.arange(len(word))
     taken = (left >= width) | first
     hashes, text_of = hashes[taken], text_of[taken]

@@ -196,6 +196,13 @@ def test_repeats_are_those_of_all_runs(spark):
     assert found[100][0].count("One sentence") > 2
 
 
+def test_texts_of_fewer_words_than_a_shingle_have_one():
+    for texts, sizes in [([b"x"], [1]), ([b"", b"a b"], [0, 1]), ([b" "], [0]), ([b"a b c d e"], [2])]:
+        hashes, text_of = shingle_links.shingles(texts, 4)
+        assert [int((text_of == k).sum()) for k in range(len(texts))] == sizes
+        assert len(hashes) == sum(sizes)
+
+
 def test_links_are_those_of_all_pairs(spark):
     pick = random.Random(7)
     rows = []
