@@ -187,7 +187,9 @@ class Reconciliation:
         a_rows = actual.groupBy("k").agg(
             F.min("cells").alias("a"), F.max("cells").alias("a_high"), F.count(F.lit(1)).alias("copies")
         )
-        keys = e_rows.join(a_rows, "k")
+        # Whole rows are far larger than Spark estimates arrays to be, so neither side may be broadcast.
+        # Both are grouped by key already, which spares a merge join its shuffles.
+        keys = e_rows.hint("merge").join(a_rows, "k")
         single = (F.col("e") == F.col("e_high")) & (F.col("a") == F.col("a_high")) & (F.col("copies") <= FEW_COPIES)
         differing = F.expr(
             "filter(transform(e, (v, i) -> struct(i, v AS expected_value, a[i] AS actual_value)), "

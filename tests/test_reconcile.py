@@ -137,6 +137,23 @@ def test_shuffles_do_not_grow_with_the_column_count(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def _broadcast_schemas(node):
+    own = [node.schema().simpleString()] if node.nodeName() == "BroadcastExchange" else []
+    children = node.children()
+    return own + [s for i in range(children.size()) for s in _broadcast_schemas(children.apply(i))]
+
+
+def test_whole_rows_are_never_broadcast(spark):
+    cols = ", ".join(f"CAST(id AS STRING) AS c{i}" for i in range(30))
+    rows = spark.sql(f"SELECT CAST(id AS STRING) AS k, {cols} FROM range(20)")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = Reconciliation(rows, rows, "k").exceptions()._jdf.queryExecution().executedPlan()
+        assert [s for s in _broadcast_schemas(plan) if "array" in s] == []
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_building_reports_runs_no_job(spark):
     r = rec(spark, [("1", "a")], [("1", "b")])
     tracker = spark.sparkContext.statusTracker()
