@@ -360,9 +360,7 @@ def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     members, documents = None, None
     for system, master in masters.items():
         one = member(system, F.col("customer_no"))
-        # The document is a node of its own, so a document that many share makes no pairs.
-        document = F.concat(F.lit("id:"), F.char_length("unique_id_name"), F.lit(":"), "unique_id_name", "unique_id_value")
-        held = master.select(one.alias("one"), document.alias("other"))
+        held = master.where("unique_id_name IS NOT NULL AND unique_id_value IS NOT NULL").select(one.alias("one"), "unique_id_name", "unique_id_value")
         part = master.select(F.lit(system).alias("system"), "customer_no", one.alias("node")).distinct()
         members, documents = (part, held) if members is None else (members.union(part), documents.union(held))
     legacy_number = F.when(F.col("ext_ref_no").endswith(SOURCE_SUFFIX), F.expr(f"left(ext_ref_no, char_length(ext_ref_no) - {len(SOURCE_SUFFIX)})"))
@@ -370,8 +368,11 @@ def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     numbers = ties.select(member("LEGACY", F.col("source_customer")).alias("one"), member("CORE", F.col("dest_customer")).alias("other"))
     # A number that is in neither system ties nobody together.
     for end in ("one", "other"):
-        numbers = numbers.join(members.select(F.col("node").alias(end)), end, "left_semi")
-    links = documents.unionByName(numbers)
+        numbers = numbers.hint("merge").join(members.select(F.col("node").alias(end)), end, "left_semi")
+    # Each holder of a document is tied to its lowest one, so a document that many share makes no pairs.
+    document = ["unique_id_name", "unique_id_value"]
+    lowest = documents.groupBy(*document).agg(F.min("one").alias("other"), F.max("one").alias("highest")).where("other != highest")
+    links = documents.hint("merge").join(lowest, document).select("one", "other").unionByName(numbers)
     labelled = members.join(connected(links), "node", "left").select("system", "customer_no", "node", F.coalesce("label", "node").alias("label"))
     groups = labelled.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count(F.lit(1)).alias("members"), F.count_if(F.col("system") == "CORE").alias("core_members")

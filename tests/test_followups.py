@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from cutover.operators.fanout import RowsMultiplied, extra_rows
 from cutover.operators.lookup import CodeMapConflict, CodeMaps, remap
 from cutover.operators.skew import grid_join
 from cutover.plans import audit, followups, prechecks
+from cutover.session import work_root
 from cutover.sources.tables import TableSet
 
 TABLES = ["legacy_customer", "legacy_account", "core_customer", "core_account", "customer_xwalk", "baseline_key",
@@ -169,6 +171,17 @@ def test_groups_follow_chains_and_shared_things(spark):
     assert found == {f"c{k:02d}": "c00" for k in range(41)} | {n: "hub" for n in ["hub", *(f"s{k}" for k in range(50))]} | {"x": "x"}
 
 
+def test_finished_groups_are_not_written_again_each_round(spark):
+    root = Path(work_root(spark).removeprefix("file:"))
+    written = lambda: sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+    pairs = spark.range(20_000).selectExpr("'a' || id AS one", "'b' || id AS other")
+    chain = spark.range(60).selectExpr("'c' || (100 + id) AS one", "'c' || (101 + id) AS other")
+    before = written()
+    found = connected(pairs.union(chain))
+    assert found.where("label = 'c100'").count() == 61 and found.select("label").distinct().count() == 20_001
+    assert written() - before < 3_000_000
+
+
 def test_customers_are_grouped_only_through_known_numbers(spark, scratch):
     legacy = [("1", "NIN", "a"), ("2", "NIN", "a"), ("3", None, "a"), ("4", "NIN", None), ("1", "NIN", "a")]
     core = [("1", "BVN", "x", "3_data2"), ("7", None, None, "9_data2"), ("8", None, None, "9_data2"), ("9", None, None, None)]
