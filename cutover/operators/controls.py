@@ -51,15 +51,16 @@ def exception_share(
 
     Migrated accounts are the distinct non-NULL keys present on both sides. A
     key's group is taken from its actual rows; a key in several groups counts
-    in each, and NULL is a group.
+    in each, and NULL is a group. The keys of all rows are merged, as they are
+    too many to broadcast, whatever Spark estimates for a key of a wide table.
     """
     key_groups = actual.where(quoted(key).isNotNull()).select(quoted(key).alias("__k"), quoted(group).alias(group)).distinct()
     expected_keys = expected.where(quoted(key).isNotNull()).select(quoted(key).alias("__k")).distinct()
-    migrated = key_groups.join(expected_keys, "__k", "left_semi")
+    migrated = key_groups.hint("merge").join(expected_keys, "__k", "left_semi")
     per_group = migrated.groupBy(group).agg(F.count(F.lit(1)).alias(f"migrated_{unit}"))
     flagged = exceptions.select(quoted(key).alias("__k"), "column_name").distinct()
     hits = (
-        flagged.join(key_groups, "__k")
+        flagged.hint("merge").join(key_groups, "__k")
         .groupBy(group, "column_name")
         .agg(F.count(F.lit(1)).alias(unit))
     )

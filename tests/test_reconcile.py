@@ -5,6 +5,7 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cutover.operators.controls import exception_share
 from cutover.operators.reconcile import NO_EXCEPTIONS, Reconciliation
 
 SCHEMA = "k string, v string"
@@ -143,17 +144,32 @@ def _broadcast_schemas(node):
     return own + [s for i in range(children.size()) for s in _broadcast_schemas(children.apply(i))]
 
 
-def test_whole_rows_are_never_broadcast(spark):
-    cols = ", ".join(f"CAST(id AS STRING) AS c{i}" for i in range(30))
-    rows = spark.sql(f"SELECT CAST(id AS STRING) AS k, {cols} FROM range(20)")
+def _broadcasts(spark, df):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = Reconciliation(rows, rows, "k").exceptions()._jdf.queryExecution().executedPlan()
-        assert [s for s in _broadcast_schemas(plan) if "array" in s] == []
+        return _broadcast_schemas(df._jdf.queryExecution().executedPlan())
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def _wide_rows(spark):
+    cols = ", ".join(f"CAST(id AS STRING) AS c{i}" for i in range(30))
+    return spark.sql(f"SELECT CAST(id AS STRING) AS k, {cols} FROM range(20)")
+
+
+def test_whole_rows_are_never_broadcast(spark):
+    rows = _wide_rows(spark)
+    found = _broadcasts(spark, Reconciliation(rows, rows, "k").exceptions())
+    assert [s for s in found if "array" in s] == []
+
+
+def test_keys_of_exception_shares_are_never_broadcast(spark):
+    rows = _wide_rows(spark)
+    found = rows.selectExpr("k", "'c1' AS column_name")
+    shares = exception_share(found, rows, rows, "k", "c0")
+    assert [s for s in _broadcasts(spark, shares) if "__k" in s] == []
+
+
 def test_building_reports_runs_no_job(spark):
     r = rec(spark, [("1", "a")], [("1", "b")])
     tracker = spark.sparkContext.statusTracker()
