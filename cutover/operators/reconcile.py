@@ -155,7 +155,8 @@ class Reconciliation:
         """Whole expected rows whose non-NULL key occurs in the actual table; repeats kept."""
         k = self.key
         keys = self.actual.select(quoted(k).alias("__k")).where(F.col("__k").isNotNull())
-        return self.expected.join(keys, quoted(k) == F.col("__k"), "left_semi")
+        # Keys of a wide table are far larger than Spark estimates, so they may not be broadcast.
+        return self.expected.hint("merge").join(keys, quoted(k) == F.col("__k"), "left_semi")
 
     # ---- column exceptions ---------------------------------------------
 

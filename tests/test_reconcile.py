@@ -163,6 +163,11 @@ def test_whole_rows_are_never_broadcast(spark):
     assert [s for s in found if "array" in s] == []
 
 
+def test_keys_of_migrated_rows_are_never_broadcast(spark):
+    rows = _wide_rows(spark)
+    assert _broadcasts(spark, Reconciliation(rows, rows, "k").migrated_rows()) == []
+
+
 def test_keys_of_exception_shares_are_never_broadcast(spark):
     rows = _wide_rows(spark)
     found = rows.selectExpr("k", "'c1' AS column_name")
