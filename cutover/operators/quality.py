@@ -117,7 +117,8 @@ def pairs_without_entry(
 def rows_not_in(df: DataFrame, key: str, keys: DataFrame, key_column: str) -> DataFrame:
     """Rows whose key equals no value of ``keys``; NULL keys are kept (they match nothing)."""
     right = keys.select(quoted(key_column).alias("__k")).where(F.col("__k").isNotNull())
-    return df.join(right, quoted(resolve(df, key)) == F.col("__k"), "left_anti")
+    # Keys of a wide table are far larger than Spark estimates, so they may not be broadcast.
+    return df.hint("merge").join(right, quoted(resolve(df, key)) == F.col("__k"), "left_anti")
 
 
 def rows_in(df: DataFrame, key: str, keys: DataFrame, key_column: str) -> DataFrame:

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cutover.operators.controls import exception_share
+from cutover.operators.quality import rows_not_in
 from cutover.operators.reconcile import NO_EXCEPTIONS, Reconciliation
 
 SCHEMA = "k string, v string"
@@ -175,6 +176,11 @@ def test_keys_of_exception_shares_are_never_broadcast(spark):
     assert [s for s in _broadcasts(spark, shares) if "__k" in s] == []
 
 
+def test_keys_of_rows_not_in_a_table_are_never_broadcast(spark):
+    rows = _wide_rows(spark)
+    assert _broadcasts(spark, rows_not_in(rows, "c1", rows, "k")) == []
+
+
 def test_building_reports_runs_no_job(spark):
     r = rec(spark, [("1", "a")], [("1", "b")])
     tracker = spark.sparkContext.statusTracker()
