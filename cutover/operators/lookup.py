@@ -13,11 +13,10 @@ Three kinds of table drive the rules, each with its own semantics:
 * **crosswalks** (old key -> new key): a left join where a miss or a NULL
   target keeps the old key, and every matching crosswalk row yields a row.
 
-Lookups carry no broadcast hints. Spark broadcasts a side only when its
-measured size (file statistics at planning, shuffle statistics under AQE) is
-below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise, so the
-small fixed tables are broadcast while crosswalks and entity tables, which
-grow with the data, are shuffled. Building a plan runs no Spark job.
+Code maps and attribute lookups are small fixed tables, which Spark broadcasts by
+their size. Crosswalks and entity tables grow with the data and are joined by a merge:
+Spark knows only the size of their compressed files, and a list of numbers takes
+about ten times that in the driver's memory. Building a plan runs no Spark job.
 """
 
 from __future__ import annotations
@@ -183,7 +182,7 @@ def attach(
     if hot is not None:
         joined = salted_left_join(df, right, lk, hk, hot, spread_by=spread_by, salt_column=salt_column)
     else:
-        joined = df.join(right, quoted(lk) == F.col(hk), "left")
+        joined = df.join(right.hint("merge"), quoted(lk) == F.col(hk), "left")
     return joined.drop(hk)
 
 
@@ -252,5 +251,5 @@ def rekey(
     if hot is not None:
         joined = salted_left_join(df, xw, k, hs, hot, spread_by=spread_by, salt_column=salt_column)
     else:
-        joined = df.join(xw, quoted(k) == F.col(hs), "left")
+        joined = df.join(xw.hint("merge"), quoted(k) == F.col(hs), "left")
     return joined.withColumn(k, F.coalesce(F.col(hd), quoted(k))).drop(hs, hd)

@@ -132,6 +132,27 @@ def test_rekey_multiplies_on_repeated_sources(spark):
     assert sorted(r.k for r in rekey(df, "k", xw).collect()) == ["8", "9", "9"]
 
 
+def broadcasts(df):
+    """The schemas of what the plan of ``df`` broadcasts."""
+
+    def below(node):
+        own = [node.schema().simpleString()] if node.nodeName() == "BroadcastExchange" else []
+        children = node.children()
+        return own + [s for i in range(children.size()) for s in below(children.apply(i))]
+
+    df.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return below(df._jdf.queryExecution().executedPlan())
+    finally:
+        df.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_crosswalks_are_never_broadcast(spark):
+    df = spark.createDataFrame([("1",)], "k string")
+    xw = spark.createDataFrame([("1", "8")], "source_customer string, dest_customer string")
+    assert broadcasts(rekey(df, "k", xw)) == []
+
+
 def test_lookup_replace_miss_gives_null_and_repeats_count_once(spark):
     df = spark.createDataFrame([("1", "I"), ("1", "C"), ("5", "I"), (None, "I")], "account_class string, customer_type string")
     cmap = spark.createDataFrame(
