@@ -105,7 +105,8 @@ def salted_left_join(
         .drop(hv, hn)
     )
     cond = (quoted(left_key) == quoted(right_key)) & (F.col(ls) == F.col(rs))
-    joined = salted_left.join(salted_right, cond, "left").drop(rs)
+    # Without hot keys Spark would judge the right side by its compressed file, and broadcast far more.
+    joined = salted_left.join(salted_right.hint("merge"), cond, "left").drop(rs)
     return joined if salt_column else joined.drop(ls)
 
 

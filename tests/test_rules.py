@@ -229,6 +229,14 @@ def test_chained_salted_joins_reuse_the_salt(spark):
     assert chained.count() == 30 * 2 + 4 * 2 + 1
 
 
+def test_salted_joins_broadcast_only_the_hot_keys(spark):
+    acc = spark.createDataFrame([("A1", "c1")], "cust_ac_no string, cust_no string")
+    cust = spark.createDataFrame([("c1", "I")], "customer_no string, customer_type string")
+    hot = spark.createDataFrame([("c1", 2)], "value string, salts long")
+    sent = broadcasts(attach(acc, cust, "cust_no", "customer_no", {"customer_type": "customer_type"}, hot=hot))
+    assert len(sent) == 2 and all("hot" in s and "salts" in s for s in sent)
+
+
 def test_hot_and_missing_keys_are_spread(spark):
     from pyspark.sql import functions as F
 
