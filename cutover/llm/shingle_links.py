@@ -26,6 +26,8 @@ from cutover.session import new_run_folder, work_root
 STRETCH = 1_000_000
 #: Of the words of a sketch, this part more than needed is made, and the emptiest of them are left out.
 SPARE = 0.25
+#: Words of 64 bits that tell which documents are compared.
+WORDS = 2**18
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -197,6 +199,23 @@ def _stars(signed: DataFrame, sets: DataFrame) -> DataFrame:
     return met.join(centres, "key").where("set != centre").select("centre", "set").distinct()
 
 
+def _marked(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The texts of the pairs' documents ``doc_a`` and ``doc_b``, marked ``is_centre`` and ``is_other``, and few more.
+
+    A bit per hash of a document says that it is wanted. All bits together have a fixed
+    size, so they are broadcast, and no text is shuffled that isn't compared.
+    """
+    word = F.expr(f"pmod(shiftright(xxhash64(first), 6), {WORDS}L)")
+    bit = F.expr("shiftleft(1L, int(pmod(xxhash64(first), 64)))")
+    ends = pairs.select(F.col("doc_a").alias("first"), F.lit(True).alias("centre")).union(pairs.select("doc_b", F.lit(False)))
+    wanted = ends.groupBy(word.alias("word")).agg(
+        F.bit_or(F.when(F.col("centre"), bit).otherwise(0)).alias("centres"), F.bit_or(F.when(F.col("centre"), 0).otherwise(bit)).alias("others")
+    )
+    found = texts.join(F.broadcast(wanted), word == F.col("word"))
+    is_centre, is_other = (F.col(side).bitwiseAND(bit) != 0 for side in ("centres", "others"))
+    return found.select("first", "text", is_centre.alias("is_centre"), is_other.alias("is_other")).where("is_centre OR is_other")
+
+
 def _compared(stars: DataFrame, sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """The pairs with the sizes ``a`` of the centre and ``b`` of the set, and the shingles in which they differ."""
     sized = _settled(
@@ -204,10 +223,9 @@ def _compared(stars: DataFrame, sets: DataFrame, texts: DataFrame, width: int) -
             sets.select("set", F.col("n").alias("b"), F.col("first").alias("doc_b")), "set"
         )
     )
-    needed = sized.select(F.col("doc_a").alias("first")).union(sized.select("doc_b")).distinct()
-    held = _settled(texts.join(needed, "first", "left_semi"))
-    both = sized.join(held.select(F.col("first").alias("doc_b"), F.col("text").alias("text_b")), "doc_b").join(
-        held.select(F.col("first").alias("doc_a"), F.col("text").alias("text_a")), "doc_a"
+    held = _settled(_marked(texts, sized))
+    both = sized.join(held.where("is_other").select(F.col("first").alias("doc_b"), F.col("text").alias("text_b")), "doc_b").join(
+        held.where("is_centre").select(F.col("first").alias("doc_a"), F.col("text").alias("text_a")), "doc_a"
     )
     return both.select("centre", "set", "a", "b", F.arrow_udf(_differences(width), "array<long>")("text_a", "text_b").alias("differ"))
 

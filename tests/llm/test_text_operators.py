@@ -233,6 +233,20 @@ def test_links_are_those_of_all_pairs(spark):
     assert found == {k: (len(sets[k]), label[k]) for k in sets}
 
 
+def test_compared_texts_are_chosen_without_shuffling_texts(spark):
+    texts = spark.range(1000).select(F.col("id").alias("first"), F.concat(F.lit("text "), "id").alias("text"))
+    pairs = spark.createDataFrame([(3, 5), (3, 64), (5, 999)], "doc_a long, doc_b long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = shingle_links._marked(texts, pairs)
+        plan = marked._jdf.queryExecution().executedPlan().toString()
+        found = {r["first"]: (r.is_centre, r.is_other) for r in marked.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    assert found == {3: (True, False), 5: (True, True), 64: (False, True), 999: (False, True)}
+
+
 def test_mixture_meets_weights_and_passes_shortages_to_siblings(spark):
     rows = [(k, "web" if k % 4 else "books", f"s{k % 3}", 10) for k in range(6000)] + [(None, None, "s0", None)]
     table = spark.createDataFrame(rows, "id long, kind string, source string, tokens long").withColumn("copies", F.lit(9))
