@@ -234,7 +234,7 @@ def test_salted_joins_broadcast_only_the_hot_keys(spark):
     cust = spark.createDataFrame([("c1", "I")], "customer_no string, customer_type string")
     hot = spark.createDataFrame([("c1", 2)], "value string, salts long")
     sent = broadcasts(attach(acc, cust, "cust_no", "customer_no", {"customer_type": "customer_type"}, hot=hot))
-    assert len(sent) == 2 and all("hot" in s and "salts" in s for s in sent)
+    assert sent == ["struct<__hot:string,__salts:bigint>"]  # both sides use the same list
 
 
 def test_hot_and_missing_keys_are_spread(spark):
