@@ -42,7 +42,8 @@ def by_source(sources: DataFrame, targets: DataFrame, outcomes: DataFrame, order
     ``order`` counts. A target key without one is ``missing``, a source key without targets ``unexpected``.
     """
     ranks = F.array_position(F.array(*[F.lit(o) for o in order]), F.coalesce("outcome", F.lit(missing)))
-    expected = targets.distinct().join(outcomes, "key_value", "left").select("source_key", ranks.alias("rank"))
+    # Outcomes grow with the target, and Spark underrates their size, so they may not be broadcast.
+    expected = targets.distinct().join(outcomes.hint("merge"), "key_value", "left").select("source_key", ranks.alias("rank"))
     tagged = sources.select("source_key", F.lit(None).cast("long").alias("rank"), F.lit(1).alias("n")).unionByName(
         expected.select("source_key", "rank", F.lit(0).alias("n"))
     )

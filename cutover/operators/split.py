@@ -6,8 +6,9 @@ upload log) decides the origin of each row. The split is one left join of the
 merged table to the *distinct* keys, so repeats in the list never multiply
 rows and the two origins are disjoint and exhaustive. NULL keys never match.
 
-The key list grows with the data, so no broadcast is forced: Spark and AQE pick
-a broadcast only when the distinct keys are measured to be small.
+The key list grows with the data, so the join is a merge: Spark judges the list by
+its compressed file and would broadcast one that takes many times that in the
+driver's memory.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def mark_membership(df: DataFrame, key: str, keys: DataFrame, flag: str, key_col
     distinct_keys = (
         keys.where(quoted(kc).isNotNull()).select(quoted(kc).alias(h)).distinct().withColumn(flag, F.lit(True))
     )
-    joined = df.join(distinct_keys, quoted(k) == F.col(h), "left")
+    joined = df.join(distinct_keys.hint("merge"), quoted(k) == F.col(h), "left")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop(h)
 
 

@@ -185,7 +185,8 @@ def upload_batch_audit(
     outcome = first_outcome(
         {"not_landed_keys": F.expr("core IS NOT TRUE"), "unexpected_keys": F.expr("NOT expected"), "faulty_keys": F.col("faulty")}, "clean_keys"
     )
-    credited = uploaded.join(flags, ["entity", "key_value"], "left").withColumn("outcome", outcome)
+    # There is a flag row for every key of the target, far more than Spark estimates, so they may not be broadcast.
+    credited = uploaded.join(flags.hint("merge"), ["entity", "key_value"], "left").withColumn("outcome", outcome)
     names = ["not_landed_keys", "unexpected_keys", "faulty_keys", "clean_keys"]
     return staged(f"{out}/batches")(
         credited.groupBy("batch_id", "entity").agg(

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from cutover.functions import fills
 from cutover.operators import split
+from cutover.operators.disposition import by_source
 from cutover.operators.duplicates import disambiguate, duplicate_flag, flag_repeated, id_key, null_duplicates
+from test_rules import broadcasts
 
 
 def test_fill_then_disambiguate(spark):
@@ -96,3 +98,16 @@ def test_flag_repeated_with_hot_values_matches_counting(spark, pairs):
     for r in out.collect():
         assert r.fp == (r.p is not None and cp[r.p] >= 2)
         assert r.fq == (r.q is not None and cq[r.q] >= 2)
+
+
+def test_key_lists_are_never_broadcast(spark):
+    rows = spark.sql("SELECT CAST(id AS STRING) AS k FROM range(20)")
+    assert broadcasts(split.split_by_upload(rows, "k", rows)) == []
+    assert broadcasts(split.split_by_two_lists(rows, "k", rows, rows)) == []
+
+
+def test_outcomes_of_target_keys_are_never_broadcast(spark):
+    sources = spark.sql("SELECT CAST(id AS STRING) AS source_key FROM range(20)")
+    targets = sources.withColumn("key_value", F.col("source_key"))
+    outcomes = targets.select("key_value", F.lit("GOOD").alias("outcome"))
+    assert broadcasts(by_source(sources, targets, outcomes, ["GOOD", "GONE"], "GONE", "OUT")) == []
